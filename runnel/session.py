@@ -75,3 +75,20 @@ def ensure_local_dir(path: str) -> str:
     p = local_path(path)
     os.makedirs(p, exist_ok=True)
     return p
+
+
+def ensure_workers_import(spark: SparkSession) -> None:
+    """Let Python workers of a local session import this package.
+
+    Operators that run Python inside tasks (``mapInPandas``, stateful stream functions,
+    Python data sources) pickle references to this package. On a cluster the package is
+    installed on the executors (or shipped with ``--py-files``); a local session gets the
+    package's parent folder added to its workers' ``PYTHONPATH``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (root, current) if p)
