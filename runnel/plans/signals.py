@@ -107,7 +107,7 @@ def signal_hash_partitioned(spark: SparkSession, folder: str, partitions: int =
     return layout.hash_partitioned(r, partitions, "signal_id")
 
 
-SIGNAL_READINGS_SQL = f"WITH {READINGS_SQL} SELECT seq, signal_id, cars, event_ms FROM readings"
+SIGNAL_HASH_PARTITIONED_SQL = f"WITH {READINGS_SQL} SELECT seq, signal_id, cars, event_ms FROM readings"
 
 
 def signal_range_sorted(
@@ -124,6 +124,9 @@ def signal_range_sorted(
     return spark.read.parquet(path)
 
 
+SIGNAL_RANGE_SORTED_SQL = SIGNAL_HASH_PARTITIONED_SQL
+
+
 def signal_partition_profile(spark: SparkSession, folder: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Readings and distinct signals per partition under hash partitioning by signal."""
     prof = layout.partition_profile(readings(spark, folder), partitions, "signal_id")

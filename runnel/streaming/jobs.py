@@ -49,6 +49,9 @@ def stream_replay_bounded(
     return spark.read.parquet(out).select("seq", "arrival_ts", "order_id", "user_id", "money", "create_ms")
 
 
+STREAM_REPLAY_BOUNDED_SQL = "SELECT seq, arrival_ts, order_id, user_id, money, create_ms FROM order_feed"
+
+
 def resumable_offset_source(
     spark: SparkSession,
     folder: str,
@@ -73,6 +76,9 @@ def resumable_offset_source(
     return spark.read.parquet(out).select("seq", "order_id", "user_id", "money")
 
 
+RESUMABLE_OFFSET_SOURCE_SQL = "SELECT seq, order_id, user_id, money FROM order_feed"
+
+
 def batch_seq_ranges(spark: SparkSession, folder: str, table: str, rows_per_batch: int, work_dir: str) -> DataFrame:
     """Per micro-batch id, the smallest and largest ``seq`` and row count the replay delivered."""
     options = prepare_replay(spark, table_path(folder, table), "seq", rows_per_batch, f"{work_dir}/replay")
