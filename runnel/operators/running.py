@@ -50,7 +50,7 @@ def running_max_by(
     Adds ``prefix + c`` for ``c`` in ``carry`` (taken from the chosen row).
     """
     ranked = F.struct(
-        F.col(value).alias("v"), (-F.col(seq)).alias("tie"), *[F.col(c).alias(c) for c in carry]
+        F.col(value).alias("__rank_value"), (-F.col(seq)).alias("__rank_tie"), *[F.col(c).alias(c) for c in carry]
     )
     out = prefix_aggregate(df, by, [seq], {"__best": ("max", ranked)}, **kw)
     return out.select(*df.columns, *[F.col("__best").getField(c).alias(prefix + c) for c in carry])

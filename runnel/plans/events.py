@@ -31,7 +31,7 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
     return parse_event_feed(read_table(spark, folder, "event_feed"))[0]
 
 
-PARSED_EVENTS_SQL = """
+EVENTS_CTE = """
 events AS (
   SELECT seq, arrival_ts, json_extract_string(payload, '$.userID') AS user_id,
     json_extract_string(payload, '$.eventTime') AS event_time,
@@ -49,7 +49,7 @@ def event_parse_json(spark: SparkSession, folder: str, quarantine_path: str | No
     return good
 
 
-EVENT_PARSE_JSON_SQL = f"WITH {PARSED_EVENTS_SQL} SELECT * FROM events"
+EVENT_PARSE_JSON_SQL = f"WITH {EVENTS_CTE} SELECT * FROM events"
 
 
 def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,14 +69,14 @@ def event_enrich_polled_users(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-ASOF_SQL = f"""{PARSED_EVENTS_SQL},
+ASOF_CTE = f"""{EVENTS_CTE},
 m AS (
   SELECT e.seq, max(u.polled_at) AS pa FROM events e JOIN user_snapshots u
     ON u.user_id = e.user_id AND u.polled_at <= e.arrival_ts GROUP BY e.seq),
 a AS (SELECT DISTINCT user_id, polled_at, user_name, user_age FROM user_snapshots)
 """
 
-EVENT_ENRICH_POLLED_USERS_SQL = f"""WITH {ASOF_SQL}
+EVENT_ENRICH_POLLED_USERS_SQL = f"""WITH {ASOF_CTE}
 SELECT e.seq, e.user_id, e.event_time, e.event_type, e.product_id, a.user_name, coalesce(a.user_age, 0) AS user_age
 FROM events e JOIN m ON m.seq = e.seq JOIN a ON a.user_id = e.user_id AND a.polled_at = m.pa"""
 
@@ -93,7 +93,7 @@ def event_enrich_keep_unknown(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-EVENT_ENRICH_KEEP_UNKNOWN_SQL = f"""WITH {ASOF_SQL}
+EVENT_ENRICH_KEEP_UNKNOWN_SQL = f"""WITH {ASOF_CTE}
 SELECT e.seq, e.user_id, e.event_type, e.product_id, a.user_name,
        CASE WHEN m.pa IS NOT NULL THEN coalesce(a.user_age, 0) END AS user_age, m.pa IS NOT NULL AS known
 FROM events e LEFT JOIN m ON m.seq = e.seq LEFT JOIN a ON a.user_id = e.user_id AND a.polled_at = m.pa"""
@@ -106,7 +106,7 @@ def event_running_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return running.running_count(e, ["user_id", "event_type"], "seq", "running_count")
 
 
-EVENT_RUNNING_TYPE_COUNTS_SQL = f"""WITH {PARSED_EVENTS_SQL}
+EVENT_RUNNING_TYPE_COUNTS_SQL = f"""WITH {EVENTS_CTE}
 SELECT seq, user_id, event_type,
   count(*) OVER (PARTITION BY user_id, event_type ORDER BY seq ROWS UNBOUNDED PRECEDING) AS running_count
 FROM events WHERE user_id IS NOT NULL AND event_type IS NOT NULL"""

@@ -57,7 +57,7 @@ def readings(spark: SparkSession, folder: str, with_line: bool = False) -> DataF
     )
 
 
-READINGS_SQL = """
+READINGS_CTE = """
 readings AS (
   SELECT seq, arrival_ts, line, signal_id, cars, event_ms FROM (
     SELECT seq, arrival_ts, line, f[1] AS signal_id,
@@ -77,7 +77,7 @@ def signal_parse_lines(spark: SparkSession, folder: str, quarantine_path: str |
     return good
 
 
-SIGNAL_PARSE_LINES_SQL = f"WITH {READINGS_SQL} SELECT seq, arrival_ts, signal_id, cars, event_ms FROM readings"
+SIGNAL_PARSE_LINES_SQL = f"WITH {READINGS_CTE} SELECT seq, arrival_ts, signal_id, cars, event_ms FROM readings"
 
 
 def signal_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,7 @@ def signal_event_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-SIGNAL_EVENT_TIME_SQL = f"""WITH {READINGS_SQL}
+SIGNAL_EVENT_TIME_SQL = f"""WITH {READINGS_CTE}
 SELECT seq, signal_id, make_timestamp(event_ms * 1000) AS event_ts, arrival_ts,
        CAST(floor(epoch_us(arrival_ts) / 1000) AS BIGINT) - event_ms AS delay_ms
 FROM readings"""
@@ -107,7 +107,7 @@ def signal_hash_partitioned(spark: SparkSession, folder: str, partitions: int =
     return layout.hash_partitioned(r, partitions, "signal_id")
 
 
-SIGNAL_HASH_PARTITIONED_SQL = f"WITH {READINGS_SQL} SELECT seq, signal_id, cars, event_ms FROM readings"
+SIGNAL_HASH_PARTITIONED_SQL = f"WITH {READINGS_CTE} SELECT seq, signal_id, cars, event_ms FROM readings"
 
 
 def signal_range_sorted(
@@ -139,7 +139,7 @@ def signal_busy_rebalanced(spark: SparkSession, folder: str, partitions: int = D
     return layout.rebalanced(busy, partitions)
 
 
-SIGNAL_BUSY_REBALANCED_SQL = f"WITH {READINGS_SQL} SELECT seq, signal_id, cars FROM readings WHERE cars > 8"
+SIGNAL_BUSY_REBALANCED_SQL = f"WITH {READINGS_CTE} SELECT seq, signal_id, cars FROM readings WHERE cars > 8"
 
 
 def signal_split_routes(spark: SparkSession, folder: str, routes: tuple[str, ...] = ("even", "odd")) -> DataFrame:
@@ -149,7 +149,7 @@ def signal_split_routes(spark: SparkSession, folder: str, routes: tuple[str, ...
     return routing.select_routes(tagged, routes)
 
 
-SIGNAL_SPLIT_ROUTES_SQL = f"""WITH {READINGS_SQL}
+SIGNAL_SPLIT_ROUTES_SQL = f"""WITH {READINGS_CTE}
 SELECT seq, signal_id, cars, CASE WHEN ((cars % 2) + 2) % 2 = 0 THEN 'even' ELSE 'odd' END AS route
 FROM readings"""
 
@@ -163,7 +163,7 @@ def signal_count_window_sums(spark: SparkSession, folder: str, size: int = 5) ->
     return out.select("signal_id", "window_no", F.col("total").alias("total_cars"), "last_seq")
 
 
-SIGNAL_COUNT_WINDOW_SUMS_SQL = f"""WITH {READINGS_SQL},
+SIGNAL_COUNT_WINDOW_SUMS_SQL = f"""WITH {READINGS_CTE},
 n AS (SELECT *, row_number() OVER (PARTITION BY signal_id ORDER BY seq) AS rn FROM readings)
 SELECT signal_id, CAST((rn - 1) // 5 + 1 AS BIGINT) AS window_no, CAST(sum(cars) AS BIGINT) AS total_cars,
        max(seq) AS last_seq
@@ -176,7 +176,7 @@ def signal_count_sliding_sums(spark: SparkSession, folder: str, size: int = 5, s
     return out.select("signal_id", "at_seq", F.col("total").alias("total_cars"))
 
 
-SIGNAL_COUNT_SLIDING_SUMS_SQL = f"""WITH {READINGS_SQL},
+SIGNAL_COUNT_SLIDING_SUMS_SQL = f"""WITH {READINGS_CTE},
 n AS (SELECT *, row_number() OVER (PARTITION BY signal_id ORDER BY seq) AS rn,
              sum(cars) OVER (PARTITION BY signal_id ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS s
       FROM readings)
@@ -189,7 +189,7 @@ def signal_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     return running.running_sum(r, ["signal_id"], "seq", "cars", "running_cars")
 
 
-SIGNAL_RUNNING_TOTALS_SQL = f"""WITH {READINGS_SQL}
+SIGNAL_RUNNING_TOTALS_SQL = f"""WITH {READINGS_CTE}
 SELECT seq, signal_id, cars,
   CAST(sum(cars) OVER (PARTITION BY signal_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_cars
 FROM readings"""
@@ -201,7 +201,7 @@ def signal_running_max(spark: SparkSession, folder: str, initial: int | None = 0
     return running.running_max(r, ["signal_id"], "seq", "cars", "running_max", initial=initial)
 
 
-SIGNAL_RUNNING_MAX_SQL = f"""WITH {READINGS_SQL}
+SIGNAL_RUNNING_MAX_SQL = f"""WITH {READINGS_CTE}
 SELECT seq, signal_id, cars,
   greatest(0, max(cars) OVER (PARTITION BY signal_id ORDER BY seq ROWS UNBOUNDED PRECEDING)) AS running_max
 FROM readings"""
@@ -214,7 +214,7 @@ def signal_running_max_by(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("seq", "signal_id", "max_seq", "max_cars", "max_event_ms")
 
 
-SIGNAL_RUNNING_MAX_BY_SQL = f"""WITH {READINGS_SQL},
+SIGNAL_RUNNING_MAX_BY_SQL = f"""WITH {READINGS_CTE},
 b AS (SELECT seq, signal_id,
         max({{'c': cars, 't': -seq, 's': seq, 'e': event_ms}})
           OVER (PARTITION BY signal_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS m
@@ -234,7 +234,7 @@ def signal_proctime_window_counts(spark: SparkSession, folder: str) -> DataFrame
     return out.select("signal_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_cars")
 
 
-SIGNAL_PROCTIME_WINDOW_COUNTS_SQL = f"""WITH {READINGS_SQL},
+SIGNAL_PROCTIME_WINDOW_COUNTS_SQL = f"""WITH {READINGS_CTE},
 w AS (SELECT *, make_timestamp((epoch_us(arrival_ts) // 5000000) * 5000000) AS ws FROM readings)
 SELECT signal_id, ws AS window_start, ws + INTERVAL 5 SECOND AS window_end, CAST(sum(cars) AS BIGINT) AS total_cars
 FROM w GROUP BY signal_id, ws"""
@@ -249,7 +249,7 @@ def signal_sliding_proctime_counts(spark: SparkSession, folder: str) -> DataFram
     return out.select("signal_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_cars")
 
 
-SIGNAL_SLIDING_PROCTIME_COUNTS_SQL = f"""WITH {READINGS_SQL},
+SIGNAL_SLIDING_PROCTIME_COUNTS_SQL = f"""WITH {READINGS_CTE},
 b AS (SELECT *, (epoch_us(arrival_ts) // 5000000) * 5000000 AS s0 FROM readings),
 w AS (SELECT signal_id, cars, make_timestamp(s0) AS ws FROM b
       UNION ALL SELECT signal_id, cars, make_timestamp(s0 - 5000000) AS ws FROM b)
@@ -266,7 +266,7 @@ def signal_window_all_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "readings", "total_cars")
 
 
-SIGNAL_WINDOW_ALL_COUNTS_SQL = f"""WITH {READINGS_SQL},
+SIGNAL_WINDOW_ALL_COUNTS_SQL = f"""WITH {READINGS_CTE},
 b AS (SELECT *, (epoch_us(arrival_ts) // 5000000) * 5000000 AS s0 FROM readings),
 w AS (SELECT cars, make_timestamp(s0) AS ws FROM b UNION ALL SELECT cars, make_timestamp(s0 - 5000000) FROM b)
 SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, count(*) AS readings,
@@ -292,7 +292,7 @@ def signal_window_running_total(spark: SparkSession, folder: str) -> DataFrame:
     return out.drop("__end_us")
 
 
-SIGNAL_WINDOW_RUNNING_TOTAL_SQL = f"""WITH {READINGS_SQL},
+SIGNAL_WINDOW_RUNNING_TOTAL_SQL = f"""WITH {READINGS_CTE},
 b AS (SELECT signal_id, (epoch_us(arrival_ts) // 1000000) * 1000000 AS s0 FROM readings),
 w AS (SELECT signal_id, s0 - k * 1000000 AS ws FROM b, range(4) t(k)),
 c AS (SELECT signal_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 4000000) AS window_end,
@@ -328,7 +328,7 @@ def signal_window_apply_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-SIGNAL_WINDOW_APPLY_SUMMARY_SQL = f"""WITH {READINGS_SQL},
+SIGNAL_WINDOW_APPLY_SUMMARY_SQL = f"""WITH {READINGS_CTE},
 w AS (SELECT *, event_ms - ((event_ms % 5000) + 5000) % 5000 AS ws FROM readings)
 SELECT signal_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
        count(*) AS readings, CAST(sum(cars) AS BIGINT) AS total_cars, min(seq) AS first_seq, max(seq) AS last_seq,
@@ -354,7 +354,7 @@ def signal_session_windows(spark: SparkSession, folder: str, gap_ms: int = SESSI
     )
 
 
-SIGNAL_SESSION_WINDOWS_SQL = f"""WITH {READINGS_SQL},
+SIGNAL_SESSION_WINDOWS_SQL = f"""WITH {READINGS_CTE},
 g AS (SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY signal_id ORDER BY event_ms, seq) AS gap FROM readings),
 s AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 30000 THEN 1 ELSE 0 END)
                   OVER (PARTITION BY signal_id ORDER BY event_ms, seq ROWS UNBOUNDED PRECEDING) AS sid FROM g)
@@ -370,7 +370,7 @@ def classified_readings(spark: SparkSession, folder: str, with_line: bool = Fals
     return lateness.classify_lateness(r, "seq", "event_ms", WINDOW_MS, DELAY_MS, LATENESS_MS)
 
 
-WATERMARK_SQL = f"""{READINGS_SQL},
+WATERMARK_CTE = f"""{READINGS_CTE},
 wm AS (SELECT *, max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000
                    AS watermark_ms,
               event_ms - ((event_ms % 5000) + 5000) % 5000 AS ws
@@ -388,7 +388,7 @@ def signal_watermark_trace(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-SIGNAL_WATERMARK_TRACE_SQL = f"""WITH {WATERMARK_SQL}
+SIGNAL_WATERMARK_TRACE_SQL = f"""WITH {WATERMARK_CTE}
 SELECT seq, signal_id, event_ms, watermark_ms, make_timestamp(ws * 1000) AS window_start, lateness FROM cls"""
 
 
@@ -417,7 +417,7 @@ def signal_late_window_counts(spark: SparkSession, folder: str, side_output_path
     return late_window_totals(c)
 
 
-SIGNAL_LATE_WINDOW_COUNTS_SQL = f"""WITH {WATERMARK_SQL}
+SIGNAL_LATE_WINDOW_COUNTS_SQL = f"""WITH {WATERMARK_CTE}
 SELECT signal_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
        CAST(sum(cars) AS BIGINT) AS total_cars, arg_max(event_ms, seq) AS last_event_ms
 FROM cls WHERE lateness <> 'too_late' GROUP BY signal_id, ws"""
@@ -429,7 +429,7 @@ def signal_too_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     return c.where(F.col("lateness") == lateness.TOO_LATE).select("seq", "line", "signal_id", "cars", "event_ms")
 
 
-SIGNAL_TOO_LATE_READINGS_SQL = f"""WITH {WATERMARK_SQL}
+SIGNAL_TOO_LATE_READINGS_SQL = f"""WITH {WATERMARK_CTE}
 SELECT seq, line, signal_id, cars, event_ms FROM cls WHERE lateness = 'too_late'"""
 
 
@@ -451,7 +451,7 @@ def signal_bounded_watermark_counts(spark: SparkSession, folder: str) -> DataFra
     )
 
 
-SIGNAL_BOUNDED_WATERMARK_COUNTS_SQL = f"""WITH {WATERMARK_SQL}
+SIGNAL_BOUNDED_WATERMARK_COUNTS_SQL = f"""WITH {WATERMARK_CTE}
 SELECT signal_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
        count(*) AS readings, CAST(sum(cars) AS BIGINT) AS total_cars
 FROM cls WHERE watermark_ms IS NULL OR watermark_ms < ws + 4999 GROUP BY signal_id, ws"""

@@ -17,7 +17,7 @@ from runnel.sinks.text import write_text
 from runnel.tables import read_table
 
 # DuckDB form of the same tokenising rule, shared by the reference queries below.
-TOKENS_SQL = """
+TOKENS_CTE = """
 tokens AS (
   SELECT seq, arrival_ts, CAST(generate_subscripts(t, 1) AS INTEGER) AS position, unnest(t) AS token FROM (
     SELECT seq, arrival_ts,
@@ -37,7 +37,7 @@ def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return tokens(read_table(spark, folder, "word_lines"))
 
 
-WORD_TOKENS_SQL = f"WITH {TOKENS_SQL} SELECT seq, position, token FROM tokens"
+WORD_TOKENS_SQL = f"WITH {TOKENS_CTE} SELECT seq, position, token FROM tokens"
 
 
 def word_long_tokens(spark: SparkSession, folder: str, min_length: int = 5) -> DataFrame:
@@ -45,7 +45,7 @@ def word_long_tokens(spark: SparkSession, folder: str, min_length: int = 5) -> D
     return word_tokens(spark, folder).where(code_point_length("token") >= min_length)
 
 
-WORD_LONG_TOKENS_SQL = f"WITH {TOKENS_SQL} SELECT seq, position, token FROM tokens WHERE length(token) > 4"
+WORD_LONG_TOKENS_SQL = f"WITH {TOKENS_CTE} SELECT seq, position, token FROM tokens WHERE length(token) > 4"
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def batch_word_count_to_text(spark: SparkSession, folder: str, out_path: str | N
     return counts
 
 
-BATCH_WORD_COUNT_TO_TEXT_SQL = f"WITH {TOKENS_SQL} SELECT token AS word, count(*) AS count FROM tokens GROUP BY token"
+BATCH_WORD_COUNT_TO_TEXT_SQL = f"WITH {TOKENS_CTE} SELECT token AS word, count(*) AS count FROM tokens GROUP BY token"
 
 
 def word_count_windows(lines: DataFrame, size: str = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:
@@ -77,7 +77,7 @@ def word_count_proctime_windows(spark: SparkSession, folder: str) -> DataFrame:
     return word_count_windows(read_table(spark, folder, "word_lines"))
 
 
-WORD_COUNT_PROCTIME_WINDOWS_SQL = f"""WITH {TOKENS_SQL},
+WORD_COUNT_PROCTIME_WINDOWS_SQL = f"""WITH {TOKENS_CTE},
 w AS (SELECT make_timestamp((epoch_us(arrival_ts) // 5000000) * 5000000) AS ws, token FROM tokens)
 SELECT ws AS window_start, ws + INTERVAL 5 SECOND AS window_end, token AS word, count(*) AS count
 FROM w GROUP BY ws, token"""

@@ -20,7 +20,7 @@ def ensure_store(spark, url: str, properties=None) -> None:
         spark,
         url,
         KV_TABLE,
-        '"hash" VARCHAR(1000) NOT NULL, "field" VARCHAR(32672) NOT NULL, "value" VARCHAR(32672), PRIMARY KEY ("hash", "field")',
+        '"hash" VARCHAR(1000) NOT NULL, "field" VARCHAR(32672) NOT NULL, "value" CLOB, PRIMARY KEY ("hash", "field")',
         properties,
     )
 

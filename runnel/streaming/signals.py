@@ -52,9 +52,9 @@ def _ensure_tables(spark: SparkSession, url: str) -> None:
         spark,
         url,
         TOO_LATE,
-        '"seq" BIGINT, "line" VARCHAR(32672), "signal_id" VARCHAR(32672), "cars" INT, "event_ms" BIGINT',
+        '"seq" BIGINT, "line" CLOB, "signal_id" CLOB, "cars" INT, "event_ms" BIGINT',
     )
-    jdbc.ensure_table(spark, url, QUARANTINE, '"seq" BIGINT, "line" VARCHAR(32672)')
+    jdbc.ensure_table(spark, url, QUARANTINE, '"seq" BIGINT, "line" CLOB')
 
 
 def classify_batch(batch: DataFrame, seen_before: int | None) -> DataFrame:
