@@ -66,14 +66,14 @@ def is_json_object(text: Column | str) -> Column:
 
     The lenient JSON readers accept trailing characters after the first value. Wrapping
     the text as the first element of a two-element array makes any trailing text break
-    the array, so the count comes back NULL or different from 2.
+    the array, so the count comes back NULL or different from 2; a first element that
+    starts with ``{`` and ends where the array continues is exactly one object. One JSON
+    pass per row.
     """
     text = _col(text)
     wrapped = F.concat(F.lit("["), text, F.lit("\n,0]"))
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull() & (F.json_array_length(wrapped) == 2),
-        F.lit(False),
-    )
+    starts_object = text.rlike(r"\A[ \t\r\n]*\{")
+    return F.coalesce(starts_object & (F.json_array_length(wrapped) == 2), F.lit(False))
 
 
 # User events: every field read as text so numbers given as strings survive.

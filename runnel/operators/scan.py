@@ -11,14 +11,17 @@ a single partition.
 
 1. each row gets ``bucket = order // width``, where the width is chosen from approximate
    quantiles of the order column so that a bucket holds about ``rows_per_bucket`` rows;
-2. a window partitioned by ``(key, bucket)`` computes the prefix inside each bucket and the
-   bucket's total in the same pass;
-3. the per-``(key, bucket)`` totals - a table far smaller than the input - get an exclusive
-   running aggregate over buckets (the carry into each bucket);
-4. the carry is joined back and combined with the local prefix.
+2. a window partitioned by ``(key, bucket)`` computes the prefix inside each bucket;
+3. an ordinary aggregate (combined map-side) gives the per-``(key, bucket)`` totals - a
+   table far smaller than the input - and an exclusive running aggregate over buckets
+   turns them into the carry into each bucket;
+4. the carry is joined back on exactly the columns the windowed rows are partitioned by
+   (keys are made null-safe up front), so the large side is not shuffled again, and the
+   small carry table is broadcast when adaptive execution sees it is small.
 
 No task ever holds more than one bucket of one key, and the data is shuffled by
-``(key, bucket)``, which spreads a hot key over many tasks.
+``(key, bucket)``, which spreads a hot key over many tasks. When the whole input fits in
+one bucket, no key can be larger than a bucket and a plain keyed window is used.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
 ROWS_PER_BUCKET_CONF = "spark.runnel.scan.rowsPerBucket"
@@ -50,7 +54,7 @@ def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int) -> int:
     simply land in buckets of their own.
     """
     row = df.agg(
-        F.percentile_approx(F.col(order_col), [0.01, 0.99], 10_000).alias("q"),
+        F.percentile_approx(F.col(order_col), [0.01, 0.99], 1_000).alias("q"),
         F.count(F.col(order_col)).alias("n"),
     ).first()
     n = row["n"] or 0
@@ -61,6 +65,22 @@ def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int) -> int:
     return max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
 
 
+def _null_safe_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by (is-null flag, value with NULL replaced) so plain equality is
+    null-safe, and the join keys are exactly the columns the data is partitioned by."""
+    cols = []
+    for i, k in enumerate(by):
+        dtype = df.schema[k].dataType
+        default = F.lit("") if isinstance(dtype, StringType) else F.lit(0).cast(dtype)
+        df = df.withColumn(f"__kn{i}", F.col(k).isNull()).withColumn(f"__kv{i}", F.coalesce(F.col(k), default))
+        cols += [f"__kn{i}", f"__kv{i}"]
+    return df, cols
+
+
+_WINDOW_FN = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+_COMBINE_FN = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
+
+
 def prefix_aggregate(
     df: DataFrame,
     by: Sequence[str],
@@ -82,53 +102,51 @@ def prefix_aggregate(
     for name, (kind, _) in aggs.items():
         if kind not in _KINDS:
             raise ValueError(f"{name}: unsupported running aggregate {kind!r}")
-    by = list(by)
-    order = list(order)
+    by, order = list(by), list(order)
     width = bucket_width(df, order[0], _rows_per_bucket(df, rows_per_bucket))
-    bucket = F.expr(f"`{order[0]}` div {width}") if width else F.lit(0).cast("bigint")
-    x = df.withColumn(_BUCKET, bucket)
-
-    local_frame = Window.partitionBy(*by, _BUCKET).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow if inclusive else -1
+    frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+
+    if not width:
+        # The whole input fits one bucket, so no key can exceed it: a plain keyed window.
+        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(*frame)
+        out = df.withColumns({name: _WINDOW_FN[kind](col).over(w) for name, (kind, col) in aggs.items()})
+        return out.select(*df.columns, *[_finish(kind, F.col(name), None).alias(name) for name, (kind, _) in aggs.items()])
+
+    x, keys = _null_safe_keys(df, by)
+    x = x.withColumn(_BUCKET, F.expr(f"`{order[0]}` div {width}"))
+    local = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(*frame)
+    x_local = x.withColumns(
+        {f"__local_{name}": _WINDOW_FN[kind](col).over(local) for name, (kind, col) in aggs.items()}
     )
-    whole = Window.partitionBy(*by, _BUCKET)
-    local_cols, total_cols = {}, {}
-    for name, (kind, col) in aggs.items():
-        fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind]
-        local_cols[f"__local_{name}"] = fn(col).over(local_frame)
-        total_cols[f"__total_{name}"] = fn(col).over(whole)
-    x = x.withColumns({**local_cols, **total_cols})
-
-    totals = x.groupBy(*by, _BUCKET).agg(*[F.first(c).alias(c) for c in total_cols])
-    before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = []
-    for name, (kind, _) in aggs.items():
-        t = F.col(f"__total_{name}")
-        combine = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}[kind]
-        carry_cols.append(combine(t).over(before).alias(f"__carry_{name}"))
-    renamed = {k: f"__key_{i}" for i, k in enumerate(by)}
+    # Per (key, bucket) totals: an ordinary aggregate, combined map-side before its shuffle.
+    totals = x.groupBy(*keys, _BUCKET).agg(
+        *[_WINDOW_FN[kind](col).alias(f"__total_{name}") for name, (kind, col) in aggs.items()]
+    )
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
-        *[F.col(k).alias(renamed[k]) for k in by],
-        F.col(_BUCKET).alias("__key_bucket"),
-        *carry_cols,
+        *keys,
+        _BUCKET,
+        *[_COMBINE_FN[kind](F.col(f"__total_{name}")).over(before).alias(f"__carry_{name}") for name, (kind, _) in aggs.items()],
+    )
+    joined = x_local.join(carry, on=[*keys, _BUCKET], how="left")
+    return joined.select(
+        *df.columns,
+        *[_finish(kind, F.col(f"__local_{name}"), F.col(f"__carry_{name}")).alias(name) for name, (kind, _) in aggs.items()],
     )
-    cond = [x[k].eqNullSafe(carry[renamed[k]]) for k in by] + [x[_BUCKET] == carry["__key_bucket"]]
-    joined = x.join(carry, on=cond, how="left")
 
-    out = {}
-    for name, (kind, _) in aggs.items():
-        local, prior = F.col(f"__local_{name}"), F.col(f"__carry_{name}")
-        if kind == "count":
-            out[name] = (F.coalesce(local, F.lit(0)) + F.coalesce(prior, F.lit(0))).cast("bigint")
-        elif kind == "sum":
-            out[name] = F.when(local.isNull() & prior.isNull(), F.lit(None)).otherwise(
-                F.coalesce(local, F.lit(0)) + F.coalesce(prior, F.lit(0))
-            )
-        elif kind == "max":
-            out[name] = F.greatest(local, prior)
-        else:
-            out[name] = F.least(local, prior)
-    return joined.select(*df.columns, *[v.alias(k) for k, v in out.items()])
+
+def _finish(kind: str, local: Column, prior: Column | None) -> Column:
+    """Combine a bucket-local running aggregate with the carry from earlier buckets."""
+    if prior is None:
+        return local.cast("bigint") if kind == "count" else local
+    if kind == "count":
+        return (F.coalesce(local, F.lit(0)) + F.coalesce(prior, F.lit(0))).cast("bigint")
+    if kind == "sum":
+        both_null = local.isNull() & prior.isNull()
+        return F.when(both_null, F.lit(None)).otherwise(F.coalesce(local, F.lit(0)) + F.coalesce(prior, F.lit(0)))
+    if kind == "max":
+        return F.greatest(local, prior)
+    return F.least(local, prior)
 
 
 def row_number_by(
