@@ -31,6 +31,7 @@ from runnel.plans.signals import DELAY_MS, LATENESS_MS, WINDOW_MS, parse_signal_
 from runnel.session import scratch_path
 from runnel.sinks import jdbc
 from runnel.sources.replay import prepare_replay, replay_stream
+from runnel.streaming import stateful
 from runnel.streaming.runner import run_until_exhausted
 from runnel.tables import table_path
 
@@ -139,3 +140,52 @@ def late_window_totals_to_table(
 def signal_counts_replay_safe_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Late-aware window totals kept in a keyed table that stays correct under replays."""
     return late_window_totals_to_table(spark, folder)
+
+
+# ---------------------------------------------------------------------------------------
+# Per-record keyed state on the replayed feed
+
+
+def readings_stream(spark: SparkSession, folder: str, work_dir: str, rows_per_batch: int) -> DataFrame:
+    """Parsed readings of ``signal_feed`` as a stream in ``seq`` order (unparseable lines dropped)."""
+    options = prepare_replay(spark, table_path(folder, "signal_feed"), "seq", rows_per_batch, f"{work_dir}/replay")
+    p = signal_reading("line")
+    raw = replay_stream(spark, options, ["seq", "arrival_ts", "line"])
+    return raw.select("seq", "arrival_ts", *[v.alias(k) for k, v in p.items()]).where("parsed").drop("parsed")
+
+
+def _run_to_parquet(spark: SparkSession, stream: DataFrame, work_dir: str, stop_after_batches: int | None) -> DataFrame:
+    out = f"{work_dir}/out"
+    writer = stream.writeStream.format("parquet").option("path", out).outputMode("append")
+    run_until_exhausted(writer, f"{work_dir}/checkpoint", stop_after_batches)
+    return spark.read.parquet(out)
+
+
+def signal_running_totals_stream(
+    spark: SparkSession, folder: str, rows_per_batch: int = DEFAULT_ROWS_PER_BATCH, work_dir: str | None = None,
+    stop_after_batches: int | None = None,
+) -> DataFrame:
+    """The running total per signal emitted after every reading, computed by a streaming job."""
+    work_dir = work_dir or scratch_path(spark, "signal_running_stream")
+    r = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "signal_id", "cars")
+    out = stateful.running_sum_stream(r, "signal_id", "seq", "cars", "running_cars")
+    return _run_to_parquet(spark, out, work_dir, stop_after_batches)
+
+
+def signal_running_max_stream(
+    spark: SparkSession, folder: str, rows_per_batch: int = DEFAULT_ROWS_PER_BATCH, work_dir: str | None = None
+) -> DataFrame:
+    """The running maximum per signal (state starting at 0), computed by a streaming job."""
+    work_dir = work_dir or scratch_path(spark, "signal_max_stream")
+    r = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "signal_id", "cars")
+    return _run_to_parquet(spark, stateful.running_max_stream(r, "signal_id", "seq", "cars"), work_dir, None)
+
+
+def signal_count_windows_stream(
+    spark: SparkSession, folder: str, size: int = 5, slide: int | None = None,
+    rows_per_batch: int = DEFAULT_ROWS_PER_BATCH, work_dir: str | None = None,
+) -> DataFrame:
+    """Count windows per signal (tumbling, or sliding by ``slide``) computed by a streaming job."""
+    work_dir = work_dir or scratch_path(spark, "signal_count_stream")
+    r = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "signal_id", "cars")
+    return _run_to_parquet(spark, stateful.count_window_stream(r, "signal_id", "seq", "cars", size, slide), work_dir, None)

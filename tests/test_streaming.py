@@ -74,3 +74,17 @@ def test_late_upsert_stream_equals_batch_under_restarts(spark, small_dir):
 def test_kv_hash_last_write_wins(spark, small_dir):
     out = words.word_count_kv_hash(spark, small_dir, rows_per_batch=100)
     check(out, small_dir, words.WORD_COUNT_KV_HASH_SQL, "kv hash")
+
+
+def test_keyed_state_streams_equal_batch(spark, small_dir):
+    work = scratch_path(spark, "running_stream")
+    stream_signals.signal_running_totals_stream(spark, small_dir, 700, work, stop_after_batches=2)
+    totals = stream_signals.signal_running_totals_stream(spark, small_dir, 700, work)
+    check(totals, small_dir, signals.SIGNAL_RUNNING_TOTALS_SQL, "running totals stream")
+    maxima = stream_signals.signal_running_max_stream(spark, small_dir, 900)
+    check(maxima, small_dir, signals.SIGNAL_RUNNING_MAX_SQL, "running max stream")
+    tumbling = stream_signals.signal_count_windows_stream(spark, small_dir, 5, None, 800)
+    check(tumbling.select("signal_id", "window_no", "total", "last_seq"), small_dir,
+          signals.SIGNAL_COUNT_WINDOW_SUMS_SQL, "count windows stream")
+    sliding = stream_signals.signal_count_windows_stream(spark, small_dir, 5, 3, 800)
+    check(sliding.select("signal_id", "at_seq", "total"), small_dir, signals.SIGNAL_COUNT_SLIDING_SUMS_SQL, "sliding stream")
