@@ -75,3 +75,28 @@ def event_sessions(
     ).drop("__prev")
     out = prefix_aggregate(starts, by, [event_ms, seq], {"session_start_ms": ("max", F.col("__start"))}, **kw)
     return out.drop("__start")
+
+
+def apply_per_window(
+    df: DataFrame,
+    by: Sequence[str],
+    event_ms: str,
+    size_ms: int,
+    fn,
+    schema: str,
+) -> DataFrame:
+    """Run a whole-window function per key and epoch-aligned tumbling event-time window.
+
+    ``fn(pdf)`` receives every row of one key and window (with ``window_start_ms`` and
+    ``window_end_ms`` columns) and returns rows of ``schema``. Prefer built-in aggregates,
+    which combine partial results before the shuffle; use this only for logic they cannot
+    express. A group holds one key's rows of one window, so its size is bounded by the
+    window length and the key's rate.
+    """
+    from runnel.functions.time import window_start_ms
+    from runnel.session import ensure_workers_import
+
+    ensure_workers_import(df.sparkSession)
+    start = window_start_ms(event_ms, size_ms)
+    framed = df.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(size_ms))
+    return framed.groupBy(*by, "window_start_ms").applyInPandas(fn, schema)

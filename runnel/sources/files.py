@@ -39,3 +39,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("enforceSchema", "true")
         .csv(path)
     )
+
+
+def read_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files as they land in a folder, as a stream (column ``line``).
+
+    Each new file is read once; the set of files already read is kept in the query's
+    checkpoint, so a restarted query continues with the files it has not seen.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(landing_dir).withColumnRenamed("value", "line")

@@ -339,3 +339,17 @@ def test_async_lookup_timeouts(spark):
     failing = lookup_async.async_lookup(keys, "key", slow, r_ordered, keep=("id",), ordered=True, timeout_s=0.3)
     with pytest.raises(Exception):
         failing.collect()
+
+
+def test_apply_per_window_sees_whole_window(spark):
+    import pandas as pd
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({
+            "k": [pdf["k"].iloc[0]], "start": [int(pdf["window_start_ms"].iloc[0])],
+            "end": [int(pdf["window_end_ms"].iloc[0])], "n": [len(pdf)], "cars": [int(pdf["v"].sum())],
+        })
+
+    df = spark.createDataFrame([("a", 1000, 1), ("a", 4999, 2), ("a", 5000, 4), ("b", 1, 8)], "k string, ms long, v int")
+    out = windows.apply_per_window(df, ["k"], "ms", 5000, summarise, "k string, start long, end long, n long, cars long")
+    assert rows(out, "k", "start", "end", "n", "cars") == [("a", 0, 5000, 2, 3), ("a", 5000, 10000, 1, 4), ("b", 0, 5000, 1, 8)]

@@ -77,3 +77,42 @@ def test_kafka_option_mapping():
     assert opts["kafka.isolation.level"] == "read_committed"
     assert opts["startingOffsets"] == "earliest" and opts["subscribe"] == "t"
     assert log_sink.kafka_writer_options("b:9092", "t") == {"kafka.bootstrap.servers": "b:9092", "topic": "t"}
+
+
+def test_generated_orders_are_seeded_and_bounded(spark):
+    from runnel.sources.generated import generate_orders
+
+    a = generate_orders(spark, 500, users=3, max_money=100, seed=7)
+    b = generate_orders(spark, 500, users=3, max_money=100, seed=7, partitions=5)
+    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+    stats = a.selectExpr("min(user_id) lo", "max(user_id) hi", "max(money) m", "count(distinct order_id) n").first()
+    assert (stats.lo, stats.hi) == (0, 2) and stats.m <= 100 and stats.n == 500
+
+
+def test_counter_stream_repeats_each_value_per_instance(spark):
+    from runnel.session import scratch_path
+    from runnel.sources.generated import counter_stream
+
+    work = scratch_path(spark, "counter")
+    stream = counter_stream(spark, instances=3, rows_per_batch=5)
+    query = stream.writeStream.format("parquet").option("path", f"{work}/out").option(
+        "checkpointLocation", f"{work}/ck").trigger(processingTime="0 seconds").start()
+    try:
+        while len([p for p in query.recentProgress if p["numInputRows"] > 0]) < 2:
+            query.awaitTermination(0.1)
+    finally:
+        query.stop()
+    out = spark.read.parquet(f"{work}/out")
+    per_value = {r.value: r["count"] for r in out.groupBy("value").count().collect()}
+    assert min(per_value) == 1 and set(per_value.values()) == {3}
+
+
+def test_landing_folder_word_count(spark):
+    from runnel.streaming.words import word_counts_from_landing_folder
+
+    landing = tempfile.mkdtemp(prefix="runnel-landing-")
+    with open(os.path.join(landing, "a.txt"), "w") as fh:
+        fh.write("hello world\nhello  world\n\n")
+    out = word_counts_from_landing_folder(spark, landing)
+    totals = {r.word: r.c for r in out.groupBy("word").agg({"count": "sum"}).withColumnRenamed("sum(count)", "c").collect()}
+    assert totals == {"hello": 2, "world": 2, "": 2}
