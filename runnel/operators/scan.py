@@ -89,6 +89,7 @@ def prefix_aggregate(
     *,
     inclusive: bool = True,
     rows_per_bucket: int | None = None,
+    bounded_rows: int | None = None,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of ``aggs``.
 
@@ -98,12 +99,17 @@ def prefix_aggregate(
     columns together should be unique within a key). With ``inclusive`` the row itself is
     part of its prefix; otherwise only earlier rows are (and the result for a key's first
     row is NULL, or 0 for counts). Keys are compared null-safely.
+
+    ``bounded_rows`` states an upper bound on the input's row count that the caller already
+    knows (a micro-batch capped by its trigger); within one bucket it skips the pass that
+    measures the order column.
     """
     for name, (kind, _) in aggs.items():
         if kind not in _KINDS:
             raise ValueError(f"{name}: unsupported running aggregate {kind!r}")
     by, order = list(by), list(order)
-    width = bucket_width(df, order[0], _rows_per_bucket(df, rows_per_bucket))
+    limit = _rows_per_bucket(df, rows_per_bucket)
+    width = 0 if bounded_rows is not None and bounded_rows <= limit else bucket_width(df, order[0], limit)
     frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
     if not width:

@@ -38,7 +38,7 @@ from runnel.tables import table_path
 RESULTS = "SIGNAL_WINDOW_TOTALS"
 TOO_LATE = "SIGNAL_TOO_LATE"
 QUARANTINE = "SIGNAL_QUARANTINE"
-DEFAULT_ROWS_PER_BATCH = 50_000
+DEFAULT_ROWS_PER_BATCH = 100_000
 
 
 def _ensure_tables(spark: SparkSession, url: str) -> None:
@@ -58,14 +58,17 @@ def _ensure_tables(spark: SparkSession, url: str) -> None:
     jdbc.ensure_table(spark, url, QUARANTINE, '"seq" BIGINT, "line" CLOB')
 
 
-def classify_batch(batch: DataFrame, seen_before: int | None) -> DataFrame:
+def classify_batch(batch: DataFrame, seen_before: int | None, batch_rows: int | None = None) -> DataFrame:
     """Readings of one micro-batch with ``window_start_ms`` and ``lateness``.
 
-    ``seen_before`` is the greatest event time of all earlier batches (None if none).
+    ``seen_before`` is the greatest event time of all earlier batches (None if none);
+    ``batch_rows`` is the micro-batch's row cap, when known.
     """
     p = signal_reading("line")
     good = batch.select("seq", "line", *[v.alias(k) for k, v in p.items()]).where("parsed").drop("parsed")
-    scanned = prefix_aggregate(good, [], ["seq"], {"__seen": ("max", F.col("event_ms"))}, inclusive=False)
+    scanned = prefix_aggregate(
+        good, [], ["seq"], {"__seen": ("max", F.col("event_ms"))}, inclusive=False, bounded_rows=batch_rows
+    )
     seen = F.greatest(F.col("__seen"), F.lit(seen_before).cast("bigint"))
     start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(WINDOW_MS))
     return scanned.select(
@@ -96,7 +99,7 @@ def late_window_totals_to_table(
         try:
             seen_before = jdbc.last_note(spark, url, checkpoint)
             _, rejected = parse_signal_feed(batch)
-            classified = classify_batch(batch, seen_before).persist()
+            classified = classify_batch(batch, seen_before, rows_per_batch).persist()
             accepted = classified.where(F.col("lateness") != lateness.TOO_LATE)
             partial = accepted.groupBy("signal_id", "window_start_ms").agg(
                 F.sum(F.col("cars").cast("bigint")).alias("total_cars"),
