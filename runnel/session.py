@@ -92,3 +92,10 @@ def ensure_workers_import(spark: SparkSession) -> None:
     current = sc.environment.get("PYTHONPATH", "")
     if root not in current.split(os.pathsep):
         sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (root, current) if p)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, checked through Hadoop's file system (any shared storage)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

@@ -88,3 +88,13 @@ def test_keyed_state_streams_equal_batch(spark, small_dir):
           signals.SIGNAL_COUNT_WINDOW_SUMS_SQL, "count windows stream")
     sliding = stream_signals.signal_count_windows_stream(spark, small_dir, 5, 3, 800)
     check(sliding.select("signal_id", "at_seq", "total"), small_dir, signals.SIGNAL_COUNT_SLIDING_SUMS_SQL, "sliding stream")
+
+
+def test_stream_enrichment_equals_batch_as_of(spark, small_dir):
+    from runnel.plans import events as event_plans
+    from runnel.streaming import events as stream_events
+
+    work = scratch_path(spark, "enrich_stream")
+    stream_events.enrich_events_stream(spark, small_dir, rows_per_batch=150, work_dir=work, stop_after_batches=2)
+    final = stream_events.enrich_events_stream(spark, small_dir, rows_per_batch=150, work_dir=work)
+    check(final, small_dir, event_plans.EVENT_ENRICH_POLLED_USERS_SQL, "stream enrichment")
