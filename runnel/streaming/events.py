@@ -91,3 +91,8 @@ def enrich_events_stream(
     return out.where("known").select(
         "seq", "user_id", "event_time", "event_type", "product_id", "user_name", "user_age"
     )
+
+
+def event_enrich_polled_users_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Events enriched by the streaming job from the user table re-read every poll."""
+    return enrich_events_stream(spark, folder)

@@ -192,3 +192,14 @@ def signal_count_windows_stream(
     work_dir = work_dir or scratch_path(spark, "signal_count_stream")
     r = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "signal_id", "cars")
     return _run_to_parquet(spark, stateful.count_window_stream(r, "signal_id", "seq", "cars", size, slide), work_dir, None)
+
+
+def signal_count_window_sums_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete groups of five readings per signal, summed by a streaming job with keyed state."""
+    out = signal_count_windows_stream(spark, folder, 5, None, rows_per_batch=50_000)
+    return out.select("signal_id", "window_no", F.col("total").alias("total_cars"), "last_seq")
+
+
+def signal_running_totals_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-reading running totals per signal, computed by a streaming job with keyed state."""
+    return signal_running_totals_stream(spark, folder, rows_per_batch=50_000)
