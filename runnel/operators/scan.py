@@ -39,7 +39,7 @@ _KINDS = ("sum", "count", "max", "min")
 _BUCKET = "__scan_bucket"
 
 
-def _rows_per_bucket(df: DataFrame, rows_per_bucket: int | None) -> int:
+def rows_per_bucket_setting(df: DataFrame, rows_per_bucket: int | None) -> int:
     if rows_per_bucket is not None:
         return max(1, int(rows_per_bucket))
     value = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
@@ -90,6 +90,7 @@ def prefix_aggregate(
     inclusive: bool = True,
     rows_per_bucket: int | None = None,
     bounded_rows: int | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of ``aggs``.
 
@@ -102,14 +103,16 @@ def prefix_aggregate(
 
     ``bounded_rows`` states an upper bound on the input's row count that the caller already
     knows (a micro-batch capped by its trigger); within one bucket it skips the pass that
-    measures the order column.
+    measures the order column. ``width`` reuses a bucket width measured earlier (see
+    ``bucket_width``) when several scans run over the same order column.
     """
     for name, (kind, _) in aggs.items():
         if kind not in _KINDS:
             raise ValueError(f"{name}: unsupported running aggregate {kind!r}")
     by, order = list(by), list(order)
-    limit = _rows_per_bucket(df, rows_per_bucket)
-    width = 0 if bounded_rows is not None and bounded_rows <= limit else bucket_width(df, order[0], limit)
+    limit = rows_per_bucket_setting(df, rows_per_bucket)
+    if width is None:
+        width = 0 if bounded_rows is not None and bounded_rows <= limit else bucket_width(df, order[0], limit)
     frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
     if not width:
