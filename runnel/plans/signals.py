@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from runnel.functions.parse import signal_reading
 from runnel.functions.time import millis_to_ts, ts_to_millis, window_start_ms
 from runnel.operators import layout, lateness, routing, running, windows
-from runnel.session import scratch_path
+from runnel.session import scratch_path, shared_root
 from runnel.tables import read_table
 
 WINDOW_MS = 5_000
@@ -411,7 +411,10 @@ def late_window_totals(classified: DataFrame) -> DataFrame:
 def signal_late_window_counts(spark: SparkSession, folder: str, side_output_path: str | None = None) -> DataFrame:
     """Cars per signal and 5-second event-time window with a 2 s watermark and 5 s allowed
     lateness; too-late readings are written unchanged to a side output."""
-    c = classified_readings(spark, folder, with_line=True)
+    shared_root(spark)
+    # Both outputs read one materialised copy in the shared checkpoint folder instead of
+    # classifying twice; the copy also cuts the lineage of the watermark scan.
+    c = classified_readings(spark, folder, with_line=True).checkpoint(eager=True)
     too_late = c.where(F.col("lateness") == lateness.TOO_LATE).select("seq", "line", "signal_id", "cars", "event_ms")
     too_late.write.mode("overwrite").parquet(side_output_path or scratch_path(spark, "signal_too_late"))
     return late_window_totals(c)
