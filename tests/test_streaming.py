@@ -98,3 +98,10 @@ def test_stream_enrichment_equals_batch_as_of(spark, small_dir):
     stream_events.enrich_events_stream(spark, small_dir, rows_per_batch=150, work_dir=work, stop_after_batches=2)
     final = stream_events.enrich_events_stream(spark, small_dir, rows_per_batch=150, work_dir=work)
     check(final, small_dir, event_plans.EVENT_ENRICH_POLLED_USERS_SQL, "stream enrichment")
+
+
+def test_window_running_total_survives_restart(spark, small_dir):
+    work = scratch_path(spark, "window_totals")
+    stream_signals.window_counts_to_table(spark, small_dir, work_dir=work, rows_per_batch=700, stop_after_batches=2)
+    final = stream_signals.window_counts_to_table(spark, small_dir, work_dir=work, rows_per_batch=700)
+    check(final, small_dir, signals.SIGNAL_WINDOW_RUNNING_TOTAL_SQL, "window running total stream")
