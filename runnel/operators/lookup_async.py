@@ -77,7 +77,8 @@ def async_lookup(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        with ThreadPoolExecutor(max_workers=capacity) as pool:
+        pool = ThreadPoolExecutor(max_workers=capacity)
+        try:
             for batch in batches:
                 keys = [None if pd.isna(k) else k for k in batch[key].tolist()]
                 rows = batch[list(keep)].to_dict("records")
@@ -91,6 +92,9 @@ def async_lookup(
                 frame = pd.DataFrame(picked, columns=list(keep))
                 frame[out] = [render(_text(k), _text(v)) for k, v in results]
                 yield frame
+        finally:
+            # Do not wait for requests that overran their timeout.
+            pool.shutdown(wait=False, cancel_futures=True)
 
     return df.mapInPandas(run, schema)
 

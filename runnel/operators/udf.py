@@ -76,7 +76,8 @@ def lookup_from_shipped_file(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = worker_cached("idname:" + name, lambda: read_id_name_file(SparkFiles.get(name)))
         for batch in batches:
-            batch[out] = batch[key].map(lambda k: names.get(int(k), fill) if pd.notna(k) else fill)
+            found = batch[key].map(names)
+            batch[out] = found.where(found.notna(), fill)
             yield batch
 
     return df.mapInPandas(run, schema)
