@@ -16,7 +16,7 @@ from runnel.session import scratch_path
 from runnel.sinks.text import write_text
 from runnel.tables import read_table
 
-# DuckDB form of the same tokenising rule, shared by the reference queries below.
+# DuckDB form of the same tokenising rule, shared by the SQL checks below.
 TOKENS_CTE = """
 tokens AS (
   SELECT seq, arrival_ts, CAST(generate_subscripts(t, 1) AS INTEGER) AS position, unnest(t) AS token FROM (
