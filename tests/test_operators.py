@@ -353,3 +353,24 @@ def test_apply_per_window_sees_whole_window(spark):
     df = spark.createDataFrame([("a", 1000, 1), ("a", 4999, 2), ("a", 5000, 4), ("b", 1, 8)], "k string, ms long, v int")
     out = windows.apply_per_window(df, ["k"], "ms", 5000, summarise, "k string, start long, end long, n long, cars long")
     assert rows(out, "k", "start", "end", "n", "cars") == [("a", 0, 5000, 2, 3), ("a", 5000, 10000, 1, 4), ("b", 0, 5000, 1, 8)]
+
+
+def test_lateness_partition_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.integers(0, 40_000), min_size=1, max_size=30))
+    def check_case(times):
+        df = spark.createDataFrame([(i, "k", t) for i, t in enumerate(times)], "seq long, id string, ts long")
+        out = lateness.classify_lateness(df, "seq", "ts", 5000, 2000, 5000, rows_per_bucket=4).orderBy("seq").collect()
+        assert len(out) == len(times)
+        marks = [r.watermark_ms for r in out if r.watermark_ms is not None]
+        assert marks == sorted(marks)
+        for i, r in enumerate(out):
+            expected = None if i == 0 else max(times[:i]) - 2000
+            assert r.watermark_ms == expected
+        classes = {r.lateness for r in out}
+        assert classes <= {"on_time", "late", "too_late"}
+
+    check_case()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import check
@@ -105,3 +106,9 @@ def test_window_running_total_survives_restart(spark, small_dir):
     stream_signals.window_counts_to_table(spark, small_dir, work_dir=work, rows_per_batch=700, stop_after_batches=2)
     final = stream_signals.window_counts_to_table(spark, small_dir, work_dir=work, rows_per_batch=700)
     check(final, small_dir, signals.SIGNAL_WINDOW_RUNNING_TOTAL_SQL, "window running total stream")
+
+
+@pytest.mark.parametrize("rows_per_batch", [3400, 1200, 300], ids=["one-batch", "three-batches", "many-batches"])
+def test_running_totals_independent_of_batching(spark, small_dir, rows_per_batch):
+    out = stream_signals.signal_running_totals_stream(spark, small_dir, rows_per_batch)
+    check(out, small_dir, signals.SIGNAL_RUNNING_TOTALS_SQL, f"running totals, {rows_per_batch} rows a batch")
