@@ -196,13 +196,13 @@ def signal_count_windows_stream(
 
 def signal_count_window_sums_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Complete groups of five readings per signal, summed by a streaming job with keyed state."""
-    out = signal_count_windows_stream(spark, folder, 5, None, rows_per_batch=50_000)
+    out = signal_count_windows_stream(spark, folder, 5, None, rows_per_batch=100_000)
     return out.select("signal_id", "window_no", F.col("total").alias("total_cars"), "last_seq")
 
 
 def signal_running_totals_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-reading running totals per signal, computed by a streaming job with keyed state."""
-    return signal_running_totals_stream(spark, folder, rows_per_batch=50_000)
+    return signal_running_totals_stream(spark, folder, rows_per_batch=100_000)
 
 
 # ---------------------------------------------------------------------------------------
