@@ -60,3 +60,49 @@ def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     cols = df.columns
     picked = df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("__r"))
     return picked.select(*[F.col("__r").getField(c).alias(c) for c in cols])
+
+
+def reduce_by_key(df: DataFrame, key: str, values: Sequence[str], fn, schema: str) -> DataFrame:
+    """Fold the ``values`` of each key with an arbitrary associative, commutative ``fn``.
+
+    ``fn(a, b) -> c`` takes and returns tuples of the value columns. Use built-in aggregates
+    when they express the fold; this path is for user functions. Each partition first
+    folds its own rows per key (a map-side combine in ``mapInPandas``), so only one partial
+    per key and partition is shuffled, and the partials are folded per key with
+    ``applyInPandas``. ``schema`` is the output schema: the key, then the value columns.
+    """
+    from functools import reduce
+
+    import pandas as pd
+
+    from runnel.session import ensure_workers_import
+
+    ensure_workers_import(df.sparkSession)
+    cols = [key, *values]
+
+    def fold_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for k, group in pdf.groupby(key, sort=False, dropna=False):
+            rows = group[list(values)].itertuples(index=False, name=None)
+            out.append((None if pd.isna(k) else k, *reduce(fn, rows)))
+        return pd.DataFrame(out, columns=cols)
+
+    def partial(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield fold_frame(pdf)
+
+    partials = df.select(*cols).mapInPandas(partial, schema)
+    return partials.groupBy(key).applyInPandas(fold_frame, schema)
+
+
+def reduce_groups(df: DataFrame, key: str, fn, schema: str) -> DataFrame:
+    """Apply a whole-group function: ``fn(pdf)`` sees every row of one key and returns rows.
+
+    The group is held in one task, so use it for groups whose size is bounded; an
+    associative fold should use ``reduce_by_key`` or built-in aggregates instead.
+    """
+    from runnel.session import ensure_workers_import
+
+    ensure_workers_import(df.sparkSession)
+    return df.groupBy(key).applyInPandas(fn, schema)

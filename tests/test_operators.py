@@ -374,3 +374,26 @@ def test_lateness_partition_property(spark):
         assert classes <= {"on_time", "late", "too_late"}
 
     check_case()
+
+
+def test_reduce_by_key_with_user_function(spark):
+    data = [("java", 1), ("java", 1), ("scala", 1), ("java", 2), (None, 5)] * 7
+    df = spark.createDataFrame(data, "word string, n long").repartition(3)
+
+    def add(a, b):
+        return (a[0] + b[0],)
+
+    out = aggregates.reduce_by_key(df, "word", ["n"], add, "word string, n long")
+    assert {r.word: r.n for r in out.collect()} == {"java": 28, "scala": 7, None: 35}
+
+
+def test_reduce_groups_sees_whole_group(spark):
+    import pandas as pd
+
+    df = spark.createDataFrame([(1, 3.0), (1, 1.0), (2, 5.0), (1, 2.0)], "sid long, score double")
+
+    def sorted_scores(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"sid": [pdf["sid"].iloc[0]], "scores": [sorted(pdf["score"].tolist())]})
+
+    out = aggregates.reduce_groups(df, "sid", sorted_scores, "sid long, scores array<double>")
+    assert {r.sid: r.scores for r in out.collect()} == {1: [1.0, 2.0, 3.0], 2: [5.0]}
