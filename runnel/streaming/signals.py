@@ -208,51 +208,41 @@ def signal_running_totals_stream_job(spark: SparkSession, folder: str) -> DataFr
 # ---------------------------------------------------------------------------------------
 # Sliding arrival-time window counts with a recoverable running total
 
-WINDOW_COUNTS = "SIGNAL_WINDOW_COUNTS"
-
-
 def window_counts_to_table(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    url: str | None = None,
     rows_per_batch: int = DEFAULT_ROWS_PER_BATCH,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
-    """Stream readings into per-signal 4 s / 1 s arrival-window counts kept in a keyed table,
-    and return each window with the running total of its signal's window counts.
+    """Stream readings into per-signal 4 s / 1 s arrival-window counts and return each
+    window with the running total of its signal's window counts.
 
-    Every micro-batch adds its window counts to the table in one transaction (a window
-    spanning two batches is added up, a replayed batch changes nothing), so the counts and
-    therefore the running totals survive stops and restarts.
+    Every micro-batch writes its partial window counts to a file set named by its batch
+    id: a replayed batch overwrites its own partials, so nothing is counted twice, and the
+    files persist across stops and restarts. Reading sums the partials per window (a window
+    spanning two batches is added up) and runs the per-signal total over window ends.
     """
     from runnel.operators.running import running_sum
 
     work_dir = work_dir or scratch_path(spark, "signal_window_totals")
-    url = url or jdbc.derby_url(f"{work_dir}/db")
-    jdbc.ensure_table(
-        spark, url, WINDOW_COUNTS,
-        '"signal_id" VARCHAR(32672) NOT NULL, "window_end_us" BIGINT NOT NULL, "readings" BIGINT, '
-        'PRIMARY KEY ("signal_id", "window_end_us")',
-    )
-    checkpoint = f"{work_dir}/checkpoint"
+    parts = f"{work_dir}/partials"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("signal_id", F.window("arrival_ts", "4 seconds", "1 second").alias("w")).agg(
             F.count(F.lit(1)).alias("readings")
         ).select("signal_id", F.unix_micros(F.col("w.end")).alias("window_end_us"), "readings")
-        jdbc.upsert_batch(counts, batch_id, url, WINDOW_COUNTS, ["signal_id", "window_end_us"], add=["readings"],
-                          query_id=checkpoint)
+        counts.write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
 
     stream = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "arrival_ts", "signal_id")
-    run_until_exhausted(stream.writeStream.foreachBatch(per_batch), checkpoint, stop_after_batches)
-    table = jdbc.read(spark, url, WINDOW_COUNTS)
+    run_until_exhausted(stream.writeStream.foreachBatch(per_batch), f"{work_dir}/checkpoint", stop_after_batches)
+    table = spark.read.parquet(parts).groupBy("signal_id", "window_end_us").agg(F.sum("readings").alias("readings"))
     totals = running_sum(table, ["signal_id"], "window_end_us", "readings", "total_of_counts")
     return totals.select(
         "signal_id",
         F.timestamp_micros(F.col("window_end_us") - 4_000_000).alias("window_start"),
         F.timestamp_micros("window_end_us").alias("window_end"),
-        "readings",
+        F.col("readings").cast("bigint").alias("readings"),
         "total_of_counts",
     )
 
