@@ -42,11 +42,17 @@ events AS (
 """
 
 
+def quarantine_payloads(spark: SparkSession, folder: str, path: str | None = None) -> str:
+    """Write payloads that are not JSON objects, with their ``seq``, to a quarantine."""
+    path = path or scratch_path(spark, "event_quarantine")
+    parse_event_feed(read_table(spark, folder, "event_feed"))[1].write.mode("overwrite").parquet(path)
+    return path
+
+
 def event_parse_json(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed user events; payloads that are not JSON objects go to a quarantine with their ``seq``."""
-    good, rejected = parse_event_feed(read_table(spark, folder, "event_feed"))
-    rejected.write.mode("overwrite").parquet(quarantine_path or scratch_path(spark, "event_quarantine"))
-    return good
+    quarantine_payloads(spark, folder, quarantine_path)
+    return events(spark, folder)
 
 
 EVENT_PARSE_JSON_SQL = f"WITH {EVENTS_CTE} SELECT * FROM events"
@@ -59,8 +65,10 @@ def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.asof_attributes(ev, snaps, "user_id", "arrival_ts", "polled_at", ["user_name", "user_age"])
 
 
-def event_enrich_polled_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Events with their user's latest polled attributes; events of not-yet-known users dropped."""
+def event_enrich_polled_users(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Events with their user's latest polled attributes; events of not-yet-known users dropped
+    and payloads that are not JSON objects set aside in a quarantine."""
+    quarantine_payloads(spark, folder, quarantine_path)
     e = enriched_events(spark, folder).where(F.col("__asof").isNotNull())
     return e.select(
         "seq", "user_id", "event_time", "event_type", "product_id",

@@ -72,9 +72,8 @@ readings AS (
 
 def signal_parse_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed readings; rejected lines (with ``seq`` and raw text) are written to a quarantine."""
-    good, rejected = parse_signal_feed(read_table(spark, folder, "signal_feed"))
-    rejected.write.mode("overwrite").parquet(quarantine_path or scratch_path(spark, "signal_quarantine"))
-    return good
+    quarantine_unparsed(spark, folder, quarantine_path)
+    return parse_signal_feed(read_table(spark, folder, "signal_feed"))[0]
 
 
 SIGNAL_PARSE_LINES_SQL = f"WITH {READINGS_CTE} SELECT seq, arrival_ts, signal_id, cars, event_ms FROM readings"
@@ -408,10 +407,20 @@ def late_window_totals(classified: DataFrame) -> DataFrame:
     )
 
 
-def signal_late_window_counts(spark: SparkSession, folder: str, side_output_path: str | None = None) -> DataFrame:
+def quarantine_unparsed(spark: SparkSession, folder: str, path: str | None = None) -> str:
+    """Write the lines that do not parse, with their ``seq``, to a quarantine; returns its path."""
+    path = path or scratch_path(spark, "signal_quarantine")
+    parse_signal_feed(read_table(spark, folder, "signal_feed"))[1].write.mode("overwrite").parquet(path)
+    return path
+
+
+def signal_late_window_counts(
+    spark: SparkSession, folder: str, side_output_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
     """Cars per signal and 5-second event-time window with a 2 s watermark and 5 s allowed
-    lateness; too-late readings are written unchanged to a side output."""
-    shared_root(spark)
+    lateness; too-late readings are written unchanged to a side output and unparseable
+    lines to a quarantine."""
+    quarantine_unparsed(spark, folder, quarantine_path)
     # Both outputs read one materialised copy in the shared checkpoint folder instead of
     # classifying twice; the copy also cuts the lineage of the watermark scan.
     c = classified_readings(spark, folder, with_line=True).checkpoint(eager=True)
