@@ -415,20 +415,43 @@ def quarantine_unparsed(spark: SparkSession, folder: str, path: str | None = Non
 
 
 def signal_late_window_counts(
-    spark: SparkSession, folder: str, side_output_path: str | None = None, quarantine_path: str | None = None
+    spark: SparkSession,
+    folder: str,
+    side_output_path: str | None = None,
+    quarantine_path: str | None = None,
+    corrections_path: str | None = None,
 ) -> DataFrame:
     """Cars per signal and 5-second event-time window with a 2 s watermark and 5 s allowed
-    lateness; too-late readings are written unchanged to a side output and unparseable
-    lines to a quarantine."""
+    lateness: the final window totals. Too-late readings are written unchanged to a side
+    output, unparseable lines to a quarantine, and the corrected total emitted for each late
+    reading to a corrections output."""
     quarantine_unparsed(spark, folder, quarantine_path)
     # Both outputs read one materialised copy in the shared checkpoint folder instead of
     # classifying twice; the copy also cuts the lineage of the watermark scan.
     c = classified_readings(spark, folder, with_line=True).checkpoint(eager=True)
     too_late = c.where(F.col("lateness") == lateness.TOO_LATE).select("seq", "line", "signal_id", "cars", "event_ms")
     too_late.write.mode("overwrite").parquet(side_output_path or scratch_path(spark, "signal_too_late"))
+    late_corrections(c).write.mode("overwrite").parquet(corrections_path or scratch_path(spark, "signal_corrections"))
     return late_window_totals(c)
 
 
+def late_corrections(classified: DataFrame) -> DataFrame:
+    """The corrected window total emitted for each late reading: the window's running total
+    over its accepted readings up to and including the late one."""
+    accepted = classified.where(F.col("lateness") != lateness.TOO_LATE)
+    running_totals = running.running_sum(
+        accepted.select("seq", "signal_id", "window_start_ms", "cars", "lateness"),
+        ["signal_id", "window_start_ms"], "seq", "cars", "total_cars",
+    )
+    return running_totals.where(F.col("lateness") == lateness.LATE).select(
+        "seq",
+        "signal_id",
+        millis_to_ts("window_start_ms").alias("window_start"),
+        millis_to_ts(F.col("window_start_ms") + WINDOW_MS).alias("window_end"),
+        "total_cars",
+    )
+
+
 SIGNAL_LATE_WINDOW_COUNTS_SQL = f"""WITH {WATERMARK_CTE}
 SELECT signal_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
        CAST(sum(cars) AS BIGINT) AS total_cars, arg_max(event_ms, seq) AS last_event_ms

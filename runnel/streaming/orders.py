@@ -126,3 +126,9 @@ WITH w AS (
 SELECT true AS is_add, user_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
        count(*) AS total_count, max(money) AS max_money, min(money) AS min_money
 FROM w WHERE wm IS NULL OR wm < ws + 4999 GROUP BY user_id, ws"""
+
+
+def order_window_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The window statistics produced by the streaming SQL job: the rows of its add-only
+    changelog (every emitted row is final, so the flag carries no information here)."""
+    return order_window_changelog(spark, folder).drop("is_add")
