@@ -19,6 +19,11 @@ How it works:
 Python streaming sources have no admission control, so the source advances one batch per
 trigger and records the furthest batch it has offered in a cursor file; the cursor is
 written before Spark logs the offset, so after a restart it is never behind the log.
+
+The driver-side reader holds the boundary list (one value per micro-batch), so choose
+``rows_per_batch`` so that the number of batches stays modest (millions of rows per batch
+for very large tables). Files are read with Arrow, so their paths must be reachable from
+the executors (a shared or object-store file system).
 """
 
 from __future__ import annotations

@@ -116,3 +116,18 @@ def test_landing_folder_word_count(spark):
     out = word_counts_from_landing_folder(spark, landing)
     totals = {r.word: r.c for r in out.groupBy("word").agg({"count": "sum"}).withColumnRenamed("sum(count)", "c").collect()}
     assert totals == {"hello": 2, "world": 2, "": 2}
+
+
+def test_poll_table_emits_every_row_on_every_poll(spark):
+    from runnel.session import scratch_path
+    from runnel.sinks import jdbc
+    from runnel.sources import jdbc as jdbc_source
+
+    work = scratch_path(spark, "poll")
+    url = jdbc.derby_url(f"{work}/db")
+    # Rows made up for the test.
+    students = spark.createDataFrame([(0, "tony", 18), (1, None, None)], "id long, name string, age int")
+    students.write.jdbc(url, "T_POLLED", mode="overwrite")
+    snaps = jdbc_source.poll_table(spark, url, "T_POLLED", f"{work}/out", polls=2, interval_s=0.1)
+    got = sorted((r.poll_no, r.id, r.name) for r in snaps.collect())
+    assert got == [(1, 0, "tony"), (1, 1, None), (2, 0, "tony"), (2, 1, None)]
