@@ -65,7 +65,7 @@ def test_text_sink_one_line_per_record(spark):
 
 def test_log_batch_append_is_at_least_once_and_readable(spark):
     topic = tempfile.mkdtemp(prefix="runnel-topic-") + "/students"
-    df = spark.createDataFrame([("Student(0,tony,18)",)], "value string")
+    df = spark.createDataFrame([("Student(0,tony,18)",)], "value string")  # a record made up for the test
     log_sink.append_batch(df, topic)
     log_sink.append_batch(df, topic)  # a retried producer repeats the record
     values = [r.value for r in log_source.read_table(spark, topic).collect()]
