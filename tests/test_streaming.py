@@ -112,3 +112,10 @@ def test_window_running_total_survives_restart(spark, small_dir):
 def test_running_totals_independent_of_batching(spark, small_dir, rows_per_batch):
     out = stream_signals.signal_running_totals_stream(spark, small_dir, rows_per_batch)
     check(out, small_dir, signals.SIGNAL_RUNNING_TOTALS_SQL, f"running totals, {rows_per_batch} rows a batch")
+
+
+def test_word_windows_stream_over_many_batches(spark, small_dir):
+    from runnel.plans import words as word_plans
+
+    out = words.word_count_proctime_windows_stream(spark, small_dir, rows_per_batch=60)
+    check(out, small_dir, word_plans.WORD_COUNT_PROCTIME_WINDOWS_SQL, "word windows stream")
