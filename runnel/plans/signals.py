@@ -426,8 +426,9 @@ def signal_late_window_counts(
     output, unparseable lines to a quarantine, and the corrected total emitted for each late
     reading to a corrections output."""
     quarantine_unparsed(spark, folder, quarantine_path)
-    # Both outputs read one materialised copy in the shared checkpoint folder instead of
-    # classifying twice; the copy also cuts the lineage of the watermark scan.
+    shared_root(spark)  # the checkpoint below needs the session's shared folder
+    # All outputs read one materialised copy in the shared checkpoint folder instead of
+    # classifying again; the copy also cuts the lineage of the watermark scan.
     c = classified_readings(spark, folder, with_line=True).checkpoint(eager=True)
     too_late = c.where(F.col("lateness") == lateness.TOO_LATE).select("seq", "line", "signal_id", "cars", "event_ms")
     too_late.write.mode("overwrite").parquet(side_output_path or scratch_path(spark, "signal_too_late"))
