@@ -31,10 +31,25 @@ def last_writes(batch: DataFrame, field: str, value: str, order: str) -> DataFra
 
 
 def hset_batch(
-    batch: DataFrame, batch_id: int, url: str, hash_name: str, field: str, value: str, *, query_id: str, properties=None
+    batch: DataFrame,
+    batch_id: int,
+    url: str,
+    hash_name: str,
+    field: str,
+    value: str,
+    *,
+    query_id: str,
+    order: str | None = None,
+    properties=None,
 ) -> bool:
-    """Write ``field -> value`` pairs (one per field) into ``hash_name``, replacing older values."""
+    """Write ``field -> value`` pairs into ``hash_name``, replacing older values.
+
+    With ``order``, a batch may hold several writes to one field and the one with the
+    greatest ``order`` wins; without it the batch must hold one write per field.
+    """
     ensure_store(batch.sparkSession, url, properties)
+    if order is not None:
+        batch = last_writes(batch, field, value, order)
     rows = batch.select(
         F.lit(hash_name).alias("hash"), F.col(field).cast("string").alias("field"), F.col(value).cast("string").alias("value")
     )

@@ -119,3 +119,16 @@ def test_word_windows_stream_over_many_batches(spark, small_dir):
 
     out = words.word_count_proctime_windows_stream(spark, small_dir, rows_per_batch=60)
     check(out, small_dir, word_plans.WORD_COUNT_PROCTIME_WINDOWS_SQL, "word windows stream")
+
+
+def test_hash_sink_last_write_per_field_wins(spark):
+    from runnel.sinks import kv
+
+    work = scratch_path(spark, "hash")
+    url = jdbc.derby_url(f"{work}/db")
+    first = spark.createDataFrame([("hello", 1, 1), ("hello", 2, 2), ("world", 1, 3)], "word string, count long, seq long")
+    kv.hset_batch(first, 0, url, "H", "word", "count", query_id="q", order="seq")
+    second = spark.createDataFrame([("hello", 5, 4)], "word string, count long, seq long")
+    kv.hset_batch(second, 1, url, "H", "word", "count", query_id="q", order="seq")
+    got = sorted((r.field, r.value) for r in kv.read_hash(spark, url, "H").collect())
+    assert got == [("hello", "5"), ("world", "1")]
