@@ -58,5 +58,6 @@ def asof_attributes(
 
 
 def snap_struct_type(snapshots: DataFrame, snapshot_time: str, attrs: Sequence[str]) -> str:
+    """DDL of the ``(poll time, attributes)`` struct carried by the scan."""
     fields = ["__t: bigint"] + [f"{a}: {snapshots.schema[a].dataType.simpleString()}" for a in attrs]
     return "struct<" + ", ".join(fields) + ">"

@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 
 class KeyValueClient(Protocol):
+    """What a lookup needs from a store client: one ``get`` per key (None when absent)."""
+
     def get(self, key: str | None) -> str | None: ...
 
 

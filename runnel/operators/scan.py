@@ -40,6 +40,7 @@ _BUCKET = "__scan_bucket"
 
 
 def rows_per_bucket_setting(df: DataFrame, rows_per_bucket: int | None) -> int:
+    """The bucket size: the argument, else ``spark.runnel.scan.rowsPerBucket``, else the default."""
     if rows_per_bucket is not None:
         return max(1, int(rows_per_bucket))
     value = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)

@@ -28,6 +28,7 @@ def parse_event_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed user events of ``event_feed`` (payloads that are not JSON objects left out)."""
     return parse_event_feed(read_table(spark, folder, "event_feed"))[0]
 
 

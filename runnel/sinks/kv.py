@@ -16,6 +16,7 @@ KV_TABLE = "RUNNEL_KV_HASH"
 
 
 def ensure_store(spark, url: str, properties=None) -> None:
+    """Create the key/value table unless it exists."""
     jdbc.ensure_table(
         spark,
         url,

@@ -43,6 +43,8 @@ _registered: set[int] = set()
 
 
 class ReplayPartition(InputPartition):
+    """One Parquet file and the ``seq`` range ``(lo, hi]`` a task reads from it."""
+
     def __init__(self, file: str, lo: int | None, hi: int):
         super().__init__((file, lo, hi))
         self.file, self.lo, self.hi = file, lo, hi
@@ -57,6 +59,8 @@ def _fs_and_path(path: str):
 
 
 class ReplayStreamReader(DataSourceStreamReader):
+    """Offsets are batch numbers; batch k covers ``seq`` in ``(bound[k-1], bound[k]]``."""
+
     def __init__(self, options: dict, schema):
         self.options = options
         self.schema = schema
@@ -157,6 +161,7 @@ class ReplaySource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the ``runnel_replay`` source with the session (once per context)."""
     ensure_workers_import(spark)
     key = id(spark.sparkContext)
     if key not in _registered:

@@ -14,6 +14,7 @@ DATABASE_TABLES = ("user_snapshots", "students", "exam_scores", "subjects", "cit
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
