@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from runnel.functions.text import code_point_length
 from runnel.plans.orders import USER_MONEY_STATS_QUERY
 from runnel.plans.students import parse_id_name_lines
