@@ -59,3 +59,18 @@ def test_hot_key_spread_over_buckets(spark, sf_dir):
     finally:
         spark.conf.unset("spark.runnel.scan.rowsPerBucket")
     assert "hashpartitioning(__kn0" in plan and "__scan_bucket" in plan
+
+
+def test_lookup_broadcasts_only_within_measured_limit(spark):
+    from runnel.operators import joins
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.createDataFrame([(i % 7,) for i in range(50)], "k int")
+        dim = spark.createDataFrame([(i, f"name{i}") for i in range(7)], "id int, name string")
+        small = executed_plan(joins.lookup(facts, dim, "k", "id", "name", "n"))
+        assert "BroadcastHashJoin" in small
+        large = executed_plan(joins.lookup(facts, dim, "k", "id", "name", "n", max_broadcast_bytes=10))
+        assert "BroadcastHashJoin" not in large
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
