@@ -189,3 +189,15 @@ def near_duplicates(
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
     )
+
+
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """The documents with one of each near-duplicate group left, the one with the smallest id.
+
+    Rows repeated under one id are reduced to one. Rows without an id stay.
+    """
+    found = near_duplicates(docs, **options).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+    found = found.where("doc_id is not null and (not kept or n > 1)").checkpoint()
+    rest = docs.join(checked_broadcast(found.select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(checked_broadcast(found.where("kept").select("doc_id")), "doc_id", "left_semi")
+    return rest.select(docs.columns).unionByName(repeated.dropDuplicates(["doc_id"]).select(docs.columns))

@@ -147,9 +147,10 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0,
             if not len(waiting) or not last and len(waiting) < at_once:
                 continue
             sizes = waiting["length"].to_pylist()
-            fills = {n: sum(sizes[i] for i in p) for n, p in enumerate(packed := exchange(sizes, best_fit(sizes, length), length))}
+            packed = exchange(sizes, best_fit(sizes, length), length)
+            fills = [sum(sizes[i] for i in items) for items in packed]
             done, held = [], 0
-            for n in sorted(fills, key=lambda n: (fills[n], n)):  # the emptiest wait for more pieces
+            for n in sorted(range(len(packed)), key=lambda n: (fills[n], n)):  # the emptiest wait for more pieces
                 held += len(packed[n])
                 if last or fills[n] == length or held > at_once // 2:
                     done.append(packed[n])

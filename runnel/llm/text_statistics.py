@@ -66,25 +66,31 @@ def _repeated(words: list[bytes]) -> int:
     return covered
 
 
-def transformed(counts: np.ndarray) -> np.ndarray:
+#: Counts of ordinary prose, a word at a time: added to every text so that the shares of very
+#: short ones don't stray far by chance.
+ORDINARY_WORD = TextStatistics(1, 5, 0, 0, 0, 0.3, 0.1, 4.7, 0.15)
+
+
+def transformed(counts: np.ndarray, ordinary_words: int = 30) -> np.ndarray:
     """Rows of TextStatistics as features whose spread is alike in short and long texts.
 
-    Shares become angles (the arcsine of the root), which evens out their variance. The last
-    feature, repeated words and lines, is 0 for ordinary texts of any length.
+    Shares become angles (the arcsine of the root), which evens out their variance.
     """
-    n = {name: counts[:, i].astype(float) for i, name in enumerate(TextStatistics._fields)}
+    counts = np.asarray(counts, float).reshape(-1, len(ORDINARY_WORD)) + ordinary_words * np.array(ORDINARY_WORD)
+    n = TextStatistics(*counts.T)
 
     def angle(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return np.arcsin(np.sqrt(np.clip(part / np.maximum(whole, 1), 0, 1)))
+        return np.arcsin(np.sqrt(np.clip(part / whole, 0, 1)))
 
     return np.column_stack([
-        np.log1p(n["word_chars"] / np.maximum(n["n_words"], 1)),
-        angle(n["n_symbols"], n["word_chars"]),
-        angle(n["n_upper"], n["n_letters"]),
-        angle(n["n_marks"], n["word_chars"]),
-        angle(n["n_short_words"], n["n_words"]),
-        angle(n["n_repeat_words"], n["n_words"]),
+        np.log(n.word_chars / n.n_words),
+        angle(n.n_symbols, n.word_chars),
+        angle(n.n_upper, n.n_letters),
+        angle(n.n_marks, n.word_chars),
+        angle(n.n_short_words, n.n_words),
+        angle(n.n_repeat_words, n.n_words),
     ])
 
 
-FEATURES = 6
+#: By how much each feature of a good text may differ from others' without a meaning.
+TOLERANCE = np.array([0.05, 0.05, 0.05, 0.05, 0.1, 0.25])
