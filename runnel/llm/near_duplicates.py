@@ -29,8 +29,8 @@ from runnel.session import ensure_workers_import, shared_root
 
 VALUES = 64
 MULTIPLIERS = np.random.default_rng(64).integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Minwise estimates of a similarity stray by up to this much, save once in 100,000 times.
-SLACK = 0.2
+#: Documents are proposed down to this much below the similarity asked for: estimates stray.
+SLACK = 0.25
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -107,30 +107,47 @@ def value_at(place: Column | int) -> Column:
     return F.substring("values", place * 4 + 1, F.lit(4))
 
 
+def agreement(a: Column, b: Column) -> Column:
+    """The share of equal minwise values."""
+
+    @F.pandas_udf("double")
+    def share(x: pd.Series, y: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(v), np.uint32).reshape(-1, VALUES) for v in (x, y))
+        return pd.Series((x == y).mean(axis=1))
+
+    return share(a, b)
+
+
 def small_nodes(sets: DataFrame, trees: int, limit: int, similarity: float) -> DataFrame:
-    """``node, id`` of all tree nodes with 2 to ``limit`` documents.
+    """``node, id``: nodes of about ``limit`` documents at most in which similar pairs meet.
 
-    Trees start with paths of two minwise values. A larger node branches by one more value, at
-    times by two, so that a similar pair is expected to stay together on one branch. Documents
-    that still share a node when all values are used agree in all of them and stay together.
+    Trees start with paths of two minwise values, and larger nodes branch by one more value at a
+    time. Many copies of one text would take the same path for ever, so a large node first gives
+    up the documents that are similar to its first one: what is similar to them is not far from
+    that first document either. They form nodes of their own, each with the first document.
     """
-    places = np.random.default_rng(10).permuted(np.tile(np.arange(VALUES), (trees, 1)), axis=1)[:, :2].tolist()
+    dice = np.random.default_rng(10)
+    places = [dice.permutation(VALUES)[:2].tolist() for _ in range(trees)]
     first = F.array(*[F.xxhash64(F.lit(t), value_at(a), value_at(b)) for t, (a, b) in enumerate(places)])
     nodes = sets.select("id", F.explode(first).alias("node"))
     done = None
-    for depth in range(2, VALUES + 1):
-        sizes = nodes.groupBy("node").count().where("count > 1")
+    for depth in range(VALUES):
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
         nodes = nodes.join(sizes, "node").checkpoint()
-        small = nodes.where((F.col("count") <= limit) | F.lit(depth == VALUES)).select("node", "id")
+        small = nodes.where(F.col("n") <= limit).select("node", "id")
         done = small if done is None else done.union(small)
-        large = nodes.where(F.col("count") > limit)
-        if depth == VALUES or large.isEmpty():
+        large = nodes.where(F.col("n") > limit)
+        if large.isEmpty():
             break
+        shares = F.ceil(F.col("n") / limit).cast("bigint")
+        centres = large.where("id = first").select("node", "id", shares.alias("shares")).join(sets, "id")
+        compared = large.join(sets, "id").join(centres.select("node", F.col("values").alias("centre"), "shares"), "node")
+        compared = compared.where("id <> first").withColumn("near", agreement(F.col("values"), F.col("centre"))).checkpoint()
+        around = compared.where(F.col("near") >= similarity - SLACK).select("node", "id", F.pmod(F.xxhash64("id"), "shares").alias("share"))
+        around = around.union(centres.select("node", "id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1))))
+        done = done.union(around.select(F.xxhash64("node", "share", F.lit(depth)).alias("node"), "id"))
         place = F.pmod(F.xxhash64("node"), F.lit(VALUES)).cast("int")
-        twice = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1000)) < int(1000 * (1 / similarity - 1))
-        branches = F.when(twice, F.array(place, (place + 1) % VALUES)).otherwise(F.array(place))
-        nodes = large.join(sets, "id").select("id", "node", "values", F.explode(branches).alias("place"))
-        nodes = nodes.select("id", F.xxhash64("node", "place", value_at(F.col("place"))).alias("node"))
+        nodes = compared.where(F.col("near") < similarity).select("id", F.xxhash64("node", value_at(place)).alias("node"))
     return done
 
 
@@ -155,7 +172,7 @@ def near_duplicates(
     sets = signed.where("n_shingles > 0").join(
         classes.select("id", F.col("set_a").alias("a"), F.col("set_b").alias("b")),
         (F.col("doc_id") == F.col("id")) & (F.col("set_a") == F.col("a")) & (F.col("set_b") == F.col("b")),
-    ).select("id", "values").dropDuplicates(["id"])
+    ).select("id", "values").dropDuplicates(["id"]).checkpoint()
 
     def proposed(values: list[bytes]) -> list[tuple[int, int]]:
         return connect(np.frombuffer(b"".join(values), np.uint32).reshape(-1, VALUES), least)
