@@ -61,19 +61,27 @@ def split_first(line: Column | str, sep: str = ",") -> tuple[Column, Column]:
     return head, rest
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the whole text is exactly one valid JSON object.
-
-    The lenient JSON readers accept trailing characters after the first value. Wrapping
-    the text as the first element of a two-element array makes any trailing text break
-    the array, so the count comes back NULL or different from 2; a first element that
-    starts with ``{`` and ends where the array continues is exactly one object. One JSON
-    pass per row.
+#: Only standard JSON: no single quotes, raw control characters or words such as NaN.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
+    "mode": "PERMISSIVE",
+}
+
+
+def json_object(text: Column | str, schema: str) -> Column:
+    """The fields of ``schema`` if the whole text is one valid JSON object, else NULL.
+
+    The JSON reader stops at the end of the first value. As the only element of an array, the
+    text must also end there: anything after it breaks the array or adds an element. As the
+    value of a field it must be one value with nothing that closes the wrapping early.
     """
     text = _col(text)
-    wrapped = F.concat(F.lit("["), text, F.lit("\n,0]"))
-    starts_object = text.rlike(r"\A[ \t\r\n]*\{")
-    return F.coalesce(starts_object & (F.json_array_length(wrapped) == 2), F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("\n]")), f"array<struct<{schema}>>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("\n}")), f"v struct<{schema}>", STRICT_JSON)
+    whole = (F.size(listed) == 1) & listed[0].isNotNull() & field["v"].isNotNull() & text.rlike(r"\A[ \t\r\n]*\{")
+    return F.when(whole, listed[0])
 
 
 # User events: every field read as text so numbers given as strings survive.
@@ -86,13 +94,12 @@ def user_event(payload: Column | str) -> dict[str, Column]:
     ``productID`` is an integer value or a string holding a base-10 integer; anything
     else (absent, null, decimals, words) reads as 0.
     """
-    payload = _col(payload)
-    s = F.from_json(payload, EVENT_JSON_SCHEMA)
+    s = json_object(payload, EVENT_JSON_SCHEMA)
     product = F.coalesce(strict_int(s.getField("productID"), "int"), F.lit(0))
     return {
         "user_id": s.getField("userID"),
         "event_time": s.getField("eventTime"),
         "event_type": s.getField("eventType"),
         "product_id": product,
-        "parsed": is_json_object(payload),
+        "parsed": s.isNotNull(),
     }

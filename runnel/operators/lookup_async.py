@@ -1,7 +1,7 @@
 """Concurrent key/value lookups from inside tasks.
 
 When the lookup target is a remote service rather than a table, each task opens one client
-and keeps up to ``capacity`` requests in flight on a thread pool, so network latency
+and keeps up to ``capacity`` requests in flight on threads of their own, so network latency
 overlaps instead of adding up per row.
 
 * ordered: results leave in input order; a request that exceeds ``timeout_s`` fails the
@@ -16,10 +16,11 @@ runs once per task on the executor.
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from collections import deque
 from collections.abc import Callable, Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, Future, wait
 from concurrent.futures import TimeoutError as FutureTimeout
 from typing import Protocol
 
@@ -79,69 +80,77 @@ def async_lookup(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        pool = ThreadPoolExecutor(max_workers=capacity)
-        try:
-            for batch in batches:
-                keys = [None if pd.isna(k) else k for k in batch[key].tolist()]
-                rows = batch[list(keep)].to_dict("records")
-                if ordered:
-                    results = _ordered(pool, client, keys, capacity, timeout_s)
-                    picked = rows
-                else:
-                    done = _unordered(pool, client, keys, capacity, timeout_s)
-                    picked = [rows[i] for i, _ in done]
-                    results = [r for _, r in done]
-                frame = pd.DataFrame(picked, columns=list(keep))
-                frame[out] = [render(_text(k), _text(v)) for k, v in results]
-                yield frame
-        finally:
-            # Do not wait for requests that overran their timeout.
-            pool.shutdown(wait=False, cancel_futures=True)
+        for batch in batches:
+            keys = [None if pd.isna(k) else k for k in batch[key].tolist()]
+            rows = batch[list(keep)].to_dict("records")
+            if ordered:
+                results = _ordered(client, keys, capacity, timeout_s)
+                picked = rows
+            else:
+                done = _unordered(client, keys, capacity, timeout_s)
+                picked = [rows[i] for i, _ in done]
+                results = [r for _, r in done]
+            frame = pd.DataFrame(picked, columns=list(keep))
+            frame[out] = [render(_text(k), _text(v)) for k, v in results]
+            yield frame
 
     return df.mapInPandas(run, schema)
 
 
-def _ordered(pool, client, keys, capacity, timeout_s):
+def _request(client: KeyValueClient, key: str | None) -> Future:
+    """Start a lookup at once, on a thread of its own; gives the value and the seconds it took.
+
+    A lookup that hangs keeps only its own thread, so the ones after it still start on time.
+    """
+    answer, start = Future(), time.monotonic()
+
+    def run() -> None:
+        try:
+            value = client.get(key)
+            answer.set_result((value, time.monotonic() - start))
+        except BaseException as error:
+            answer.set_exception(error)
+
+    threading.Thread(target=run, daemon=True).start()
+    return answer
+
+
+def _ordered(client, keys, capacity, timeout_s):
     out, window = [], deque()
     for k in keys:
         if len(window) >= capacity:
-            out.append(_finish(window.popleft(), timeout_s))
-        window.append((k, pool.submit(client.get, k)))
+            out.append(_finish(*window.popleft(), timeout_s))
+        window.append((k, _request(client, k), time.monotonic() + timeout_s))
     while window:
-        out.append(_finish(window.popleft(), timeout_s))
+        out.append(_finish(*window.popleft(), timeout_s))
     return out
 
 
-def _finish(item, timeout_s):
-    k, fut = item
+def _finish(k, answer, deadline, timeout_s):
     try:
-        return k, fut.result(timeout=timeout_s)
-    except FutureTimeout as exc:
-        raise TimeoutError(f"lookup of key {k!r} exceeded {timeout_s}s") from exc
-
-
-def _unordered(pool, client, keys, capacity, timeout_s):
-    out, pending, it = [], {}, iter(enumerate(keys))
-    exhausted = False
-    while pending or not exhausted:
-        while not exhausted and len(pending) < capacity:
-            nxt = next(it, None)
-            if nxt is None:
-                exhausted = True
-                break
-            i, k = nxt
-            pending[pool.submit(client.get, k)] = (i, k, time.monotonic() + timeout_s)
-        if not pending:
-            break
+        value, took = answer.result(timeout=max(0.0, deadline - time.monotonic()))
+    except FutureTimeout:
+        took = timeout_s + 1
+    if took > timeout_s:
+        raise TimeoutError(f"lookup of key {k!r} exceeded {timeout_s}s")
+    return k, value
+
+
+def _unordered(client, keys, capacity, timeout_s):
+    out, pending, waiting = [], {}, deque(enumerate(keys))
+    while pending or waiting:
+        while waiting and len(pending) < capacity:
+            i, k = waiting.popleft()
+            pending[_request(client, k)] = (i, k, time.monotonic() + timeout_s)
         next_deadline = min(d for _, _, d in pending.values())
         done, _ = wait(list(pending), timeout=max(0.0, next_deadline - time.monotonic()), return_when=FIRST_COMPLETED)
-        for fut in done:
-            i, k, _ = pending.pop(fut)
-            out.append((i, (k, fut.result())))
         now = time.monotonic()
-        for fut, (i, k, deadline) in list(pending.items()):
-            if deadline <= now and not fut.done():
+        for answer, (i, k, deadline) in list(pending.items()):
+            if answer in done and answer.result()[1] <= timeout_s:
+                out.append((i, (k, answer.result()[0])))
+            elif answer in done or deadline <= now and not answer.done():
                 log.warning("lookup of key %r timed out after %ss; no result emitted", k, timeout_s)
-                fut.cancel()
-                del pending[fut]
+            else:
+                continue
+            del pending[answer]
     return out

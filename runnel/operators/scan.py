@@ -9,8 +9,8 @@ a single partition.
 
 ``prefix_aggregate`` splits the order domain into buckets instead:
 
-1. each row gets ``bucket = order // width``, where the width is chosen from approximate
-   quantiles of the order column so that a bucket holds about ``rows_per_bucket`` rows;
+1. each row gets a bucket, a range of order values chosen from approximate quantiles of the
+   order column so that it holds about ``rows_per_bucket`` rows;
 2. a window partitioned by ``(key, bucket)`` computes the prefix inside each bucket;
 3. an ordinary aggregate (combined map-side) gives the per-``(key, bucket)`` totals - a
    table far smaller than the input - and an exclusive running aggregate over buckets
@@ -21,13 +21,15 @@ a single partition.
 
 No task ever holds more than one bucket of one key, and the data is shuffled by
 ``(key, bucket)``, which spreads a hot key over many tasks. When the whole input fits in
-one bucket, no key can be larger than a bucket and a plain keyed window is used.
+one bucket, no key can be larger than a bucket and a plain keyed window is used; a scan
+without a key is cut into buckets at any size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ from pyspark.sql.types import StringType
 
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
 ROWS_PER_BUCKET_CONF = "spark.runnel.scan.rowsPerBucket"
+#: Quantile segments of the order column.
+SEGMENTS = 32
 _KINDS = ("sum", "count", "max", "min")
 _BUCKET = "__scan_bucket"
 
@@ -47,23 +51,42 @@ def rows_per_bucket_setting(df: DataFrame, rows_per_bucket: int | None) -> int:
     return max(1, int(value)) if value else DEFAULT_ROWS_PER_BUCKET
 
 
-def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int) -> int:
-    """Width of an order-value range holding about ``rows_per_bucket`` rows.
+@dataclass(frozen=True)
+class Buckets:
+    """Ranges of order values: segments that hold about as many rows each, cut to equal widths."""
 
-    Uses the 1st and 99th percentiles so that a few far-off values (such as times given in
-    seconds instead of milliseconds) do not stretch the buckets; rows outside that range
-    simply land in buckets of their own.
+    starts: tuple[int, ...]
+    widths: tuple[int, ...]
+
+    def of(self, value: Column) -> Column:
+        """The bucket of an order value; buckets ascend with it."""
+
+        def search(lo: int, hi: int) -> Column:
+            if lo == hi:
+                part = F.greatest((value - self.starts[lo]) / F.lit(self.widths[lo]), F.lit(0))
+                return F.floor(part).cast("bigint") + (lo << 40)
+            mid = (lo + hi + 1) // 2
+            return F.when(value < self.starts[mid], search(lo, mid - 1)).otherwise(search(mid, hi))
+
+        return search(0, len(self.starts) - 1)
+
+
+def measure_buckets(df: DataFrame, order_col: str, rows_per_bucket: int, *, keyed: bool = True) -> Buckets | None:
+    """Buckets of about ``rows_per_bucket`` rows, or None if each key fits one task as it is.
+
+    Without a key there are always several buckets, so that no task gets all rows. Segments come
+    from quantiles: far-off values, such as times given in seconds instead of milliseconds,
+    stretch only the segment they are in.
     """
-    row = df.agg(
-        F.percentile_approx(F.col(order_col), [0.01, 0.99], 1_000).alias("q"),
-        F.count(F.col(order_col)).alias("n"),
-    ).first()
+    quantiles = [k / SEGMENTS for k in range(SEGMENTS + 1)]
+    row = df.agg(F.percentile_approx(F.col(order_col), quantiles, 1_000).alias("q"), F.count(F.col(order_col)).alias("n")).first()
     n = row["n"] or 0
-    if n <= rows_per_bucket or row["q"] is None:
-        return 0  # a single bucket
-    lo, hi = row["q"]
-    buckets = math.ceil(n * 0.98 / rows_per_bucket)
-    return max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
+    if row["q"] is None or keyed and n <= rows_per_bucket:
+        return None
+    starts = sorted({int(q) for q in row["q"]})
+    parts = math.ceil(n / SEGMENTS / rows_per_bucket)
+    ends = starts[1:] + [starts[-1] + 1]
+    return Buckets(tuple(starts), tuple(max(1, math.ceil((e - s) / parts)) for s, e in zip(starts, ends, strict=True)))
 
 
 def _null_safe_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -91,7 +114,7 @@ def prefix_aggregate(
     inclusive: bool = True,
     rows_per_bucket: int | None = None,
     bounded_rows: int | None = None,
-    width: int | None = None,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of ``aggs``.
 
@@ -103,27 +126,27 @@ def prefix_aggregate(
     row is NULL, or 0 for counts). Keys are compared null-safely.
 
     ``bounded_rows`` states an upper bound on the input's row count that the caller already
-    knows (a micro-batch capped by its trigger); within one bucket it skips the pass that
-    measures the order column. ``width`` reuses a bucket width measured earlier (see
-    ``bucket_width``) when several scans run over the same order column.
+    knows (a micro-batch capped by its trigger); with a key and within one bucket it skips the
+    pass that measures the order column. ``buckets`` reuses those measured earlier (see
+    ``measure_buckets``) when several scans run over the same order column.
     """
     for name, (kind, _) in aggs.items():
         if kind not in _KINDS:
             raise ValueError(f"{name}: unsupported running aggregate {kind!r}")
     by, order = list(by), list(order)
     limit = rows_per_bucket_setting(df, rows_per_bucket)
-    if width is None:
-        width = 0 if bounded_rows is not None and bounded_rows <= limit else bucket_width(df, order[0], limit)
+    if buckets is None and not (by and bounded_rows is not None and bounded_rows <= limit):
+        buckets = measure_buckets(df, order[0], limit, keyed=bool(by))
     frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
-    if not width:
-        # The whole input fits one bucket, so no key can exceed it: a plain keyed window.
+    if buckets is None:
+        # Without rows to order, or with too few for any key to exceed a bucket: a plain window.
         w = Window.partitionBy(*by).orderBy(*order).rowsBetween(*frame)
         out = df.withColumns({name: _WINDOW_FN[kind](col).over(w) for name, (kind, col) in aggs.items()})
         return out.select(*df.columns, *[_finish(kind, F.col(name), None).alias(name) for name, (kind, _) in aggs.items()])
 
     x, keys = _null_safe_keys(df, by)
-    x = x.withColumn(_BUCKET, F.expr(f"`{order[0]}` div {width}"))
+    x = x.withColumn(_BUCKET, buckets.of(F.col(order[0])))
     local = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(*frame)
     x_local = x.withColumns(
         {f"__local_{name}": _WINDOW_FN[kind](col).over(local) for name, (kind, col) in aggs.items()}

@@ -50,7 +50,7 @@ def worker_cached(key: str, load: Callable[[], Any]) -> Any:
 def read_id_name_file(path: str) -> dict[int, str]:
     """Read ``id,name`` lines (split at the first comma, name unchanged) into a dict."""
     out: dict[int, str] = {}
-    with open(path, encoding="utf-8") as fh:
+    with open(path, encoding="utf-8", newline="\n") as fh:
         for raw in fh:
             line = raw[:-1] if raw.endswith("\n") else raw
             head, sep, rest = line.partition(",")
@@ -74,7 +74,7 @@ def lookup_from_shipped_file(
     name = os.path.basename(file_path.rstrip("/"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = worker_cached("idname:" + name, lambda: read_id_name_file(SparkFiles.get(name)))
+        names = worker_cached(f"idname:{file_path}", lambda: read_id_name_file(SparkFiles.get(name)))
         for batch in batches:
             found = batch[key].map(names)
             batch[out] = found.where(found.notna(), fill)

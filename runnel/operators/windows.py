@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runnel.operators.scan import bucket_width, rows_per_bucket_setting, prefix_aggregate, row_number_by
+from runnel.operators.scan import measure_buckets, rows_per_bucket_setting, prefix_aggregate, row_number_by
 
 
 def count_window_sums(
@@ -69,7 +69,7 @@ def event_sessions(
     exactly ``gap_ms`` stays in the session). Both scans share one bucket width, measured once.
     """
     if "width" not in kw:
-        kw["width"] = bucket_width(df, event_ms, rows_per_bucket_setting(df, kw.pop("rows_per_bucket", None)))
+        kw["buckets"] = measure_buckets(df, event_ms, rows_per_bucket_setting(df, kw.pop("rows_per_bucket", None)))
     prev = prefix_aggregate(df, by, [event_ms, seq], {"__prev": ("max", F.col(event_ms))}, inclusive=False, **kw)
     starts = prev.withColumn(
         "__start",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.functions.format import NULL_TEXT
@@ -225,3 +225,36 @@ def city_lookup_unordered(spark: SparkSession, folder: str) -> DataFrame:
 CITY_LOOKUP_UNORDERED_SQL = """
 SELECT s.student_id, coalesce(s.city_code, 'null') || '>>>' || coalesce(c.city, 'null') AS result
 FROM students s LEFT JOIN city_codes c ON s.city_code = c.code"""
+
+
+STUDENT_TABLE_POLL_CHANGES_SQL = """
+with polls as (select poll_id, lead(poll_id) over (order by poll_id) as next_id from (select distinct poll_id from student_polls)),
+later as (select distinct poll_id, student_id, name, age from student_polls),
+earlier as (select distinct p.next_id as poll_id, s.student_id, s.name, s.age
+            from student_polls s join polls p using (poll_id) where p.next_id is not null)
+select coalesce(l.poll_id, e.poll_id) as poll_id, coalesce(l.student_id, e.student_id) as student_id,
+       case when e.poll_id is null then 'insert' when l.poll_id is null then 'delete' else 'update' end as change,
+       l.name, l.age, e.name as old_name, e.age as old_age
+from later l full join earlier e on l.poll_id = e.poll_id and l.student_id = e.student_id
+where e.poll_id is null or l.poll_id is null or l.name is distinct from e.name or l.age is distinct from e.age
+"""
+
+
+def student_table_poll_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts, updates and deletes between consecutive full reads of the student table.
+
+    Each read is moved on to the next one's number and joined with it, so both sides are spread
+    by read and student. The first read is all inserts.
+    """
+    rows = read_table(spark, folder, "student_polls").select("poll_id", "student_id", "name", "age").dropDuplicates(["poll_id", "student_id"])
+    polls = rows.select("poll_id").distinct()  # one row for each read of the table
+    following = polls.select("poll_id", F.lead("poll_id").over(Window.orderBy("poll_id")).alias("next_id")).where("next_id is not null")
+    earlier = rows.join(following, "poll_id").select(
+        F.col("next_id").alias("poll_id"), "student_id", F.col("name").alias("old_name"), F.col("age").alias("old_age"), F.lit(True).alias("was")
+    )
+    both = rows.withColumn("is", F.lit(True)).join(earlier, ["poll_id", "student_id"], "full")
+    change = F.when(F.col("was").isNull(), "insert").when(F.col("is").isNull(), "delete").otherwise("update")
+    same = F.col("name").eqNullSafe(F.col("old_name")) & F.col("age").eqNullSafe(F.col("old_age"))
+    return both.where(F.col("was").isNull() | F.col("is").isNull() | ~same).select(
+        "poll_id", "student_id", change.alias("change"), "name", "age", "old_name", "old_age"
+    )

@@ -7,6 +7,7 @@ is given and reads fields by position.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_text_lines(spark: SparkSession, path: str, recursive: bool = False, min_partitions: int | None = None) -> DataFrame:
@@ -30,15 +31,18 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headerless CSV read by position into ``schema``; a malformed row fails the job.
 
     Empty fields read as NULL. ``FAILFAST`` turns a row with too few fields or a value that
-    does not fit its column into an error instead of a silently skipped or nulled row.
+    does not fit its column into an error instead of a silently skipped or nulled row,
+    whichever columns the query goes on to use.
     """
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", "false")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "true")
         .csv(path)
     )
+    # The reader only checks the columns that are read, so this condition, always true, reads them all.
+    return rows.where(F.size(F.array(*[F.col(c).cast("string") for c in rows.columns])) > 0)
 
 
 def read_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -58,6 +58,15 @@ def _fs_and_path(path: str):
     return pafs.LocalFileSystem(), local_path(path)
 
 
+def _in_microseconds(column):
+    """Spark's unit for timestamps; files it writes by default hold nanoseconds in UTC."""
+    import pyarrow as pa
+
+    if pa.types.is_timestamp(column.type) and column.type.unit != "us":
+        return column.cast(pa.timestamp("us", "UTC"), safe=False)
+    return column
+
+
 class ReplayStreamReader(DataSourceStreamReader):
     """Offsets are batch numbers; batch k covers ``seq`` in ``(bound[k-1], bound[k]]``."""
 
@@ -130,6 +139,7 @@ class ReplayStreamReader(DataSourceStreamReader):
         return parts
 
     def read(self, partition: ReplayPartition) -> Iterator:
+        import pyarrow as pa
         import pyarrow.dataset as ds
 
         fs, _ = _fs_and_path(self.options["path"])
@@ -140,7 +150,7 @@ class ReplayStreamReader(DataSourceStreamReader):
         names = [f.name for f in self.schema.fields]
         for batch in data.to_batches(columns=names, filter=cond):
             if batch.num_rows:
-                yield batch
+                yield pa.RecordBatch.from_arrays([_in_microseconds(c) for c in batch.columns], names=names)
 
     def commit(self, end: dict) -> None:
         pass
@@ -175,21 +185,25 @@ def prepare_replay(
     """Compute the batch boundaries of a table and return the source options.
 
     ``work_dir`` (default: a new folder under the shared root) keeps the boundaries and the
-    cursor; pass the same folder when restarting a query on the same checkpoint.
+    cursor; pass the same folder when restarting a query on the same checkpoint. Rows added to the
+    table since then, after its last ``order`` value, get batches of their own.
     """
     work_dir = work_dir or scratch_path(spark, "replay")
     table = spark.read.parquet(table_path)
-    numbered = row_number_by(table.select(order), [], [order], "__n")
-    bounds = numbered.where((F.col("__n") % rows_per_batch == 0)).select(F.col(order).alias("bound"))
-    last = table.agg(F.max(order).alias("bound"))
     bounds_path = f"{work_dir}/bounds"
     fs, local = _fs_and_path(bounds_path)
     try:
         exists = fs.get_file_info(local).type.name != "NotFound"
     except OSError:
         exists = False
-    if not exists:
-        bounds.unionByName(last).where(F.col("bound").isNotNull()).distinct().coalesce(1).write.parquet(bounds_path)
+    fresh = table.select(order)
+    if exists and (known := spark.read.parquet(bounds_path).agg(F.max("bound")).first()[0]) is not None:
+        fresh = fresh.where(F.col(order) > known)  # rows added since the last start
+    last = fresh.agg(F.max(order).alias("bound")).where("bound is not null")
+    if not exists or not last.isEmpty():
+        numbered = row_number_by(fresh, [], [order], "__n")
+        bounds = numbered.where(F.col("__n") % rows_per_batch == 0).select(F.col(order).alias("bound"))
+        bounds.unionByName(last).distinct().coalesce(1).write.mode("append").parquet(bounds_path)
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema.fields)
     return {
         "path": table_path,

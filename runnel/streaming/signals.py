@@ -200,6 +200,12 @@ def signal_count_window_sums_stream(spark: SparkSession, folder: str) -> DataFra
     return out.select("signal_id", "window_no", F.col("total").alias("total_cars"), "last_seq")
 
 
+def signal_count_sliding_sums_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """On every third reading of a signal, the cars of its last five, by a job with keyed state."""
+    out = signal_count_windows_stream(spark, folder, 5, 3, rows_per_batch=100_000)
+    return out.select("signal_id", "at_seq", F.col("total").alias("total_cars"))
+
+
 def signal_running_totals_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-reading running totals per signal, computed by a streaming job with keyed state."""
     return signal_running_totals_stream(spark, folder, rows_per_batch=100_000)

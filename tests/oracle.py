@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "signal_feed", "order_feed", "event_feed", "word_lines", "user_snapshots",
-    "students", "exam_scores", "subjects", "city_codes",
+    "students", "student_polls", "exam_scores", "subjects", "city_codes",
 )
 
 

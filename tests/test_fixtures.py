@@ -9,29 +9,28 @@ from runnel.plans.words import word_counts
 
 
 def test_word_count_of_repeated_lines(spark):
-    lines = spark.createDataFrame([(i, "hello world") for i in range(3)], "seq long, line string")
+    lines = spark.createDataFrame([(i, "red kite") for i in range(3)], "seq long, line string")
     got = sorted((r.word, r["count"]) for r in word_counts(lines).collect())
-    assert got == [("hello", 3), ("world", 3)]
+    assert got == [("kite", 3), ("red", 3)]
 
 
 def test_long_word_filter(spark):
-    words = spark.createDataFrame([("hadoop",), ("hive",), ("spark",), ("flink",)], "w string")
+    words = spark.createDataFrame([("willow",), ("oak",), ("maple",), ("fir",), ("日本語樹木",), ("🙂🙂🙂🙂",)], "w string")
     kept = [r.w for r in words.where(code_point_length("w") > 4).collect()]
-    assert sorted(kept) == ["flink", "hadoop", "spark"]
+    assert sorted(kept) == ["maple", "willow", "日本語樹木"]
 
 
 def test_id_name_lines_parse_once_per_partition(spark):
-    lines = spark.createDataFrame([("1,张三",), ("2,李四",), ("3,王五",), ("4, 赵,六",)], "line string").repartition(2)
+    lines = spark.createDataFrame([("11,Odile Brandt",), ("12,Tomás",), ("13, Ng, May",)], "line string").repartition(2)
     got = sorted((r.student_id, r.name) for r in parse_id_name_lines(lines).collect())
-    assert got == [(1, "张三"), (2, "李四"), (3, "王五"), (4, " 赵,六")]
+    assert got == [(11, "Odile Brandt"), (12, "Tomás"), (13, " Ng, May")]
 
 
 def test_batch_sql_money_stats(spark):
     orders = spark.createDataFrame(
-        [(1, 0, 3585), (2, 0, 1315), (3, 1, 1275), (4, 1, 3285), (5, 1, 4325), (6, 2, 4510), (7, 2, 3620), (8, 2, 3640),
-         (9, 2, 3410)],
+        [(1, 40, 7), (2, 40, 19), (3, 41, 250), (4, 42, 0), (5, 42, 3), (6, 42, 3)],
         "seq long, user_id long, money long",
     )
     out = spark.sql(USER_MONEY_STATS_QUERY, orders=orders)
     got = sorted(tuple(r) for r in out.select("user_id", "total_money", "max_money", "min_money", "total_count").collect())
-    assert got == [(0, 4900, 3585, 1315, 2), (1, 8885, 4325, 1275, 3), (2, 15180, 4510, 3410, 4)]
+    assert got == [(40, 26, 19, 7, 2), (41, 250, 250, 250, 1), (42, 6, 3, 0, 3)]

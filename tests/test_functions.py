@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from runnel.functions.format import record_text, tuple_text
-from runnel.functions.parse import is_json_object, signal_reading, user_event
+from runnel.functions.parse import json_object, signal_reading, user_event
 from runnel.functions.text import code_point_length, space_tokens
 
 
@@ -63,9 +63,15 @@ def test_json_object_validity(spark):
         ("[1]", False),
         ('"x"', False),
         ('{"a":1} x', False),
+        ("{'userID':'u1'}", False),
+        ('{"userID":"u1"},0]', False),
+        ('{"userID":"u1"}]', False),
+        ('{"userID":"a\tb"}', False),
+        ('{"userID":NaN}', False),
+        (' {"userID":{"deep":[1]}} ', True),
     ]
     df = spark.createDataFrame(rows, "p string, expected boolean")
-    for r in df.select("p", "expected", is_json_object("p").alias("ok")).collect():
+    for r in df.select("p", "expected", json_object("p", "userID string").isNotNull().alias("ok")).collect():
         assert r.ok == r.expected, r.p
 
 

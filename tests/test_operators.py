@@ -20,12 +20,12 @@ def rows(df, *cols):
 
 
 def test_union_keeps_duplicates_and_checks_types(spark):
-    a = spark.createDataFrame([("hadoop",), ("hive",), ("flume",)], "w string")
-    b = spark.createDataFrame([("hadoop",), ("hive",), ("azkaban",)], "w string")
+    a = spark.createDataFrame([("walnut",), ("elm",), ("birch",)], "w string")
+    b = spark.createDataFrame([("walnut",), ("elm",), ("aspen",)], "w string")
     out = routing.union_all_checked(a, b, b)
     assert out.count() == 9
     counts = {r.w: r["count"] for r in out.groupBy("w").count().collect()}
-    assert counts == {"hadoop": 3, "hive": 3, "azkaban": 2, "flume": 1}
+    assert counts == {"walnut": 3, "elm": 3, "aspen": 2, "birch": 1}
     with pytest.raises(TypeError):
         routing.union_all_checked(a, spark.createDataFrame([(1,)], "w int"))
 
@@ -59,8 +59,8 @@ def test_extreme_rows_tie_break(spark):
 
 def users_cities(spark):
     # Users and cities made up for the test.
-    users = spark.createDataFrame([(1, "zhangsan"), (2, "lisi"), (3, "wangwu"), (5, None)], "id int, name string")
-    cities = spark.createDataFrame([(1, "beijing"), (2, "shanghai"), (4, "guangzhou"), (5, "")], "cid int, city string")
+    users = spark.createDataFrame([(1, "Odile"), (2, "Tomas"), (3, "Ines"), (5, None)], "id int, name string")
+    cities = spark.createDataFrame([(1, "Norwick"), (2, "Salterby"), (4, "Greyport"), (5, "")], "cid int, city string")
     return users, cities
 
 
@@ -68,10 +68,10 @@ def test_outer_joins_fill_only_missing_rows(spark):
     users, cities = users_cities(spark)
     left = joins.outer_join_filled(users, cities, "id", "cid", "left")
     got = rows(left.select("id", "name", joins.fill_if_absent(F.col("city"), "__right_hit").alias("city")), "id", "name", "city")
-    assert got == [(1, "zhangsan", "beijing"), (2, "lisi", "shanghai"), (3, "wangwu", "null"), (5, None, "")]
+    assert got == [(1, "Odile", "Norwick"), (2, "Tomas", "Salterby"), (3, "Ines", "null"), (5, None, "")]
     right = joins.outer_join_filled(users, cities, "id", "cid", "right")
     got = rows(right.select("cid", "city", joins.fill_if_absent(F.col("name"), "__left_hit").alias("name")), "cid", "city", "name")
-    assert got == [(1, "beijing", "zhangsan"), (2, "shanghai", "lisi"), (4, "guangzhou", "null"), (5, "", None)]
+    assert got == [(1, "Norwick", "Odile"), (2, "Salterby", "Tomas"), (4, "Greyport", "null"), (5, "", None)]
     full = joins.outer_join_filled(users, cities, "id", "cid", "full")
     key = F.when(F.col("__left_hit").isNotNull(), F.col("id")).otherwise(F.col("cid"))
     got = full.select(
@@ -79,20 +79,20 @@ def test_outer_joins_fill_only_missing_rows(spark):
         joins.fill_if_absent(F.col("name"), "__left_hit").alias("name"),
         joins.fill_if_absent(F.col("city"), "__right_hit").alias("city"),
     )
-    assert (4, "null", "guangzhou") in rows(got, "k", "name", "city")
-    assert (3, "wangwu", "null") in rows(got, "k", "name", "city")
+    assert (4, "null", "Greyport") in rows(got, "k", "name", "city")
+    assert (3, "Ines", "null") in rows(got, "k", "name", "city")
     assert got.count() == 5
 
 
 def test_lookup_never_adds_rows_and_fills_unknown(spark):
     scores = spark.createDataFrame([(1, "yuwen", 50), (2, "shuxue", 70), (3, "yingyu", 86), (9, "x", 1)],
                                    "sid int, subject string, score int")
-    students = spark.createDataFrame([(1, "zhang"), (2, "li"), (3, "wang"), (3, "wang2"), (4, None)],
+    students = spark.createDataFrame([(1, "Abel"), (2, "Bea"), (3, "Cy"), (3, "Cyrus"), (4, None)],
                                      "id int, name string")
     out = joins.lookup(scores, students, "sid", "id", "name", "name", order=None)
     assert out.count() == 4
     got = dict(rows(out, "sid", "name"))
-    assert got[1] == "zhang" and got[9] == "null" and got[3] in ("wang", "wang2")
+    assert got[1] == "Abel" and got[9] == "null" and got[3] in ("Cy", "Cyrus")
 
 
 def test_lookup_last_duplicate_wins_with_order(spark):
@@ -123,7 +123,7 @@ def test_hinted_join_uses_requested_strategy(spark, strategy, marker):
 
 def test_cross_with_small_checks_size(spark):
     s = spark.createDataFrame([(i,) for i in range(4)], "sid int")
-    subj = spark.createDataFrame([(1, "Java"), (2, "Python"), (3, "前端"), (4, "大数据")], "id int, name string")
+    subj = spark.createDataFrame([(1, "Botany"), (2, "Choir"), (3, "陶芸"), (4, "Géologie")], "id int, name string")
     assert joins.cross_with_small(s, subj).count() == 16
     with pytest.raises(ValueError):
         joins.cross_with_small(s, subj, max_bytes=10)
@@ -131,12 +131,12 @@ def test_cross_with_small_checks_size(spark):
 
 def test_home_levels(spark):
     df = spark.createDataFrame(
-        [("张三", "中国,江西省,南昌市"), ("李四", "中国,河北省,石家庄市"), ("x", "A"), ("y", None), ("z", "A, B")],
+        [("Odile", "Norland,Upper Vale,Norwick"), ("Tomas", "Norland,Lower Vale,Salterby"), ("x", "A"), ("y", None), ("z", "A, B")],
         "name string, home string",
     )
     out = {(r.name, r.level): r.path for r in home_levels(df).collect()}
-    assert out[("张三", 3)] == ["中国", "江西省", "南昌市"]
-    assert out[("张三", 1)] == ["中国"]
+    assert out[("Odile", 3)] == ["Norland", "Upper Vale", "Norwick"]
+    assert out[("Odile", 1)] == ["Norland"]
     assert out[("x", 1)] == ["A"]
     assert out[("z", 2)] == ["A", " B"]
     assert not any(k[0] == "y" for k in out)
@@ -294,7 +294,7 @@ def test_asof_enrichment_steps(spark):
 
 
 def make_client(slow_key=None, delay=0.0):
-    """A key/value store stand-in made up for the test: "1" -> beijing, slow for one key.
+    """A key/value store stand-in made up for the test: "1" -> Norwick, slow for one key.
 
     Defined inside a function so the workers receive it by value.
     """
@@ -303,7 +303,7 @@ def make_client(slow_key=None, delay=0.0):
         def get(self, key):
             if key == slow_key:
                 time.sleep(delay)
-            return {"1": "beijing"}.get(key)
+            return {"1": "Norwick"}.get(key)
 
     def factory():
         return SlowClient()
@@ -326,9 +326,9 @@ def test_async_lookup_ordered_and_unordered(spark):
     r_ordered, r_unordered = renderers()
     ordered = lookup_async.async_lookup(keys, "key", make_client(), r_ordered, keep=("id",), ordered=True, capacity=2)
     got = [r.result for r in ordered.collect()]
-    assert got[0] == "beijing;1" and got[1] == "null;2" and len(got) == 9
+    assert got[0] == "Norwick;1" and got[1] == "null;2" and len(got) == 9
     unordered = lookup_async.async_lookup(keys, "key", make_client(), r_unordered, keep=("id",), ordered=False)
-    assert sorted(r.result for r in unordered.collect())[0] == "1>>>beijing"
+    assert sorted(r.result for r in unordered.collect())[0] == "1>>>Norwick"
 
 
 def test_async_lookup_timeouts(spark):
@@ -398,3 +398,23 @@ def test_reduce_groups_sees_whole_group(spark):
 
     out = aggregates.reduce_groups(df, "sid", sorted_scores, "sid long, scores array<double>")
     assert {r.sid: r.scores for r in out.collect()} == {1: [1.0, 2.0, 3.0], 2: [5.0]}
+
+
+def test_lookups_do_not_lose_rows_to_hung_ones(spark):
+    import time
+
+    from runnel.operators.lookup_async import async_lookup
+
+    class Store:  # made up for the test: some keys hang
+        def get(self, key):
+            time.sleep({"hang": 30, "slow": 0.5}.get(key[:4], 0.02))
+            return key.upper()
+
+    def found(keys, **options):
+        rows = spark.createDataFrame([(k,) for k in keys], "k string").coalesce(1)
+        return [r.result for r in async_lookup(rows, "k", Store, lambda k, v: f"{k}={v}", keep=("k",), capacity=2, timeout_s=0.3, **options).collect()]
+
+    fast = [f"k{i:02}" for i in range(20)]
+    assert sorted(found(["hang1", "hang2", *fast], ordered=False)) == [f"{k}={k.upper()}" for k in fast]
+    with pytest.raises(Exception, match="exceeded"):
+        found(["a", "b", "slow"], ordered=True)

@@ -31,6 +31,29 @@ def test_text_lines_round_trip_plain_gzip_and_nested(spark):
     assert nested == sorted(LINES)
 
 
+def test_csv_row_is_checked_whichever_columns_are_read(spark, tmp_path):
+    schema = "a int, b int, c double"
+    for n, row in enumerate(("1,2", "1,x,3.5")):  # rows malformed for the test
+        (tmp_path / f"{n}.csv").write_text(f"4,5,6.5\n{row}\n")
+        rows = files.read_csv_typed(spark, str(tmp_path / f"{n}.csv"), schema)
+        for query in (lambda r=rows: r.count(), lambda r=rows: r.select("a").collect()):
+            with pytest.raises(Exception, match="MALFORMED|Malformed"):
+                query()
+
+
+def test_replay_reads_spark_files_and_rows_added_later(spark, tmp_path):
+    from runnel.streaming.jobs import replay_to_parquet
+
+    def add(first: int, mode: str) -> None:
+        rows = spark.range(first, first + 50).selectExpr("id as seq", "timestamp_seconds(id) as at")
+        rows.write.mode(mode).parquet(str(tmp_path / "feed"))
+
+    for first in (0, 50):
+        add(first, "append")
+        path = replay_to_parquet(spark, str(tmp_path / "feed"), lambda s: s, str(tmp_path / "work"), 20)
+        assert sorted(tuple(r) for r in spark.read.parquet(path).selectExpr("seq", "unix_seconds(at)").collect()) == [(k, k) for k in range(first + 50)]
+
+
 def test_csv_typed_reads_nulls_and_fails_on_malformed_rows(spark):
     folder = tempfile.mkdtemp(prefix="runnel-csv-")
     with open(os.path.join(folder, "ok.csv"), "w") as fh:
@@ -65,11 +88,11 @@ def test_text_sink_one_line_per_record(spark):
 
 def test_log_batch_append_is_at_least_once_and_readable(spark):
     topic = tempfile.mkdtemp(prefix="runnel-topic-") + "/students"
-    df = spark.createDataFrame([("Student(0,tony,18)",)], "value string")  # a record made up for the test
+    df = spark.createDataFrame([("Student(71,Petra Lindqvist,17)",)], "value string")  # a record made up for the test
     log_sink.append_batch(df, topic)
     log_sink.append_batch(df, topic)  # a retried producer repeats the record
     values = [r.value for r in log_source.read_table(spark, topic).collect()]
-    assert values == ["Student(0,tony,18)", "Student(0,tony,18)"]
+    assert values == ["Student(71,Petra Lindqvist,17)", "Student(71,Petra Lindqvist,17)"]
 
 
 def test_kafka_option_mapping():
@@ -126,8 +149,8 @@ def test_poll_table_emits_every_row_on_every_poll(spark):
     work = scratch_path(spark, "poll")
     url = jdbc.derby_url(f"{work}/db")
     # Rows made up for the test.
-    students = spark.createDataFrame([(0, "tony", 18), (1, None, None)], "id long, name string, age int")
+    students = spark.createDataFrame([(71, "Petra", 17), (1, None, None)], "id long, name string, age int")
     students.write.jdbc(url, "T_POLLED", mode="overwrite")
     snaps = jdbc_source.poll_table(spark, url, "T_POLLED", f"{work}/out", polls=2, interval_s=0.1)
     got = sorted((r.poll_no, r.id, r.name) for r in snaps.collect())
-    assert got == [(1, 0, "tony"), (1, 1, None), (2, 0, "tony"), (2, 1, None)]
+    assert got == [(1, 1, None), (1, 71, "Petra"), (2, 1, None), (2, 71, "Petra")]
