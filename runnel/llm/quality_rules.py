@@ -75,8 +75,8 @@ def ordinary_shapes(rows: DataFrame, core: float = 0.75, steps: int = 4) -> Data
     products = F.array(*[F.avg(F.col("x")[i] * F.col("x")[j]) for i in range(P) for j in range(P)])
     for _ in range(steps):
         near = rows.join(checked_broadcast(found), "key").select("key", "n", "x", distance(F.col("x"), F.col("center"), F.col("whiten")).alias("d"))
-        limits = near.groupBy("key").agg(F.percentile_approx("d", core, 10_000).alias("limit"))
-        close = near.join(limits, "key").where("d <= limit").groupBy("key")
+        limits = near.groupBy("key").agg(F.percentile_approx("d", core, 10_000).alias("limit")).checkpoint()
+        close = near.join(checked_broadcast(limits), "key").where("d <= limit").groupBy("key")
         moments = close.agg(F.first("n").alias("n"), F.array(*[F.avg(F.col("x")[i]) for i in range(P)]).alias("mean"), products.alias("square"))
         found = shapes(moments).checkpoint()
     return found
