@@ -95,9 +95,12 @@ def best_step(lengths: list[int], giver: list[int], taker: list[int], room: int)
 
     One or two pieces go for one that is shorter in all, or one goes for none.
     """
-    given, back = {lengths[i]: i for i in giver}, {lengths[i]: i for i in taker}
+    alike: dict[int, list[int]] = defaultdict(list)
+    for i in giver:
+        alike[lengths[i]].append(i)
+    given, back = [i for same in alike.values() for i in same[:2]], {lengths[i]: i for i in taker}
     best, step = 0, None
-    for group in [[i] for i in given.values()] + [[*pair] for pair in combinations(given.values(), 2)]:
+    for group in [[i] for i in given] + [[*pair] for pair in combinations(given, 2)]:
         size = sum(lengths[i] for i in group)
         for returned in [[], *([i] for i in back.values())]:
             gain = size - sum(lengths[i] for i in returned)
