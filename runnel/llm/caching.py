@@ -15,7 +15,7 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: A word of Latin letters, then nothing or something that starts with an ASCII non-letter.
 PLAIN_WORD = re.compile(rf"([{LATIN}]+)([\x00-@\[-`{{-\x7f].*)?", re.DOTALL)
 #: Punctuation that ends a line, and the word that starts the next.
-NEXT_LINE = re.compile(rf"([!-/:-@\[-`{{-~]*\n)([{LATIN}]+)([\x00-@\[-`{{-\x7f].*)?", re.DOTALL)
+NEXT_LINE = re.compile(rf"([!-/:-@\[-`{{-~]*\n)([{LATIN}]+)(?=[\x00-@\[-`{{-\x7f]|\Z)")
 #: A blank after other white space: the two may share a token.
 WIDE_GAP = re.compile(r"\s ")
 
@@ -79,11 +79,15 @@ class WordByWord:
 
     def _tail(self, tail: str) -> Any:
         """The value of what follows the letters of a word."""
-        line = NEXT_LINE.fullmatch(tail)
-        if not line:
+        parts, start = [], 0
+        while line := NEXT_LINE.match(tail, start):
+            if len(line[0]) == len(tail):
+                return self.add([self.stretch(line[1]), self.letters(line[2], False)])
+            parts.append(self.tails[line[0]])
+            start = line.end()
+        if not start:
             return self.stretch(tail)
-        parts = [self.stretch(line[1]), self.letters(line[2], False)]
-        return self.add(parts + [self.tails[line[3]]] if line[3] else parts)
+        return self.add([*parts, self.tails[tail[start:]]] if start < len(tail) else parts)
 
     def total(self, text: str) -> Any:
         if WIDE_GAP.search(text):

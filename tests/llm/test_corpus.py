@@ -18,7 +18,7 @@ from runnel.llm.near_duplicates import near_duplicates, without_near_duplicates
 from runnel.llm.quality_classifier import scored_quality
 from runnel.llm.quality_rules import judged
 from runnel.llm.text_statistics import text_statistics
-from runnel.llm.token_count import token_counts
+from runnel.llm.token_count import token_counter, token_counts
 from runnel.llm.token_files import read_token_file, write_token_file
 from runnel.session import scratch_path
 
@@ -135,6 +135,15 @@ def test_token_counts_and_ids_are_the_librarys(docs, empty):
     assert token_counts(docs, BYTES).count() == docs.count() and token_counts(empty, BYTES).count() == 0
 
 
+def test_lines_of_one_word_each():
+    lines = "\n".join(invented(6, 5000).split())
+    for text in (f"A list:\n {lines}", f"A list: {lines}\n\n42 {lines}é!\n"):
+        for path in (BYTES, WORDS):
+            ids = encoder(path).tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder(path).encode(text), encoder(path).dtype).tolist() == ids
+        assert token_counter(BYTES).total(text) == len(encoder(BYTES).tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_elias_fano_round_trip():
     for values in ([], [0], [0, 0, 5], [7] * 9, np.cumsum(np.random.default_rng(1).integers(0, 900, 5000)).tolist()):
         coded = EliasFano.encode(np.array(values))
