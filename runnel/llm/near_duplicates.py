@@ -48,11 +48,14 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*")
 
 
-def connect(values: np.ndarray, least: float, confirm: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
+def connect(
+    values: np.ndarray, least: float, confirm: Callable[[int, int], bool] | None = None, known: np.ndarray | None = None
+) -> list[tuple[int, int]]:
     """Links between rows that agree in ``least`` of their values: enough to connect them all.
 
-    Every pair is considered unless its rows are connected already. Rows whose values are the
-    most common go first, as the original of many copies is linked to most of them.
+    Every pair is considered unless its rows are connected already; rows with equal ``known``
+    are from the start. Rows whose values are the most common go first, as the original of many
+    copies is linked to most of them.
     """
     n = len(values)
     order = range(n)
@@ -62,7 +65,7 @@ def connect(values: np.ndarray, least: float, confirm: Callable[[int, int], bool
             _, which, counts = np.unique(column, return_inverse=True, return_counts=True)
             common += counts[which]
         order = np.argsort(-common, kind="stable")
-    group, waiting, links = np.arange(n), np.ones(n, bool), []
+    group, waiting, links = np.arange(n) if known is None else known.copy(), np.ones(n, bool), []
     for i in order:
         waiting[i] = False
         others = np.flatnonzero(waiting & (group != group[i]))
@@ -125,6 +128,7 @@ def small_nodes(sets: DataFrame, trees: int, limit: int, similarity: float) -> D
     time. Many copies of one text would take the same path for ever, so a large node first gives
     up the documents that are similar to its first one: what is similar to them is not far from
     that first document either. They form nodes of their own, each with the first document.
+    Which document is first, and which ones share a node with it, differs from node to node.
     """
     dice = np.random.default_rng(10)
     places = [dice.permutation(VALUES)[:2].tolist() for _ in range(trees)]
@@ -132,7 +136,7 @@ def small_nodes(sets: DataFrame, trees: int, limit: int, similarity: float) -> D
     nodes = sets.select("id", F.explode(first).alias("node"))
     done = None
     for depth in range(VALUES):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("node", "id")).alias("first")).where("n > 1")
         nodes = nodes.join(sizes, "node").checkpoint()
         small = nodes.where(F.col("n") <= limit).select("node", "id")
         done = small if done is None else done.union(small)
@@ -143,7 +147,7 @@ def small_nodes(sets: DataFrame, trees: int, limit: int, similarity: float) -> D
         centres = large.where("id = first").select("node", "id", shares.alias("shares")).join(sets, "id")
         compared = large.join(sets, "id").join(centres.select("node", F.col("values").alias("centre"), "shares"), "node")
         compared = compared.where("id <> first").withColumn("near", agreement(F.col("values"), F.col("centre"))).checkpoint()
-        around = compared.where(F.col("near") >= similarity - SLACK).select("node", "id", F.pmod(F.xxhash64("id"), "shares").alias("share"))
+        around = compared.where(F.col("near") >= similarity - SLACK).select("node", "id", F.pmod(F.xxhash64("id", "node"), "shares").alias("share"))
         around = around.union(centres.select("node", "id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1))))
         done = done.union(around.select(F.xxhash64("node", "share", F.lit(depth)).alias("node"), "id"))
         place = F.pmod(F.xxhash64("node"), F.lit(VALUES)).cast("int")
@@ -151,6 +155,31 @@ def small_nodes(sets: DataFrame, trees: int, limit: int, similarity: float) -> D
     return done
 
 
+def across_shares(groups: DataFrame, joined: DataFrame, limit: int) -> DataFrame:
+    """``id, key, known``: sets of about ``limit`` documents in which all that may still be linked meet.
+
+    ``groups`` has the ``id`` and ``component`` of documents that may be linked, ``joined`` those
+    of links found so far. The largest part of a group that is connected already needs no
+    comparison within itself. The others are dealt into shares, and each share meets every
+    share of the whole group, so no pair is left out. ``known`` tells the connected parts.
+    """
+    half = max(1, limit // 2)
+    parts = groups.join(joined.withColumnRenamed("component", "known"), "id", "left")
+    parts = parts.select("id", "component", F.coalesce("known", "id").alias("known")).checkpoint()
+    sizes = parts.groupBy("component", "known").count().groupBy("component")
+    sizes = sizes.agg(F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("known", F.struct("count", "known")).alias("main"))
+    sizes = sizes.where("n > most").select(
+        "component", "main", F.ceil(F.col("n") / half).alias("shares"), F.ceil((F.col("n") - F.col("most")) / half).alias("rest_shares")
+    )
+    dealt = parts.join(F.broadcast(sizes), "component")  # one row for each group above the limit
+    share, rest_share = (F.pmod(F.xxhash64("id", F.lit(k)), F.col(c)) for k, c in enumerate(("shares", "rest_shares")))
+    zero = F.lit(0).cast("bigint")
+    everyone = dealt.select("id", "component", "known", share.alias("x"), F.explode(F.sequence(zero, F.col("rest_shares") - 1)).alias("y"))
+    rest = dealt.where("known <> main")
+    rest = rest.select("id", "component", "known", F.explode(F.sequence(zero, F.col("shares") - 1)).alias("x"), rest_share.alias("y"))
+    return everyone.union(rest).select("id", F.xxhash64("component", "x", "y").alias("key"), "known").distinct()
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 3, percent: int = 85, trees: int = 10, node_limit: int = 500, group_limit: int = 5000
 ) -> DataFrame:
@@ -177,8 +206,9 @@ def near_duplicates(
     def proposed(values: list[bytes]) -> list[tuple[int, int]]:
         return connect(np.frombuffer(b"".join(values), np.uint32).reshape(-1, VALUES), least)
 
-    def confirmed(texts: list[str]) -> list[tuple[int, int]]:
-        found = [shingle_set(t, words) for t in texts]
+    def confirmed(rows: list[dict]) -> list[tuple[int, int]]:
+        found = [shingle_set(r["text"], words) for r in rows]
+        known = np.unique([r["known"] for r in rows], return_inverse=True)[1]
 
         def linked(i: int, j: int) -> bool:
             total = len(found[i]) + len(found[j])
@@ -187,17 +217,24 @@ def near_duplicates(
             shared = len(np.intersect1d(found[i], found[j], assume_unique=True))
             return 100 * shared >= percent * (total - shared)
 
-        return connect(np.array([minwise(s, MULTIPLIERS) for s in found]), least, linked)
+        return connect(np.array([minwise(s, MULTIPLIERS) for s in found]), least, linked, known)
+
+    def confirmed_links(keys: DataFrame) -> DataFrame:
+        rows = docs.select(F.col("doc_id").alias("id"), "text").join(checked_broadcast(keys), "id")
+        return links_within(rows.select("id", "key", F.struct("text", "known").alias("row")), "key", "row", confirmed)
 
     nodes = small_nodes(sets, trees, node_limit, percent / 100)
     groups = components(links_within(nodes.join(sets, "id"), "node", "values", proposed)).checkpoint()
-    # A group too large for one task is confirmed node by node instead.
+    # A group too large for one task is confirmed node by node, then between what is left apart.
     large = groups.groupBy("component").count().where(F.col("count") > group_limit).select("component")
-    large = groups.join(large, "component", "left_semi").select("id")
+    large = groups.join(large, "component", "left_semi").checkpoint()
     by_node = nodes.join(large, "id", "left_semi").select("id", F.col("node").alias("key"))
     by_group = groups.join(large, "id", "left_anti").select("id", F.col("component").alias("key"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(checked_broadcast(by_group.union(by_node)), "id")
-    joined = components(links_within(texts, "key", "text", confirmed))
+    links = confirmed_links(by_group.union(by_node).withColumn("known", F.col("id")))
+    if not large.isEmpty():
+        links = links.checkpoint()
+        links = links.union(confirmed_links(across_shares(large, components(links), group_limit)))
+    joined = components(links)
 
     found = classes.join(joined, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("found"))
     component = F.when(F.col("n_shingles") > 0, F.col("found")).otherwise(F.col("doc_id"))

@@ -100,6 +100,21 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark, docs, empty):
     assert left.columns == docs.columns and left.count() == 11 and near_duplicates(empty).count() == 0
 
 
+def test_large_groups_keep_links_between_copies_of_copies(spark):
+    base, dice, rows = invented(11, 200).split(), random.Random(12), []
+    for _ in range(60):  # each first copy is linked to the text, each second one only to the first
+        first = list(base)
+        for k in (at := dice.sample(range(2, 198, 4), 10))[:5]:
+            first[k] = f"first{dice.random()}"
+        second = list(first)
+        for k in at[5:]:
+            second[k] = f"second{dice.random()}"
+        rows += [" ".join(first), " ".join(second)]
+    table = spark.createDataFrame([(i, t, "en", "s", "") for i, t in enumerate([" ".join(base), *rows])], SCHEMA)
+    out = near_duplicates(table, node_limit=8, group_limit=20).collect()
+    assert len(out) == 121 and {r["component_id"] for r in out} == {0}
+
+
 def test_components(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 50), (7, 7), (70, 61), (61, 60)], "a bigint, b bigint")
     found = {r["id"]: r["component"] for r in components(links).collect()}
