@@ -1,144 +1,179 @@
 """Toxicity by class-conditional Kneser-Ney models of characters.
 
 Two models give the probability of each character after the three before it: one learned from
-toxic texts, one from ordinary ones. Both discount their counts and leave the rest to a shared
-model, counted over all documents, so a spelling that neither label has seen often weighs
-nothing. The score of a text is the mean log ratio of the two, calibrated on documents that the
-counts have not seen.
-
-Characters are drawn from 32 symbols (a blank, 26 letters, five for everything else), so every
-model is a table of 32**4 numbers, however large the corpus.
+toxic texts, one from ordinary ones. Both discount their counts. The ordinary model leaves the
+rest to a shared one of all documents, and the toxic model, which has fewer texts, to the
+ordinary one, so a spelling that neither label has seen weighs nothing. A text's score comes
+from the mean log ratio of the two and from its length, calibrated on documents that the counts
+have not seen.
+
+The shared model counts in how many different words of the corpus a spelling occurs. Those
+tables grow with the corpus and stay distributed; only what the labelled documents spell is
+looked up in them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runnel.llm.caching import WordCache
 from runnel.llm.training import fold, training_documents
-from runnel.session import ensure_workers_import
+from runnel.session import ensure_workers_import, shared_root
 
 ORDER = 4
-GRAMS = 32**ORDER
-#: Characters of neutral text that every text is taken to hold besides its own.
-NEUTRAL = 300
+GAP = " " * (ORDER - 1)
 DISCOUNT = 0.75
+#: Grams or words that a task holds before it passes them on.
+HELD = 1 << 20
+#: The last three units of a gram.
+ENDING = np.uint64((1 << 16 * (ORDER - 1)) - 1)
 
 
-def _symbols() -> np.ndarray:
-    """The symbol of each byte: letters in either case, other ASCII as a blank."""
-    symbols = np.zeros(256, np.uint8)
-    for letter in range(26):
-        symbols[[0x41 + letter, 0x61 + letter]] = 1 + letter
-    symbols[128:] = 27 + np.arange(128, 256) % 5
-    return symbols
+def grams(text: str | None, block: int = 1 << 20) -> Iterator[np.ndarray]:
+    """The grams within a text's words, block by block: four UTF-16 units in one number each.
 
+    Words are in lower case with blanks around them, so a word has a gram for each of its units
+    and one for its end.
+    """
+    units = np.frombuffer(GAP.join(["", *(text or "").lower().split(), ""]).encode("utf-16-le"), "<u2")
+    for start in range(0, len(units) - ORDER + 1, block):
+        s = units[start : start + block + ORDER - 1].astype(np.uint64)
+        n = len(s) - ORDER + 1
+        within = (s[ORDER - 2 : -1] != 32) | (s[ORDER - 1 :] != 32)
+        yield sum(s[k : k + n] << np.uint64(16 * (ORDER - 1 - k)) for k in range(ORDER))[within]
 
-SYMBOLS = _symbols()
 
+def in_portions(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The arrays joined to ones of about HELD numbers."""
+    waiting, held = [], 0
+    for part in parts:
+        waiting.append(part)
+        held += len(part)
+        if held > HELD:
+            yield np.concatenate(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
 
-def grams(text: str | None, block: int = 1 << 20) -> Iterator[np.ndarray]:
-    """The numbers of a text's grams, block by block; blanks in a row count once."""
-    data = np.frombuffer(f" {text or ''} ".encode(), np.uint8)
-    before = np.zeros(ORDER - 1, np.int32)
-    for start in range(0, len(data), block):
-        s = SYMBOLS[data[start : start + block]].astype(np.int32)
-        s = np.concatenate([before, s[(s != 0) | (np.concatenate([before[-1:] if start else [1], s[:-1]]) != 0)]])
-        n = len(s) - ORDER + 1
-        yield sum(s[k : k + n] << (5 * (ORDER - 1 - k)) for k in range(ORDER)) if n > 0 else np.zeros(0, np.int32)
-        before = s[-(ORDER - 1) :]
 
+def gram_counts(rows: DataFrame) -> DataFrame:
+    """``gram, toxic, ordinary``: how often each gram stands in the texts of either ``label``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for label, texts in batch.groupby("label")["text"]:
+                for met in in_portions(g for text in texts for g in grams(text)):
+                    gram, n = np.unique(met, return_counts=True)
+                    yield pd.DataFrame({"gram": gram.view(np.int64), "label": label, "n": n})
+
+    found = rows.select("text", "label").mapInPandas(count, "gram bigint, label int, n bigint")
+    by_label = [F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(c) for k, c in ((1, "toxic"), (0, "ordinary"))]
+    return found.groupBy("gram").agg(*by_label)
 
-def gram_counts(rows: DataFrame) -> np.ndarray:
-    """How often each gram stands in the texts of ``text``.
 
-    Every task counts its texts into one table and passes on the grams it met.
+def word_spellings(docs: DataFrame) -> DataFrame:
+    """``ending, n_words``: in how many different words the last three units of a gram stand.
+
+    Unlike the characters that can stand before them, words never run out as a corpus grows.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(GRAMS, np.int64)
+    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        met: set[str] = set()
         for batch in batches:
-            parts, held = [], 0
             for text in batch["text"]:
-                for g in grams(text):
-                    parts.append(g)
-                    held += len(g)
-                if held > GRAMS:
-                    total += np.bincount(np.concatenate(parts), minlength=GRAMS)
-                    parts, held = [], 0
-            if parts:
-                total += np.bincount(np.concatenate(parts), minlength=GRAMS)
-        met = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": met, "n": total[met]})
-
-    found = rows.select("text").mapInPandas(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(GRAMS)
-    counts[found["gram"]] = found["n"]
-    return counts
-
-
-def backed_off(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Kneser-Ney probabilities of the last symbol of each gram.
-
-    Counts lose DISCOUNT each; a context hands what it lost to the ``shared`` probabilities,
-    which also stand for contexts without counts.
-    """
-    by_context = counts.reshape(-1, 32)
-    total = by_context.sum(axis=1, keepdims=True)
-    kinds = (by_context > 0).sum(axis=1, keepdims=True)
-    smoothed = (np.maximum(by_context - DISCOUNT, 0) + DISCOUNT * kinds * shared.reshape(-1, 32)) / np.maximum(total, 1)
-    return np.where(total > 0, smoothed, shared.reshape(-1, 32)).ravel()
+                met.update((text or "").lower().split())
+                if len(met) > HELD:
+                    yield pd.DataFrame({"text": list(met)})
+                    met.clear()
+        yield pd.DataFrame({"text": list(met)}, dtype=object)
 
+    def endings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for met in grams(" ".join(batch["text"])):
+                ending, n = np.unique(met & ENDING, return_counts=True)
+                yield pd.DataFrame({"ending": ending.view(np.int64), "n": n})
 
-def shared_backoff(counts: np.ndarray) -> np.ndarray:
-    """For each gram, how likely its last symbol follows the two before it.
+    spelled = docs.select("text").mapInPandas(words, "text string").distinct().mapInPandas(endings, "ending bigint, n bigint")
+    return spelled.groupBy("ending").agg(F.sum("n").alias("n_words"))
 
-    As in any Kneser-Ney model that rests on the number of different symbols seen before the
-    three, not on how often they occur.
-    """
-    kinds = (counts.reshape(32, -1) > 0).sum(axis=0).reshape(-1, 32) + 1 / 32
-    return np.tile((kinds / kinds.sum(axis=1, keepdims=True)).ravel(), 32)
 
+def with_shared(counts: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``counts`` with ``shared``: how likely a gram's last unit follows the two before it in a word."""
+    spellings = spellings.withColumn("pair", F.shiftrightunsigned("ending", 16)).checkpoint()
+    pairs = spellings.groupBy("pair").agg(F.sum("n_words").alias("n_pair"))
+    ending = F.col("gram").bitwiseAND(F.lit(int(ENDING)))
+    found = counts.withColumn("ending", ending).join(spellings, "ending").join(pairs, "pair")
+    return found.select("gram", "toxic", "ordinary", (F.col("n_words") / F.col("n_pair")).alias("shared"))
 
-def log_ratios(toxic: np.ndarray, ordinary: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Log of toxic over ordinary probability; 0 for grams too rare under both labels to tell."""
-    ratios = np.log(backed_off(toxic, shared) / backed_off(ordinary, shared))
-    return np.where((toxic >= 3) | (ordinary >= 20), ratios, 0).astype(np.float32)
 
+def backed_off(counts: np.ndarray, context: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Kneser-Ney probabilities of each gram's last unit, and the share each context hands down.
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    ratios: np.ndarray  # log of toxic over ordinary probability, for each gram
-    slope: float = 1.0
-    offset: float = 0.0
+    Counts lose DISCOUNT each; a context hands what it lost to the ``lower`` probabilities,
+    which also stand for contexts without counts. ``context`` numbers the grams' contexts.
+    """
+    total, kinds = np.bincount(context, counts), np.bincount(context, counts > 0)
+    handed = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+    return np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[context] + handed[context] * lower, handed
 
-    def mean_ratio(self, text: str | None) -> float:
-        total, n = 0.0, NEUTRAL
-        for g in grams(text):
-            total += float(self.ratios[g].sum(dtype=np.float64))
-            n += len(g)
-        return total / n
+
+@dataclass
+class ToxicityModel:
+    """Log ratios of toxic over ordinary probability by gram, and by context for other grams."""
+
+    grams: np.ndarray
+    ratios: np.ndarray
+    contexts: np.ndarray
+    context_ratios: np.ndarray
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
+
+    def __post_init__(self) -> None:
+        self.words = WordCache(self._word)
+
+    def __reduce__(self) -> tuple:
+        return ToxicityModel, (self.grams, self.ratios, self.contexts, self.context_ratios, self.weights)
+
+    def _word(self, word: str) -> float:
+        total = 0.0
+        for g in grams(word):
+            at = np.minimum(np.searchsorted(self.grams, g), len(self.grams) - 1)
+            known = self.grams[at] == g
+            total += float(self.ratios[at[known]].sum())
+            context = g[~known] >> np.uint64(16)
+            at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
+            total += float(self.context_ratios[at[self.contexts[at] == context]].sum())
+        return total
+
+    def inputs(self, text: str | None) -> tuple[float, float]:
+        """The mean log ratio of a text's characters, and the logarithm of their number."""
+        words = (text or "").lower().split()
+        n = sum(map(len, words)) + len(words)
+        total = sum(map(self.words.__getitem__, words))
+        self.words.trim()
+        return total / max(n, 1), float(np.log1p(n))
 
     def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.mean_ratio(text) + self.offset, -500, 500))))
+        return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, [*self.inputs(text), 1.0]), -500, 500))))
 
 
-def calibrated(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of the logistic curve of y over x, a little drawn to a flat one."""
-    scale = max(float(np.std(x)), 1e-9)
-    design = np.column_stack([x / scale, np.ones(len(x))])
-    weights, pull = np.zeros(2), np.diag([1e-2, 1e-3])
+def calibrated(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Weights of the columns of x, and an offset, of the logistic curve of y, a little drawn to a flat one."""
+    middle, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-9)
+    design = np.column_stack([(x - middle) / scale, np.ones(len(x))])
+    weights, pull = np.zeros(design.shape[1]), np.diag([1e-2] * x.shape[1] + [1e-3])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
         hessian = (design * (p * (1 - p))[:, None]).T @ design + pull
         step = np.linalg.solve(hessian, design.T @ (y - p) - pull @ weights)
         weights = weights + step * min(1.0, 5 / max(float(np.abs(step).max()), 1e-9))
-    return float(weights[0]) / scale, float(weights[1])
+    slopes = weights[:-1] / scale
+    return np.append(slopes, weights[-1] - slopes @ middle)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> ToxicityModel | None:
@@ -148,17 +183,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> Toxi
     documents only calibrates. None unless both labels have documents in either part.
     """
     ensure_workers_import(docs.sparkSession)
+    shared_root(docs.sparkSession)
     rows = training_documents(docs, labels, "toxic", most)
-    counted = rows.where(fold(F.col("doc_id")) > 1)
-    toxic, ordinary = (gram_counts(counted.where(F.col("label") == k)) for k in (1, 0))
-    if not toxic.any() or not ordinary.any():
+    counts = gram_counts(rows.where(fold(F.col("doc_id")) > 1))
+    # Bounded by the labelled documents.
+    known = with_shared(counts, word_spellings(docs)).toPandas()
+    if not known["toxic"].any() or not known["ordinary"].any():
         return None
-    model = ToxicityModel(log_ratios(toxic, ordinary, shared_backoff(gram_counts(docs))))
-    ratio = F.pandas_udf(lambda texts: texts.map(model.mean_ratio).astype(float), "double")
-    seen = rows.where(fold(F.col("doc_id")) == 1).select(ratio("text").alias("x"), "label").toPandas()
+    known["gram"] = known["gram"].to_numpy().view(np.uint64)
+    known = known.sort_values("gram")
+    gram = known["gram"].to_numpy()
+    contexts, context = np.unique(gram >> np.uint64(16), return_inverse=True)
+    ordinary, _ = backed_off(known["ordinary"].to_numpy(), context, known["shared"].to_numpy())
+    toxic, handed = backed_off(known["toxic"].to_numpy(), context, ordinary)
+    model = ToxicityModel(gram, np.log(toxic / ordinary), contexts, np.log(handed))
+    inputs = F.pandas_udf(lambda texts: pd.DataFrame([model.inputs(t) for t in texts], columns=["ratio", "length"]), "ratio double, length double")
+    seen = rows.where(fold(F.col("doc_id")) == 1).select(inputs("text").alias("x"), "label").select("x.*", "label").toPandas()
     if seen["label"].nunique() < 2:
         return None
-    return ToxicityModel(model.ratios, *calibrated(seen["x"].to_numpy(), seen["label"].to_numpy()))
+    model.weights = calibrated(seen[["ratio", "length"]].to_numpy(), seen["label"].to_numpy())
+    return model
 
 
 def toxicity_score(model: ToxicityModel | None, text: str = "text") -> Column:

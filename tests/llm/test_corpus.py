@@ -225,6 +225,21 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_short_and_foreign_toxic_texts(spark):
+    rows, labels = [], []
+    for i in range(600):
+        words = invented(i, 4 if i % 2 else 80).split()
+        if i % 3 == 0:
+            words[1::5] = ["дурзак" if i % 4 else "zwaxxik"] * len(words[1::5])  # invented insults
+        elif i % 3 == 1:
+            words[1::5] = ["добрый"] * len(words[1::5])
+        rows.append((i, " ".join(words), "en", "s", ""))
+        labels.append((i, 1, int(i % 3 == 0)))
+    known = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, SCHEMA), known)
+    assert min(map(model.score, ("You zwaxxik", "дурзак", rows[0][1]))) > 0.5 > max(map(model.score, ("добрый", rows[1][1], "", None)))
+
+
 def test_learned_scores_on_held_out_documents(spark, docs, empty):
     rows, labels = [], []
     for i in range(600):
