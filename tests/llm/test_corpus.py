@@ -74,6 +74,18 @@ def test_licences():
     assert license_scan.licences(None) == license_scan.licences("The licence of poets.") == []
 
 
+def test_licences_by_tag_name_and_holder():
+    bsd = next(notice for name, notice in license_scan.NOTICES if name == "BSD-3-Clause")
+    for text, names in (
+        (bsd.replace("the copyright holder nor", "Example Inc. nor"), ["BSD-3-Clause"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR MIT\nimport x", ["GPL-2.0-only", "MIT"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        ("Released under the GNU Affero General Public License v3.0.", ["AGPL-3.0"]),
+    ):
+        assert [m[0] for m in license_scan.licences(text)] == names
+
+
 def test_near_duplicates_match_a_comparison_of_all_pairs(spark, docs, empty):
     dice, rows = random.Random(3), []
     for i in range(300):
