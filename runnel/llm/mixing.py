@@ -61,16 +61,28 @@ def mix(
     order is by a hash of the document, so reruns agree; a source's taken words miss its target
     by half a document at most. Documents without words are taken once, at no cost.
     """
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
-    sized = sized.withColumn("place", F.xxhash64("doc_id", "size")).withColumn("part", F.pmod("place", F.lit(PARTS)))
-    sized = sized.checkpoint()
+    d = placed(sized(docs).checkpoint(), ["place", "doc_id"], weights, share, most)
+    return d.select("doc_id", "size", "source", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions")
+
+
+def sized(docs: DataFrame, *others: Column) -> DataFrame:
+    """``doc_id, source, size, place, part`` and ``others`` of every row."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
+    rows = docs.select("doc_id", "source", size, *others)
+    return rows.withColumn("place", F.xxhash64("doc_id", "size")).withColumn("part", F.pmod("place", F.lit(PARTS)))
+
+
+def placed(
+    sized: DataFrame, order: list[str], weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: float = 2.0
+) -> DataFrame:
+    """Every row of ``sized`` with ``source_size, target, positions``; ``order`` is that within a part."""
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, share, most)
     starts = parts.select("source", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("part_start"))
     starts = starts.alias("a").join(targets.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source"))).select("a.*", "source_size", "target", "ramp")
 
-    within = Window.partitionBy("source", "part").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = sized.withColumn("start", F.sum("size").over(within) - F.col("size")).alias("d").join(
         starts.alias("s"), (F.col("d.part") == F.col("s.part")) & F.col("d.source").eqNullSafe(F.col("s.source"))
     )
@@ -81,18 +93,15 @@ def mix(
     used = F.when(F.col("size") > 0, F.filter(used, lambda u: u + F.col("size") / 2 < F.col("target"))).otherwise(F.slice(used, 1, 1))
     d = d.withColumn("used", used)
     done = F.transform("used", lambda u: position_at(F.least(u / F.greatest(F.col("target"), F.lit(1.0)), F.lit(1.0)), F.col("ramp")))
-    return d.select(
-        "doc_id", "size", "d.source", "source_size", "target",
-        (F.col("size") * F.size("used")).alias("taken"),
-        done.alias("positions"),
-    )
+    return d.select(*[f"d.{c}" for c in sized.columns], "source_size", "target", done.alias("positions"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents themselves as the mix takes them, repeats included, in order of position.
 
-    Columns are those of ``docs``. Rows that share one ``doc_id`` are taken alike.
+    Columns are those of ``docs``. Each row has its own places, whether or not others share its
+    ``doc_id`` or it has none.
     """
-    plan = mix(docs, **options).groupBy(F.col("doc_id").alias("__id")).agg(F.min("positions").alias("__positions"))
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["__id"])).withColumn("__position", F.explode("__positions"))
-    return joined.repartitionByRange("__position").sortWithinPartitions("__position", "doc_id").select(docs.columns)
+    rows = placed(sized(docs, F.struct(*docs.columns).alias("row")), ["place", "doc_id", "row.text"], **options)
+    taken = rows.select("row.*", F.explode("positions").alias("__position"))
+    return taken.repartitionByRange("__position").sortWithinPartitions("__position", "doc_id").select(docs.columns)

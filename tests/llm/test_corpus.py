@@ -237,6 +237,14 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_places_each_row_without_an_id(spark):
+    rows = [(None, invented(i, 5 + i % 40), "en", "abc"[i % 3], "") for i in range(300)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    mixed = [r["text"] for r in mixing.mixed_documents(table).collect()]
+    taken = mixing.mix(table).selectExpr("sum(size(positions))").first()[0]
+    assert len(mixed) == taken > 200 and set(mixed) <= {r[1] for r in rows}
+
+
 def test_short_and_foreign_toxic_texts(spark):
     rows, labels = [], []
     for i in range(600):
