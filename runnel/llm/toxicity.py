@@ -22,7 +22,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runnel.llm.caching import WordCache
 from runnel.llm.training import fold, training_documents
 from runnel.session import ensure_workers_import, shared_root
 
@@ -133,29 +132,18 @@ class ToxicityModel:
     context_ratios: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
-    def __post_init__(self) -> None:
-        self.words = WordCache(self._word)
-
-    def __reduce__(self) -> tuple:
-        return ToxicityModel, (self.grams, self.ratios, self.contexts, self.context_ratios, self.weights)
-
-    def _word(self, word: str) -> float:
-        total = 0.0
-        for g in grams(word):
+    def inputs(self, text: str | None) -> tuple[float, float]:
+        """The mean log ratio of a text's characters, and the logarithm of their number."""
+        total, n = 0.0, 0
+        for g in grams(text):
+            g.sort()  # neighbours are found faster
             at = np.minimum(np.searchsorted(self.grams, g), len(self.grams) - 1)
             known = self.grams[at] == g
             total += float(self.ratios[at[known]].sum())
             context = g[~known] >> np.uint64(16)
             at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
             total += float(self.context_ratios[at[self.contexts[at] == context]].sum())
-        return total
-
-    def inputs(self, text: str | None) -> tuple[float, float]:
-        """The mean log ratio of a text's characters, and the logarithm of their number."""
-        words = (text or "").lower().split()
-        n = sum(map(len, words)) + len(words)
-        total = sum(map(self.words.__getitem__, words))
-        self.words.trim()
+            n += len(g)
         return total / max(n, 1), float(np.log1p(n))
 
     def score(self, text: str | None) -> float:
