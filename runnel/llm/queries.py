@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runnel.llm.edit_fingerprint import compare_edits
 from runnel.llm.encoding import vocabulary_path
 from runnel.llm.license_scan import scanned_licences
+from runnel.llm.merkle_manifest import checked_documents
 from runnel.llm.mixing import mix
 from runnel.llm.near_duplicates import near_duplicates
 from runnel.llm.packing import pack
@@ -15,6 +16,8 @@ from runnel.llm.quality_rules import judged
 from runnel.llm.token_count import token_counts
 from runnel.llm.token_files import read_token_file, write_token_file
 from runnel.llm.toxicity import scored_toxicity
+from runnel.llm.vector_search import nearest_embeddings
+from runnel.llm.whitening import whitened_embeddings
 from runnel.session import scratch_path, shared_root
 from runnel.tables import read_table
 
@@ -73,3 +76,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document."""
     return scored_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle root of all documents, and each document's proof tried on an altered text."""
+    return checked_documents(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest others of every fiftieth embedding."""
+    return nearest_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened place along the eight strongest components."""
+    return whitened_embeddings(read_table(spark, folder, "embeddings"))
