@@ -91,13 +91,12 @@ def _climb(nodes: DataFrame, by: list[str]) -> list[DataFrame]:
         nodes = floors[-1].select(*by, "at", "node", F.struct(*by, "at").alias("inner"))
 
 
-def _descend(floors: list[DataFrame], by: list[str], tops: DataFrame, keep: list[str]) -> DataFrame:
-    """The nodes that ``floors`` began with; ``tops`` has ``path`` and ``keep`` of each group's root."""
-    tops = tops.withColumn("at", F.lit(0).cast("bigint"))
-    for blocks in reversed(floors):
-        nodes = _unrolled(blocks.join(tops, [*by, "at"]), keep)
-        tops = nodes.select("inner.*", "path", *keep) if blocks is not floors[0] else nodes
-    return tops
+def _descend(floors: list[DataFrame], top: DataFrame, by: list[str], keep: list[str]) -> DataFrame:
+    """The nodes that ``floors`` began with; ``top`` is the last floor with ``path`` and ``keep``."""
+    nodes = _unrolled(top, keep)
+    for blocks in reversed(floors[:-1]):
+        nodes = _unrolled(blocks.join(nodes.select("inner.*", "path", *keep), [*by, "at"]), keep)
+    return nodes
 
 
 def with_proofs(leaves: DataFrame, group: str = "source", order: str = "doc_id") -> DataFrame:
@@ -120,9 +119,9 @@ def with_proofs(leaves: DataFrame, group: str = "source", order: str = "doc_id")
         F.conv(head, 16, 10).cast("bigint").alias("place"), "key", "node", F.struct("key", F.col("node").alias("subroot")).alias("inner")
     )
     above = _climb(_numbered(groups, [], ["place", "key"]), [])
-    root = above[-1].select(F.array().cast(SIBLINGS).alias("path"), F.col("node").alias("root"))
-    subroots = _descend(above, [], root, ["root"]).select("inner.*", "path", "root")
-    rows = _descend(floors, ["key"], subroots, ["subroot", "root"])
+    root = above[-1].withColumns({"path": F.array().cast(SIBLINGS), "root": F.col("node")})
+    subroots = _descend(above, root, [], ["root"]).select("inner.*", "path", "root")
+    rows = _descend(floors, floors[-1].join(subroots, "key"), ["key"], ["subroot", "root"])
     return rows.select("inner.*", "subroot", "root", F.col("path").alias("proof"))
 
 
