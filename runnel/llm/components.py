@@ -11,7 +11,6 @@ def _point_to_least(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    large = large.distinct()
     least = large.groupBy("a").agg(F.min("b").alias("least"))
     small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
     return small.union(least.select("a", F.col("least").alias("b"))).distinct()

@@ -15,6 +15,7 @@ are one document throughout.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,13 @@ VALUES = 64
 MULTIPLIERS = np.random.default_rng(64).integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Documents are proposed down to this much below the similarity asked for: estimates stray.
 SLACK = 0.25
+#: So many shingles weigh as much as one more document where a task compares whole sets.
+HEAVY = 1_000
+
+
+def weight(shingles: str = "n_shingles") -> Column:
+    """How much documents take up in a task: their number, and more for long texts."""
+    return F.count("*") + F.floor(F.sum(shingles) / HEAVY)
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -49,13 +57,17 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def connect(
-    values: np.ndarray, least: float, confirm: Callable[[int, int], bool] | None = None, known: np.ndarray | None = None
+    values: np.ndarray,
+    least: float,
+    confirm: Callable[[int, np.ndarray], np.ndarray] | None = None,
+    known: np.ndarray | None = None,
 ) -> list[tuple[int, int]]:
-    """Links between rows that agree in ``least`` of their values: enough to connect them all.
+    """Links that connect all rows which agree in ``least`` of their values, each to the first of its group.
 
     Every pair is considered unless its rows are connected already; rows with equal ``known``
-    are from the start. Rows whose values are the most common go first, as the original of many
-    copies is linked to most of them.
+    are from the start. ``confirm`` picks from the rows that may be linked with one those that are.
+    Rows whose values are the most common go first, as the original of many copies is linked to
+    most of them.
     """
     n = len(values)
     order = range(n)
@@ -65,15 +77,17 @@ def connect(
             _, which, counts = np.unique(column, return_inverse=True, return_counts=True)
             common += counts[which]
         order = np.argsort(-common, kind="stable")
-    group, waiting, links = np.arange(n) if known is None else known.copy(), np.ones(n, bool), []
+    group, waiting = np.arange(n) if known is None else known.copy(), np.ones(n, bool)
     for i in order:
         waiting[i] = False
         others = np.flatnonzero(waiting & (group != group[i]))
-        for j in others[(values[others] == values[i]).mean(axis=1) >= least]:
-            if group[i] != group[j] and (confirm is None or confirm(i, j)):
-                links.append((int(i), int(j)))
-                group[group == group[j]] = group[i]
-    return links
+        others = others[(values[others] == values[i]).mean(axis=1) >= least]
+        if confirm and len(others):
+            others = confirm(i, others)
+        if len(others):
+            group[np.isin(group, group[others])] = group[i]
+    _, first, which = np.unique(group, return_index=True, return_inverse=True)
+    return [(i, int(j)) for i, j in enumerate(first[which]) if i != j]
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -105,68 +119,68 @@ def links_within(rows: DataFrame, key: str, column: str, link: Callable[[list],
     return rows.select(key, "id", column).repartition(key).sortWithinPartitions(key, "id").mapInArrow(find, "a bigint, b bigint")
 
 
-def value_at(place: Column | int) -> Column:
+def value_at(place: Column | int, values: str = "values") -> Column:
     place = F.lit(place) if isinstance(place, int) else place
-    return F.substring("values", place * 4 + 1, F.lit(4))
+    return F.substring(values, place * 4 + 1, F.lit(4))
 
 
-def agreement(a: Column, b: Column) -> Column:
+def agreement(a: str, b: str) -> Column:
     """The share of equal minwise values."""
+    places = F.sequence(F.lit(0), F.lit(VALUES - 1))
+    return F.size(F.filter(places, lambda k: value_at(k, a) == value_at(k, b))) / VALUES
 
-    @F.pandas_udf("double")
-    def share(x: pd.Series, y: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(v), np.uint32).reshape(-1, VALUES) for v in (x, y))
-        return pd.Series((x == y).mean(axis=1))
-
-    return share(a, b)
 
-
-def small_nodes(sets: DataFrame, trees: int, limit: int, similarity: float) -> DataFrame:
+def small_nodes(sets: DataFrame, trees: int, limit: int, similarity: float, levels: int = VALUES) -> DataFrame:
     """``node, id``: nodes of about ``limit`` documents at most in which similar pairs meet.
 
-    Trees start with paths of two minwise values, and larger nodes branch by one more value at a
-    time. Many copies of one text would take the same path for ever, so a large node first gives
-    up the documents that are similar to its first one: what is similar to them is not far from
-    that first document either. They form nodes of their own, each with the first document.
-    Which document is first, and which ones share a node with it, differs from node to node.
+    Trees start with paths of two minwise values. Larger nodes branch on, by more values at once
+    the larger they are. Many copies of one text would take the same path for ever, so a large node
+    first gives up the documents that are similar to its first one: what is similar to them is not
+    far from that first document either. They form nodes of their own, each with the first document.
+    Which document is first, and which ones share a node with it, differs from node to node. Nodes
+    that are still large after ``levels`` are cut into shares, each of which meets every other.
     """
     dice = np.random.default_rng(10)
     places = [dice.permutation(VALUES)[:2].tolist() for _ in range(trees)]
     first = F.array(*[F.xxhash64(F.lit(t), value_at(a), value_at(b)) for t, (a, b) in enumerate(places)])
-    nodes = sets.select("id", F.explode(first).alias("node"))
-    done = None
-    for depth in range(VALUES):
+    nodes, done = sets.select("id", F.explode(first).alias("node")), []
+    zero = F.lit(0).cast("bigint")
+    for depth in range(levels + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("node", "id")).alias("first")).where("n > 1")
-        nodes = nodes.join(sizes, "node").checkpoint()
-        small = nodes.where(F.col("n") <= limit).select("node", "id")
-        done = small if done is None else done.union(small)
-        large = nodes.where(F.col("n") > limit)
+        nodes = nodes.join(sizes, "node").withColumn("shares", F.ceil(F.col("n") / limit)).checkpoint()
+        done.append(nodes.where("shares = 1").select("node", "id"))
+        large = nodes.where("shares > 1")
         if large.isEmpty():
             break
-        shares = F.ceil(F.col("n") / limit).cast("bigint")
-        centres = large.where("id = first").select("node", "id", shares.alias("shares")).join(sets, "id")
-        compared = large.join(sets, "id").join(centres.select("node", F.col("values").alias("centre"), "shares"), "node")
-        compared = compared.where("id <> first").withColumn("near", agreement(F.col("values"), F.col("centre"))).checkpoint()
-        around = compared.where(F.col("near") >= similarity - SLACK).select("node", "id", F.pmod(F.xxhash64("id", "node"), "shares").alias("share"))
-        around = around.union(centres.select("node", "id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1))))
-        done = done.union(around.select(F.xxhash64("node", "share", F.lit(depth)).alias("node"), "id"))
-        place = F.pmod(F.xxhash64("node"), F.lit(VALUES)).cast("int")
-        nodes = compared.where(F.col("near") < similarity).select("id", F.xxhash64("node", value_at(place)).alias("node"))
-    return done
+        if depth == levels:
+            own, other = F.pmod(F.xxhash64("id", "node"), F.col("shares") * 2), F.explode(F.sequence(zero, F.col("shares") * 2 - 1))
+            met = large.select("node", "id", own.alias("own"), other.alias("other"))
+            done.append(met.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id"))
+            break
+        centres = large.where("id = first").join(sets, "id").select("node", F.col("values").alias("centre"))
+        compared = large.join(sets, "id").join(centres, "node").withColumn("near", agreement("values", "centre")).checkpoint()
+        own = F.array(F.pmod(F.xxhash64("id", "node"), "shares"))
+        share = F.when(F.col("id") == F.col("first"), F.sequence(zero, F.col("shares") - 1)).otherwise(own)
+        around = compared.where(F.col("near") >= similarity - SLACK).select("node", "id", F.explode(share).alias("share"))
+        done.append(around.select(F.xxhash64("node", "share", F.lit(depth)).alias("node"), "id"))
+        steps = F.sequence(F.lit(0), F.ceil(F.log2("shares")).cast("int"))
+        path = F.transform(steps, lambda k: value_at(F.pmod(F.xxhash64("node", k), F.lit(VALUES)).cast("int")))
+        nodes = compared.where(F.col("near") < similarity).select("id", F.xxhash64("node", path).alias("node"))
+    return reduce(DataFrame.union, done).repartition("node").checkpoint()
 
 
 def across_shares(groups: DataFrame, joined: DataFrame, limit: int) -> DataFrame:
     """``id, key, known``: sets of about ``limit`` documents in which all that may still be linked meet.
 
-    ``groups`` has the ``id`` and ``component`` of documents that may be linked, ``joined`` those
+    ``groups`` has ``id``, ``component`` and ``n_shingles`` of documents that may be linked, ``joined`` those
     of links found so far. The largest part of a group that is connected already needs no
     comparison within itself. The others are dealt into shares, and each share meets every
     share of the whole group, so no pair is left out. ``known`` tells the connected parts.
     """
     half = max(1, limit // 2)
     parts = groups.join(joined.withColumnRenamed("component", "known"), "id", "left")
-    parts = parts.select("id", "component", F.coalesce("known", "id").alias("known")).checkpoint()
-    sizes = parts.groupBy("component", "known").count().groupBy("component")
+    parts = parts.select("id", "component", "n_shingles", F.coalesce("known", "id").alias("known")).checkpoint()
+    sizes = parts.groupBy("component", "known").agg(weight().alias("count")).groupBy("component")
     sizes = sizes.agg(F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("known", F.struct("count", "known")).alias("main"))
     sizes = sizes.where("n > most").select(
         "component", "main", F.ceil(F.col("n") / half).alias("shares"), F.ceil((F.col("n") - F.col("most")) / half).alias("rest_shares")
@@ -201,32 +215,38 @@ def near_duplicates(
     sets = signed.where("n_shingles > 0").join(
         classes.select("id", F.col("set_a").alias("a"), F.col("set_b").alias("b")),
         (F.col("doc_id") == F.col("id")) & (F.col("set_a") == F.col("a")) & (F.col("set_b") == F.col("b")),
-    ).select("id", "values").dropDuplicates(["id"]).checkpoint()
+    ).select("id", "values", "n_shingles").dropDuplicates(["id"]).checkpoint()
 
     def proposed(values: list[bytes]) -> list[tuple[int, int]]:
         return connect(np.frombuffer(b"".join(values), np.uint32).reshape(-1, VALUES), least)
 
     def confirmed(rows: list[dict]) -> list[tuple[int, int]]:
         found = [shingle_set(r["text"], words) for r in rows]
-        known = np.unique([r["known"] for r in rows], return_inverse=True)[1]
-
-        def linked(i: int, j: int) -> bool:
-            total = len(found[i]) + len(found[j])
-            if 100 * min(len(found[i]), len(found[j])) < percent * max(len(found[i]), len(found[j])):
-                return False
-            shared = len(np.intersect1d(found[i], found[j], assume_unique=True))
-            return 100 * shared >= percent * (total - shared)
+        sizes = np.array([len(s) for s in found])
+        numbers = np.split(np.unique(np.concatenate(found), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+        marked = np.zeros(sizes.sum(), bool)
+
+        def linked(i: int, others: np.ndarray) -> np.ndarray:
+            others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
+            if len(others):
+                marked[numbers[i]] = True
+                starts = np.cumsum(sizes[others]) - sizes[others]
+                shared = np.add.reduceat(marked[np.concatenate([numbers[j] for j in others])], starts, dtype=np.int64)
+                marked[numbers[i]] = False
+                others = others[100 * shared >= percent * (sizes[others] + sizes[i] - shared)]
+            return others
 
+        known = np.unique([r["known"] for r in rows], return_inverse=True)[1]
         return connect(np.array([minwise(s, MULTIPLIERS) for s in found]), least, linked, known)
 
     def confirmed_links(keys: DataFrame) -> DataFrame:
         rows = docs.select(F.col("doc_id").alias("id"), "text").join(checked_broadcast(keys), "id")
         return links_within(rows.select("id", "key", F.struct("text", "known").alias("row")), "key", "row", confirmed)
 
-    nodes = small_nodes(sets, trees, node_limit, percent / 100)
-    groups = components(links_within(nodes.join(sets, "id"), "node", "values", proposed)).checkpoint()
+    nodes = small_nodes(sets.select("id", "values"), trees, node_limit, percent / 100)
+    groups = components(links_within(nodes.join(sets, "id"), "node", "values", proposed)).join(sets.select("id", "n_shingles"), "id").checkpoint()
     # A group too large for one task is confirmed node by node, then between what is left apart.
-    large = groups.groupBy("component").count().where(F.col("count") > group_limit).select("component")
+    large = groups.groupBy("component").agg(weight().alias("weight")).where(F.col("weight") > group_limit).select("component")
     large = groups.join(large, "component", "left_semi").checkpoint()
     by_node = nodes.join(large, "id", "left_semi").select("id", F.col("node").alias("key"))
     by_group = groups.join(large, "id", "left_anti").select("id", F.col("component").alias("key"))

@@ -83,7 +83,8 @@ def whiten(vectors: DataFrame, components: int = 8) -> DataFrame:
     whitening = directions[:, strongest] * scales
     block = ((0, 0), Matrices.dense(width, len(strongest), whitening.flatten(order="F")))
     projected = matrix.multiply(BlockMatrix(spark.sparkContext.parallelize([block]), width, len(strongest)))
-    error = float(np.abs(_scatter(projected) / n - np.diag(real.astype(float))).max())
+    each = _rows(projected).checkpoint()
+    error = float(np.abs(_scatter(_block_matrix(each, n, len(strongest))) / n - np.diag(real.astype(float))).max())
     explained = np.where(real, values[strongest], 0) / (values.sum() if real.any() else 1)
 
     deviation = F.aggregate(
@@ -91,8 +92,8 @@ def whiten(vectors: DataFrame, components: int = 8) -> DataFrame:
         F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"),
     )
     known = rows.select("row", "vec_id", deviation.try_cast("bigint").alias("deviation"))
-    each = _rows(projected).select("row", F.posexplode("values").alias("place", "whitened"))
-    return known.join(each, "row").select(
+    placed = each.select("row", F.posexplode("values").alias("place", "whitened"))
+    return known.join(placed, "row").select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("bigint").alias("n"), "deviation", "whitened",
         F.lit(explained.tolist())[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"),
     )

@@ -14,7 +14,7 @@ from runnel.llm.components import components
 from runnel.llm.edit_fingerprint import compare_edits, fingerprint, likeness, similar_texts
 from runnel.llm.elias_fano import EliasFano
 from runnel.llm.encoding import encoder, vocabulary_path
-from runnel.llm.near_duplicates import near_duplicates, without_near_duplicates
+from runnel.llm.near_duplicates import VALUES, near_duplicates, small_nodes, without_near_duplicates
 from runnel.llm.quality_classifier import scored_quality
 from runnel.llm.quality_rules import judged
 from runnel.llm.text_statistics import text_statistics
@@ -127,6 +127,15 @@ def test_large_groups_keep_links_between_copies_of_copies(spark):
     assert len(out) == 121 and {r["component_id"] for r in out} == {0}
 
 
+def test_nodes_that_stay_large_are_still_compared(spark):
+    sets = spark.createDataFrame([(i, bytes(4 * VALUES)) for i in range(40)], "id bigint, values binary")  # all alike
+    nodes = {}
+    for r in small_nodes(sets, trees=1, limit=8, similarity=0.85, levels=0).collect():
+        nodes.setdefault(r["node"], set()).add(r["id"])
+    assert len(nodes) > 10 and max(map(len, nodes.values())) < 25
+    assert all(any({i, j} <= ids for ids in nodes.values()) for i in range(40) for j in range(i))
+
+
 def test_components(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 50), (7, 7), (70, 61), (61, 60)], "a bigint, b bigint")
     found = {r["id"]: r["component"] for r in components(links).collect()}
