@@ -73,6 +73,10 @@ class Room:
         larger = self.sizes >> needed
         return needed + (larger & -larger).bit_length() - 1 if larger else None
 
+    def emptiest(self) -> int | None:
+        """A sequence of the greatest room."""
+        return min(self.at[self.sizes.bit_length() - 1]) if self.sizes else None
+
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     """Sequences of item numbers: each item, longest first, goes where least room is left."""
@@ -112,23 +116,32 @@ def best_step(lengths: list[int], giver: list[int], taker: list[int], room: int)
 def exchange(lengths: list[int], packed: list[list[int]], capacity: int) -> list[list[int]]:
     """Improve a packing by moves and exchanges between underfull sequences.
 
-    The emptiest sequence gives to the fullest ones, so each step makes the sum of squared
-    fills larger, until the emptiest is gone or nothing fits any more.
+    Underfull sequences, the fullest first, take from whichever is the emptiest then. Each step makes
+    the sum of squared fills larger; it ends when none can take anything more from the emptiest.
     """
-    room = {n: capacity - sum(lengths[i] for i in items) for n, items in enumerate(packed)}
-    underfull = sorted((n for n in room if room[n]), key=lambda n: (-room[n], n))
-    donor = 0
-    for place in range(len(underfull) - 1, 0, -1):
-        taker = underfull[place]
-        while donor < place and (step := best_step(lengths, packed[underfull[donor]], packed[taker], room[taker])):
-            for i in step[0]:
-                packed[underfull[donor]].remove(i)
-            for i in step[1]:
-                packed[taker].remove(i)
-            packed[underfull[donor]] += step[1]
-            packed[taker] += step[0]
-            room[taker] -= sum(lengths[i] for i in step[0]) - sum(lengths[i] for i in step[1])
-            donor += not packed[underfull[donor]]
+    packed = [list(items) for items in packed]
+    free = [capacity - sum(lengths[i] for i in items) for items in packed]
+    room, moved = Room(), True
+    for n, left in enumerate(free):
+        if left:
+            room.add(n, left)
+    while moved:
+        moved = False
+        for taker in sorted((n for left in room.at.values() for n in left), key=lambda n: (free[n], n)):
+            giver = room.emptiest()
+            if not free[taker] or not packed[taker] or giver in (taker, None):
+                continue
+            step = best_step(lengths, packed[giver], packed[taker], free[taker])
+            if not step:
+                continue
+            moved, gain = True, sum(lengths[i] for i in step[0]) - sum(lengths[i] for i in step[1])
+            packed[giver] = [i for i in packed[giver] if i not in step[0]] + step[1]
+            packed[taker] = [i for i in packed[taker] if i not in step[1]] + step[0]
+            for n, change in ((giver, gain), (taker, -gain)):
+                room.remove(n, free[n])
+                free[n] += change
+                if free[n] and packed[n]:
+                    room.add(n, free[n])
     return [items for items in packed if items]
 
 
