@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runnel.functions.parse import user_event
 from runnel.operators import enrich, running
+from runnel.operators.funnel import stages_reached
 from runnel.session import scratch_path
 from runnel.tables import read_table
 
@@ -119,3 +120,33 @@ EVENT_RUNNING_TYPE_COUNTS_SQL = f"""WITH {EVENTS_CTE}
 SELECT seq, user_id, event_type,
   count(*) OVER (PARTITION BY user_id, event_type ORDER BY seq ROWS UNBOUNDED PRECEDING) AS running_count
 FROM events WHERE user_id IS NOT NULL AND event_type IS NOT NULL"""
+
+
+FUNNEL = ("browse", "cart", "purchase")
+
+
+def product_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, how many users browsed it, then put it in the cart, then bought it.
+
+    A step counts from the earliest event at or after the step before. Events without a user, a
+    product or a valid time are left out.
+    """
+    time = F.when(F.col("event_time").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), F.col("event_time"))
+    e = events(spark, folder).where("user_id is not null and product_id <> 0 and event_type is not null")
+    timed = e.select("product_id", "user_id", "event_type", F.unix_seconds(F.try_to_timestamp(time, F.lit("yyyy-MM-dd HH:mm:ss"))).alias("at"))
+    reached = stages_reached(timed, ["product_id", "user_id"], "at", "event_type", FUNNEL)
+    counts = [F.count_if(F.col("stage") > n).alias(name) for n, name in enumerate(("browsers", "carters", "buyers"))]
+    return reached.groupBy("product_id").agg(*counts).where("browsers > 0")
+
+
+PRODUCT_PURCHASE_FUNNEL_SQL = f"""WITH {EVENTS_CTE},
+e AS (SELECT product_id, user_id, event_type, try_strptime(event_time, '%Y-%m-%d %H:%M:%S') AS ts
+      FROM events WHERE user_id IS NOT NULL AND product_id <> 0
+        AND regexp_full_match(event_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')),
+b AS (SELECT product_id, user_id, min(ts) AS ts FROM e WHERE event_type = 'browse' AND ts IS NOT NULL GROUP BY ALL),
+c AS (SELECT product_id, user_id, min(e.ts) AS ts FROM e JOIN b USING (product_id, user_id)
+      WHERE event_type = 'cart' AND e.ts >= b.ts GROUP BY ALL),
+p AS (SELECT product_id, user_id, min(e.ts) AS ts FROM e JOIN c USING (product_id, user_id)
+      WHERE event_type = 'purchase' AND e.ts >= c.ts GROUP BY ALL)
+SELECT product_id, count(*) AS browsers, count(c.ts) AS carters, count(p.ts) AS buyers
+FROM b LEFT JOIN c USING (product_id, user_id) LEFT JOIN p USING (product_id, user_id) GROUP BY product_id"""

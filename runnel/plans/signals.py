@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from runnel.functions.parse import signal_reading
 from runnel.functions.time import millis_to_ts, ts_to_millis, window_start_ms
 from runnel.operators import layout, lateness, routing, running, windows
+from runnel.operators.quantiles import exact_percentile
 from runnel.session import scratch_path, shared_root
 from runnel.tables import read_table
 
@@ -491,3 +492,44 @@ SIGNAL_BOUNDED_WATERMARK_COUNTS_SQL = f"""WITH {WATERMARK_CTE}
 SELECT signal_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
        count(*) AS readings, CAST(sum(cars) AS BIGINT) AS total_cars
 FROM cls WHERE watermark_ms IS NULL OR watermark_ms < ws + 4999 GROUP BY signal_id, ws"""
+
+
+def signal_feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per signal: readings, repeated lines, lateness classes, cars lost to lateness, and delays.
+
+    Shows what a watermark delay and an allowed lateness would cost: ``p99_delay_ms`` is the
+    smallest delay that 99% of a signal's readings don't exceed. Repeated lines are found by
+    counting each line of a signal first, so that no task holds all lines of a busy one.
+    """
+    delay = ts_to_millis("arrival_ts") - F.col("event_ms")
+    r = classified_readings(spark, folder, with_line=True).withColumn("delay_ms", delay)
+    classes = {"on_time": lateness.ON_TIME, "late": lateness.LATE, "too_late": lateness.TOO_LATE}
+    lines = r.groupBy("signal_id", "line").agg(
+        F.count("*").alias("readings"),
+        *[F.count_if(F.col("lateness") == v).alias(k) for k, v in classes.items()],
+        F.sum(F.when(F.col("lateness") == lateness.TOO_LATE, F.col("cars")).otherwise(0)).alias("lost_cars"),
+        F.max("delay_ms").alias("max_delay_ms"),
+    )
+    totals = lines.groupBy("signal_id").agg(
+        F.sum("readings").alias("readings"),
+        (F.sum("readings") - F.count("*")).alias("repeats"),
+        *[F.sum(c).alias(c) for c in (*classes, "lost_cars")],
+        F.max("max_delay_ms").alias("max_delay_ms"),
+    )
+    delays = readings(spark, folder).select("signal_id", delay.alias("delay_ms"))
+    usual = exact_percentile(delays, ["signal_id"], "delay_ms", 99, "p99_delay_ms")
+    return totals.join(usual, "signal_id").select(
+        "signal_id", "readings", "repeats", *classes, "lost_cars", "p99_delay_ms", "max_delay_ms"
+    )
+
+
+SIGNAL_FEED_HEALTH_SQL = f"""WITH {WATERMARK_CTE},
+delays AS (SELECT *, CAST(floor(epoch_us(arrival_ts) / 1000) AS BIGINT) - event_ms AS delay_ms FROM cls),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY signal_id ORDER BY delay_ms) AS place,
+                  count(*) OVER (PARTITION BY signal_id) AS n FROM delays)
+SELECT signal_id, count(*) AS readings, count(*) - count(DISTINCT line) AS repeats,
+       count(*) FILTER (lateness = 'on_time') AS on_time, count(*) FILTER (lateness = 'late') AS late,
+       count(*) FILTER (lateness = 'too_late') AS too_late,
+       CAST(coalesce(sum(cars) FILTER (lateness = 'too_late'), 0) AS BIGINT) AS lost_cars,
+       min(delay_ms) FILTER (place >= (n * 99 + 99) // 100) AS p99_delay_ms, max(delay_ms) AS max_delay_ms
+FROM ranked GROUP BY signal_id"""
