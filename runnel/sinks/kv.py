@@ -1,6 +1,6 @@
 """Key/value hash output: ``HSET hash field value`` semantics, last write per field wins.
 
-The store is a keyed table ``(hash, field, value)`` reached through JDBC; each micro-batch is
+The store is a table ``(hash, field, value)``, keyed by a hash of the first two and reached through JDBC; each micro-batch is
 reduced to its last write per field and merged exactly once (see ``runnel.sinks.jdbc``).
 Values are text, as a key/value store keeps them.
 """
@@ -21,7 +21,7 @@ def ensure_store(spark, url: str, properties=None) -> None:
         spark,
         url,
         KV_TABLE,
-        '"hash" VARCHAR(1000) NOT NULL, "field" VARCHAR(32672) NOT NULL, "value" CLOB, PRIMARY KEY ("hash", "field")',
+        '"key" VARCHAR(64) NOT NULL PRIMARY KEY, "hash" VARCHAR(1000) NOT NULL, "field" CLOB, "value" CLOB',
         properties,
     )
 
@@ -51,10 +51,14 @@ def hset_batch(
     ensure_store(batch.sparkSession, url, properties)
     if order is not None:
         batch = last_writes(batch, field, value, order)
+    name = F.col(field).cast("string")
     rows = batch.select(
-        F.lit(hash_name).alias("hash"), F.col(field).cast("string").alias("field"), F.col(value).cast("string").alias("value")
+        jdbc.text_key(F.concat(F.lit(f"{len(hash_name)}:{hash_name}"), name)).alias("key"), F.lit(hash_name).alias("hash"),
+        name.alias("field"), F.col(value).cast("string").alias("value"),
+    )
+    return jdbc.upsert_batch(
+        rows, batch_id, url, KV_TABLE, ["key"], ["value"], fixed=["hash", "field"], query_id=query_id, properties=properties
     )
-    return jdbc.upsert_batch(rows, batch_id, url, KV_TABLE, ["hash", "field"], ["value"], query_id=query_id, properties=properties)
 
 
 def read_hash(spark, url: str, hash_name: str, properties=None) -> DataFrame:

@@ -11,7 +11,8 @@ micro-batch:
 3. merges the new poll rows into the known users, keeping each user's latest attributes
    (a user missing from later polls keeps them), and saves that as the next version.
 
-Outputs and known-user versions are written per batch id, so a micro-batch replayed after
+Payloads that are not JSON objects are set aside with their ``seq``. Outputs and known-user
+versions are written per batch id, so a micro-batch replayed after
 a failure overwrites its own output and nothing is counted twice.
 """
 
@@ -44,7 +45,8 @@ def enrich_events_stream(
     users = read_table(spark, folder, "user_snapshots").select(*USER_COLUMNS)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        events, _ = parse_event_feed(batch)
+        events, rejected = parse_event_feed(batch)
+        rejected.write.mode("overwrite").parquet(f"{work_dir}/rejected/batch={batch_id}")
         events = events.persist()
         try:
             cut = events.agg(F.max("arrival_ts")).first()[0]

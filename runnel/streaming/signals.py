@@ -46,8 +46,8 @@ def _ensure_tables(spark: SparkSession, url: str) -> None:
         spark,
         url,
         RESULTS,
-        '"signal_id" VARCHAR(32672) NOT NULL, "window_start_ms" BIGINT NOT NULL, "total_cars" BIGINT, '
-        '"last_event_ms" BIGINT, PRIMARY KEY ("signal_id", "window_start_ms")',
+        '"signal_key" VARCHAR(64) NOT NULL, "signal_id" CLOB, "window_start_ms" BIGINT NOT NULL, "total_cars" BIGINT, '
+        '"last_event_ms" BIGINT, PRIMARY KEY ("signal_key", "window_start_ms")',
     )
     jdbc.ensure_table(
         spark,
@@ -112,14 +112,15 @@ def late_window_totals_to_table(
             known = [v for v in (seen_before, batch_max) if v is not None]
             seen_now = max(known) if known else None
             jdbc.upsert_batch(
-                partial.select("signal_id", "window_start_ms", "last_event_ms", "total_cars"),
+                partial.select(jdbc.text_key("signal_id").alias("signal_key"), *partial.columns),
                 batch_id,
                 url,
                 RESULTS,
-                ["signal_id", "window_start_ms"],
+                ["signal_key", "window_start_ms"],
                 ["last_event_ms"],
                 ["total_cars"],
                 query_id=checkpoint,
+                fixed=["signal_id"],
                 note=seen_now,
                 extra_appends=[(too_late, TOO_LATE), (rejected, QUARANTINE)],
             )

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import check
-from runnel.plans import signals
+from oracle import assert_same_bag, check
+from runnel.plans import outputs, signals
+from runnel.plans.events import parse_event_feed
 from runnel.session import scratch_path
 from runnel.sinks import jdbc
-from runnel.streaming import jobs, words
+from runnel.streaming import events, jobs, words
 from runnel.streaming import signals as stream_signals
 
 
@@ -132,3 +133,26 @@ def test_hash_sink_last_write_per_field_wins(spark):
     kv.hset_batch(second, 1, url, "H", "word", "count", query_id="q", order="seq")
     got = sorted((r.field, r.value) for r in kv.read_hash(spark, url, "H").collect())
     assert got == [("hello", "5"), ("world", "1")]
+
+
+@pytest.mark.parametrize("rows_per_batch", [100, 1])
+def test_signals_that_differ_in_spaces_or_case_keep_their_own_totals(spark, rows_per_batch):
+    folder, long = scratch_path(spark, "exact_feed"), "L" * 40_000  # made-up readings
+    lines = [f"{name},{n},1000" for n, name in enumerate(["A", "A ", "a", long, "A "], 1)]
+    rows = [(n, None, line) for n, line in enumerate(lines)]
+    spark.createDataFrame(rows, "seq bigint, arrival_ts timestamp, line string").write.parquet(f"{folder}/signal_feed.parquet")
+    got = stream_signals.late_window_totals_to_table(spark, folder, rows_per_batch=rows_per_batch)
+    assert {r.signal_id: r.total_cars for r in got.collect()} == {"A": 1, "A ": 7, "a": 3, long: 4}
+
+
+def test_broken_payloads_are_set_aside_by_the_stream(spark, odd_dir):
+    work = scratch_path(spark, "enrich")
+    events.enrich_events_stream(spark, odd_dir, work_dir=work, rows_per_batch=400)
+    expected = parse_event_feed(spark.read.parquet(f"{odd_dir}/event_feed.parquet"))[1]
+    assert_same_bag(spark.read.parquet(f"{work}/rejected").drop("batch").collect(), expected.collect())
+    assert expected.count() > 0
+
+
+def test_observed_count_is_stored_beside_the_rows(spark, small_dir):
+    path = scratch_path(spark, "observed")
+    assert outputs.observed_line_count(spark, small_dir, path).count() == outputs.rows_written(spark, path) > 0
