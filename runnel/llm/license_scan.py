@@ -9,6 +9,7 @@ holder, may interrupt a rule. SPDX tags name their licences themselves.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from importlib.resources import files
 
 import pandas as pd
@@ -174,6 +175,24 @@ for _n, _rule in enumerate(RULES):
     STARTING.setdefault(_rule[1][0], []).append(_n)
 
 
+#: No known sentence has more words, unless it names a holder; a list number may stand before it.
+LONGEST = max(len(sentence.split()) for sentence in SENTENCES) + 1
+WORD = re.compile(r"[^\W_]+")
+NAMES_HOLDER = re.compile(r"\W*(?:\d+\W+)?neither\W+the\W+names?\W+of\b", re.IGNORECASE)
+
+
+def beginnings(text: str, start: int, end: int) -> list[int]:
+    """Where a known sentence that ends with this one can begin: at its start or on a new line.
+
+    Of lines with too many words after them, only the first one that leads up to a holder's name
+    counts, since such a name can be of any length.
+    """
+    lines = [start, *(m.end() for m in re.compile("\n").finditer(text, start, end))]
+    words = [m.start() for m in WORD.finditer(text, start, end)]
+    near = bisect_right(lines, words[-LONGEST - 1]) if len(words) > LONGEST else 0
+    return [*next(([n] for n in lines[:near] if NAMES_HOLDER.match(text, n, end)), []), *lines[near:]]
+
+
 def recognised(text: str) -> list[tuple[int, int, int, int]]:
     """Place among the sentences, identifier, start and end of each known sentence.
 
@@ -183,13 +202,12 @@ def recognised(text: str) -> list[tuple[int, int, int, int]]:
     for place, (start, end) in enumerate(sentences(text) if telling(text) else []):
         if not telling(text[start:end]):
             continue
-        while start >= 0:
-            known = SENTENCES.get(normalised(text[start:end]))
+        for begin in beginnings(text, start, end):
+            known = SENTENCES.get(normalised(text[begin:end]))
             if known is not None:
-                start += len(text[start:end]) - len(text[start:end].lstrip())
-                found.append((place, known, start, end))
+                begin += len(text[begin:end]) - len(text[begin:end].lstrip())
+                found.append((place, known, begin, end))
                 break
-            start = text.find("\n", start + 1, end)
     return found
 
 
