@@ -31,26 +31,25 @@ def test_union_keeps_duplicates_and_checks_types(spark):
 
 
 def test_fold_global_and_empty_input(spark):
-    df = spark.createDataFrame([("java", 1), ("java", 1), ("java", 1)], "w string, n int")
+    df = spark.createDataFrame([("tram", 4), ("bus", 3), ("tram", -2), ("ferry", 1)], "w string, n int")
     out = aggregates.fold_global(df, {"total": F.sum("n"), "rows": F.count(F.lit(1))}, guard="rows")
-    assert rows(out, "total", "rows") == [(3, 3)]
+    assert rows(out, "total", "rows") == [(6, 4)]
     empty = df.where("n > 5")
     assert aggregates.fold_global(empty, {"total": F.sum("n"), "rows": F.count(F.lit(1))}, guard="rows").count() == 0
 
 
 def test_first_per_key_and_distinct(spark):
-    df = spark.createDataFrame([("java", 1, 10), ("java", 2, 5), ("scala", 1, 7)], "w string, n int, seq long")
-    assert rows(aggregates.first_per_key(df, "w", "seq"), "w", "n") == [("java", 2), ("scala", 1)]
+    df = spark.createDataFrame([("north", 8, 31), ("north", 6, 12), ("north", 8, 40), ("south", 3, 20)], "w string, n int, seq long")
+    assert rows(aggregates.first_per_key(df, "w", "seq"), "w", "n") == [("north", 6), ("south", 3)]
     assert df.select("w", "n").distinct().count() == 3
 
 
 def test_extreme_rows_tie_break(spark):
-    data = [(1, "yuwen", 90.0), (2, "shuxue", 20.0), (3, "yingyu", 30.0), (4, "wuli", 40.0),
-            (5, "yuwen", 50.0), (6, "wuli", 60.0), (7, "yuwen", 70.0), (8, "wuli", 40.0), (9, "wuli", None)]
+    data = [(11, "tea", 12.5), (12, "tea", 3.0), (13, "coffee", 3.0), (14, "tea", 3.0), (15, "coffee", None), (16, "tea", 14.0)]
     df = spark.createDataFrame(data, "id long, subject string, score double")
     out = aggregates.extreme_rows(df, "subject", "score", ["id"], tiebreak="id")
     assert rows(out, "subject", "min_id", "max_id") == [
-        ("shuxue", 2, 2), ("wuli", 4, 6), ("yingyu", 3, 3), ("yuwen", 5, 1)
+        ("coffee", 13, 13), ("tea", 12, 16)
     ]
 
 
@@ -85,14 +84,14 @@ def test_outer_joins_fill_only_missing_rows(spark):
 
 
 def test_lookup_never_adds_rows_and_fills_unknown(spark):
-    scores = spark.createDataFrame([(1, "yuwen", 50), (2, "shuxue", 70), (3, "yingyu", 86), (9, "x", 1)],
+    scores = spark.createDataFrame([(21, "rowing", 4), (22, "chess", 9), (27, "judo", 1)],
                                    "sid int, subject string, score int")
-    students = spark.createDataFrame([(1, "Abel"), (2, "Bea"), (3, "Cy"), (3, "Cyrus"), (4, None)],
+    students = spark.createDataFrame([(21, "Abel"), (22, "Cy"), (22, "Cyrus"), (23, None)],
                                      "id int, name string")
     out = joins.lookup(scores, students, "sid", "id", "name", "name", order=None)
-    assert out.count() == 4
+    assert out.count() == 3
     got = dict(rows(out, "sid", "name"))
-    assert got[1] == "Abel" and got[9] == "null" and got[3] in ("Cy", "Cyrus")
+    assert got[21] == "Abel" and got[27] == "null" and got[22] in ("Cy", "Cyrus")
 
 
 def test_lookup_last_duplicate_wins_with_order(spark):
@@ -194,23 +193,24 @@ def test_connect_maps_each_side(spark):
 
 # --- count windows, running state, sessions ----------------------------------------------
 
-TRAFFIC = [(9, 3), (9, 2), (9, 7), (4, 9), (2, 6), (1, 5), (2, 3), (5, 7), (5, 4)]
+#: Visitors counted at the gates of a park, made up for the test.
+VISITORS = [("west", 4), ("east", 1), ("west", 10), ("west", 0), ("east", 6), ("west", 5), ("north", 8), ("west", 2), ("west", 7)]
 
 
-def traffic(spark):
-    return spark.createDataFrame([(i + 1, n, c) for i, (n, c) in enumerate(TRAFFIC)], "seq long, num int, cnt int")
+def visitors(spark):
+    return spark.createDataFrame([(10 * i, gate, n) for i, (gate, n) in enumerate(VISITORS)], "seq long, gate string, cnt int")
 
 
 def test_running_sum_per_record(spark):
-    out = running.running_sum(traffic(spark), ["num"], "seq", "cnt", "r", rows_per_bucket=2)
-    assert [r.r for r in out.orderBy("seq").collect()] == [3, 5, 12, 9, 6, 5, 9, 7, 11]
+    out = running.running_sum(visitors(spark), ["gate"], "seq", "cnt", "r", rows_per_bucket=2)
+    assert [r.r for r in out.orderBy("seq").collect()] == [4, 1, 14, 14, 7, 19, 8, 21, 28]
 
 
 def test_count_windows(spark):
-    t = traffic(spark)
-    assert windows.count_window_sums(t, ["num"], "seq", "cnt", 5).count() == 0
-    slid = windows.sliding_count_sums(t, ["num"], "seq", "cnt", 5, 3)
-    assert rows(slid, "num", "total") == [(9, 12)]
+    t = visitors(spark)
+    assert rows(windows.count_window_sums(t, ["gate"], "seq", "cnt", 5), "gate", "total") == [("west", 21)]
+    slid = windows.sliding_count_sums(t, ["gate"], "seq", "cnt", 5, 3)
+    assert rows(slid, "gate", "total") == [("west", 14), ("west", 24)]
     one = spark.createDataFrame([(i, "k", i) for i in range(1, 13)], "seq long, k string, v int")
     assert [r.total for r in windows.count_window_sums(one, ["k"], "seq", "v", 5, rows_per_bucket=3).orderBy("window_no").collect()] == [15, 40]
     got = windows.sliding_count_sums(one, ["k"], "seq", "v", 5, 3, rows_per_bucket=4).orderBy("at_seq").collect()
@@ -223,10 +223,10 @@ def test_running_max_initial_value_and_map_counts(spark):
     assert [r.m for r in with_zero.orderBy("seq").collect()] == [0, 3, 3, 7]
     true_max = running.running_max(df, ["key"], "seq", "v", "m")
     assert [r.m for r in true_max.orderBy("seq").collect()] == [-5, 3, 3, 7]
-    pairs = [("java", 1), ("python", 3), ("java", 2), ("scala", 2), ("python", 1), ("java", 1), ("scala", 2)]
+    pairs = [("red", 5), ("blue", 2), ("red", -1), ("blue", 2), ("green", 0), ("red", 6)]
     kv = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(pairs)], "seq long, key string, v int")
     sums = running.running_sum(kv, ["key"], "seq", "v", "s")
-    assert [r.s for r in sums.orderBy("seq").collect()] == [1, 3, 3, 2, 4, 4, 4]
+    assert [r.s for r in sums.orderBy("seq").collect()] == [5, 2, 4, 4, 0, 10]
 
 
 def test_running_max_by_earliest_wins_ties(spark):
@@ -378,14 +378,14 @@ def test_lateness_partition_property(spark):
 
 
 def test_reduce_by_key_with_user_function(spark):
-    data = [("java", 1), ("java", 1), ("scala", 1), ("java", 2), (None, 5)] * 7
+    data = [("oak", 2), ("fir", 7), ("oak", 3), (None, 4)] * 5
     df = spark.createDataFrame(data, "word string, n long").repartition(3)
 
     def add(a, b):
         return (a[0] + b[0],)
 
     out = aggregates.reduce_by_key(df, "word", ["n"], add, "word string, n long")
-    assert {r.word: r.n for r in out.collect()} == {"java": 28, "scala": 7, None: 35}
+    assert {r.word: r.n for r in out.collect()} == {"oak": 25, "fir": 35, None: 20}
 
 
 def test_reduce_groups_sees_whole_group(spark):

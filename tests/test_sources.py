@@ -70,8 +70,8 @@ def test_csv_typed_reads_nulls_and_fails_on_malformed_rows(spark):
 
 
 def test_collections(spark):
-    m = collection.from_mapping(spark, {"1": "beijing", "2": ""})
-    assert sorted(tuple(r) for r in m.collect()) == [("1", "beijing"), ("2", "")]
+    m = collection.from_mapping(spark, {"a7": "Millbrook", "b": ""})
+    assert sorted(tuple(r) for r in m.collect()) == [("a7", "Millbrook"), ("b", "")]
     lists = collection.from_lists(spark, [[1, 2, 3], [4]])
     assert sorted(r.value for r in lists.collect()) == [[1, 2, 3], [4]]
     assert collection.sequence(spark, 1, 10).count() == 10
