@@ -4,8 +4,9 @@ Two models give the probability of each character after the three before it: one
 toxic texts, one from ordinary ones. Both discount their counts. The ordinary model leaves the
 rest to a shared one of all documents, and the toxic model, which has fewer texts, to the
 ordinary one, so a spelling that neither label has seen weighs nothing. A text's score comes
-from the mean log ratio of the two and from its length, calibrated on documents that the counts
-have not seen.
+from the mean log ratio of the two, from the ratios of its most telling words, which a long text
+would otherwise drown, and from its length, calibrated on documents that the counts have not
+seen. Words are compared without the marks and digits that decorate them.
 
 The shared model counts in how many different words of the corpus a spelling occurs. Those
 tables grow with the corpus and stay distributed; only what the labelled documents spell is
@@ -14,6 +15,7 @@ looked up in them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -32,15 +34,25 @@ DISCOUNT = 0.75
 HELD = 1 << 20
 #: The last three units of a gram.
 ENDING = np.uint64((1 << 16 * (ORDER - 1)) - 1)
+#: The three blanks before a word's first unit.
+OPENING = np.uint64(0x0020_0020_0020)
+#: Digits and punctuation: ASCII, Latin-1, general, CJK and full-width.
+MARKS = re.compile("[!-@\\[-`{-~\u00a1-\u00bf\u2010-\u205e\u3000-\u303f\uff01-\uff20]+")
+#: How many of a text's most telling words count on their own.
+TELLING = 3
+
+
+def words(text: str | None) -> list[str]:
+    """A text's words in lower case, without digits and punctuation."""
+    return MARKS.sub(" ", (text or "").lower()).split()
 
 
 def grams(text: str | None, block: int = 1 << 20) -> Iterator[np.ndarray]:
     """The grams within a text's words, block by block: four UTF-16 units in one number each.
 
-    Words are in lower case with blanks around them, so a word has a gram for each of its units
-    and one for its end.
+    The words have blanks around them, so a word has a gram for each of its units and one for its end.
     """
-    units = np.frombuffer(GAP.join(["", *(text or "").lower().split(), ""]).encode("utf-16-le"), "<u2")
+    units = np.frombuffer(GAP.join(["", *words(text), ""]).encode("utf-16-le"), "<u2")
     for start in range(0, len(units) - ORDER + 1, block):
         s = units[start : start + block + ORDER - 1].astype(np.uint64)
         n = len(s) - ORDER + 1
@@ -82,11 +94,11 @@ def word_spellings(docs: DataFrame) -> DataFrame:
     Unlike the characters that can stand before them, words never run out as a corpus grows.
     """
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         met: set[str] = set()
         for batch in batches:
             for text in batch["text"]:
-                met.update((text or "").lower().split())
+                met.update(words(text))
                 if len(met) > HELD:
                     yield pd.DataFrame({"text": list(met)})
                     met.clear()
@@ -98,7 +110,7 @@ def word_spellings(docs: DataFrame) -> DataFrame:
                 ending, n = np.unique(met & ENDING, return_counts=True)
                 yield pd.DataFrame({"ending": ending.view(np.int64), "n": n})
 
-    spelled = docs.select("text").mapInPandas(words, "text string").distinct().mapInPandas(endings, "ending bigint, n bigint")
+    spelled = docs.select("text").mapInPandas(distinct_words, "text string").distinct().mapInPandas(endings, "ending bigint, n bigint")
     return spelled.groupBy("ending").agg(F.sum("n").alias("n_words"))
 
 
@@ -130,21 +142,36 @@ class ToxicityModel:
     ratios: np.ndarray
     contexts: np.ndarray
     context_ratios: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
-
-    def inputs(self, text: str | None) -> tuple[float, float]:
-        """The mean log ratio of a text's characters, and the logarithm of their number."""
-        total, n = 0.0, 0
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(TELLING + 3))
+
+    def log_ratios(self, g: np.ndarray) -> np.ndarray:
+        """The log ratio of each gram; one without counts has what its context hands down."""
+        order = np.argsort(g)  # neighbours are found faster
+        g = g[order]
+        at = np.minimum(np.searchsorted(self.grams, g), len(self.grams) - 1)
+        known = self.grams[at] == g
+        found = np.where(known, self.ratios[at], 0.0)
+        context = g[~known] >> np.uint64(16)
+        at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
+        found[~known] = np.where(self.contexts[at] == context, self.context_ratios[at], 0.0)
+        ratios = np.empty_like(found)
+        ratios[order] = found
+        return ratios
+
+    def inputs(self, text: str | None) -> list[float]:
+        """The mean log ratio of a text's characters, the logarithm of their number, and the
+        log ratios of the most telling words, greatest first and 0 at least."""
+        total, n, highest, word = 0.0, 0, np.zeros(TELLING), 0.0
         for g in grams(text):
-            g.sort()  # neighbours are found faster
-            at = np.minimum(np.searchsorted(self.grams, g), len(self.grams) - 1)
-            known = self.grams[at] == g
-            total += float(self.ratios[at[known]].sum())
-            context = g[~known] >> np.uint64(16)
-            at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-            total += float(self.context_ratios[at[self.contexts[at] == context]].sum())
+            ratios = self.log_ratios(g)
+            total += float(ratios.sum())
             n += len(g)
-        return total / max(n, 1), float(np.log1p(n))
+            # The last word of a block may go on in the next one.
+            sums = np.add.reduceat(np.append(word, ratios), np.append(0, np.flatnonzero(g >> np.uint64(16) == OPENING) + 1))
+            word = float(sums[-1])
+            highest = np.sort(np.append(highest, sums[:-1]))[-TELLING:]
+        highest = np.sort(np.append(highest, word))[-TELLING:]
+        return [total / max(n, 1), float(np.log1p(n)), *highest[::-1].tolist()]
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, [*self.inputs(text), 1.0]), -500, 500))))
@@ -185,11 +212,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> Toxi
     ordinary, _ = backed_off(known["ordinary"].to_numpy(), context, known["shared"].to_numpy())
     toxic, handed = backed_off(known["toxic"].to_numpy(), context, ordinary)
     model = ToxicityModel(gram, np.log(toxic / ordinary), contexts, np.log(handed))
-    inputs = F.pandas_udf(lambda texts: pd.DataFrame([model.inputs(t) for t in texts], columns=["ratio", "length"]), "ratio double, length double")
-    seen = rows.where(fold(F.col("doc_id")) == 1).select(inputs("text").alias("x"), "label").select("x.*", "label").toPandas()
+    inputs = F.pandas_udf(lambda texts: pd.Series([model.inputs(t) for t in texts], dtype=object), "array<double>")
+    seen = rows.where(fold(F.col("doc_id")) == 1).select(inputs("text").alias("inputs"), "label").toPandas()
     if seen["label"].nunique() < 2:
         return None
-    model.weights = calibrated(seen[["ratio", "length"]].to_numpy(), seen["label"].to_numpy())
+    model.weights = calibrated(np.stack(seen["inputs"]), seen["label"].to_numpy())
     return model
 
 

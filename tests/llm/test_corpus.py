@@ -269,6 +269,22 @@ def test_short_and_foreign_toxic_texts(spark):
     assert min(map(model.score, ("You zwaxxik", "дурзак", rows[0][1]))) > 0.5 > max(map(model.score, ("добрый", rows[1][1], "", None)))
 
 
+def test_few_decorated_toxic_words_in_long_texts(spark):
+    rows, labels = [], []
+    for i in range(600):
+        words = invented(i, 400).split()
+        if i % 3 == 0:  # invented insults, some of them shouted
+            words[20], words[200], words[390] = ("ZWAXXIK!!", "zwaxxik,", "vujjok***") if i % 2 else ("vujjok", "(Zwaxxik)", "vujjok###")
+        rows.append((i, " ".join(words), "en", "s", ""))
+        labels.append((i, 1, int(i % 3 == 0)))
+    table, known = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    held = toxicity.scored_toxicity(table, known).where("held_out").toPandas()
+    assert (held["predicted"] == (held["doc_id"] % 3 == 0)).mean() > 0.97
+    model = toxicity.fit_toxicity(table, known)
+    once, often = model.inputs("vujjok " * 3), model.inputs("vujjok " * 200_000)  # more than one block
+    assert np.allclose(once[2:], often[2:]) and np.isclose(once[0], often[0]) and once[2] > 5
+
+
 def test_learned_scores_on_held_out_documents(spark, docs, empty):
     rows, labels = [], []
     for i in range(600):
