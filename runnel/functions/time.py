@@ -29,3 +29,10 @@ def window_start_ms(ms: Column | str, size_ms: int) -> Column:
     """Start of the epoch-aligned tumbling window of ``size_ms`` containing ``ms``."""
     ms = _col(ms)
     return (ms - F.pmod(ms, F.lit(size_ms).cast("bigint"))).cast("bigint")
+
+
+def utc_text_seconds(text: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text in UTC as epoch seconds, whatever the session's time zone; NULL if it isn't a valid time."""
+    text = _col(text)
+    whole = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), F.concat(text, F.lit("Z")))
+    return F.unix_seconds(F.try_to_timestamp(whole, F.lit("yyyy-MM-dd HH:mm:ssX")))

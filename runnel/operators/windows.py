@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runnel.operators.scan import measure_buckets, rows_per_bucket_setting, prefix_aggregate, row_number_by
@@ -79,6 +79,16 @@ def event_sessions(
     return out.drop("__start")
 
 
+def runs_where(df: DataFrame, by: Sequence[str], order: Sequence[str], condition: Column, name: str = "run", **kw) -> DataFrame:
+    """The rows that meet ``condition``, with ``name`` equal for those that follow each other directly.
+
+    Rows are ordered by ``order`` within ``by``; a row that doesn't meet the condition ends a run. A run
+    is numbered by the rows before it that don't, counted by a scan that spreads a busy key over tasks.
+    """
+    others = F.when(F.coalesce(condition, F.lit(False)), None).otherwise(1)
+    return prefix_aggregate(df, by, order, {name: ("count", others)}, **kw).where(condition)
+
+
 def apply_per_window(
     df: DataFrame,
     by: Sequence[str],

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.parse import user_event
+from runnel.functions.time import utc_text_seconds
 from runnel.operators import enrich, running
 from runnel.operators.funnel import stages_reached
 from runnel.session import scratch_path
@@ -122,6 +123,12 @@ SELECT seq, user_id, event_type,
 FROM events WHERE user_id IS NOT NULL AND event_type IS NOT NULL"""
 
 
+def product_events(spark: SparkSession, folder: str) -> DataFrame:
+    """``user_id, product_id, event_type, at`` (epoch seconds) of events with a user, a product and a valid time."""
+    e = events(spark, folder).where("user_id is not null and product_id <> 0")
+    return e.select("user_id", "product_id", "event_type", utc_text_seconds("event_time").alias("at")).where("at is not null")
+
+
 FUNNEL = ("browse", "cart", "purchase")
 
 
@@ -131,9 +138,7 @@ def product_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     A step counts from the earliest event at or after the step before. Events without a user, a
     product or a valid time are left out.
     """
-    time = F.when(F.col("event_time").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), F.col("event_time"))
-    e = events(spark, folder).where("user_id is not null and product_id <> 0 and event_type is not null")
-    timed = e.select("product_id", "user_id", "event_type", F.unix_seconds(F.try_to_timestamp(time, F.lit("yyyy-MM-dd HH:mm:ss"))).alias("at"))
+    timed = product_events(spark, folder).where("event_type is not null")
     reached = stages_reached(timed, ["product_id", "user_id"], "at", "event_type", FUNNEL)
     counts = [F.count_if(F.col("stage") > n).alias(name) for n, name in enumerate(("browsers", "carters", "buyers"))]
     return reached.groupBy("product_id").agg(*counts).where("browsers > 0")

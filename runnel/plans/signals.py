@@ -533,3 +533,29 @@ SELECT signal_id, count(*) AS readings, count(*) - count(DISTINCT line) AS repea
        CAST(coalesce(sum(cars) FILTER (lateness = 'too_late'), 0) AS BIGINT) AS lost_cars,
        min(delay_ms) FILTER (place >= (n * 99 + 99) // 100) AS p99_delay_ms, max(delay_ms) AS max_delay_ms
 FROM ranked GROUP BY signal_id"""
+
+
+HEAVY_CARS = 8
+
+
+def signal_traffic_jams(spark: SparkSession, folder: str) -> DataFrame:
+    """Jams per signal: runs of two or more readings by event time that all report more than eight cars.
+
+    Repeated readings count once, so neither resent lines nor the order of arrival change a jam.
+    """
+    distinct = readings(spark, folder).select("signal_id", "cars", "event_ms").distinct()
+    heavy = windows.runs_where(distinct, ["signal_id"], ["event_ms", "cars"], F.col("cars") > HEAVY_CARS)
+    jams = heavy.groupBy("signal_id", "run").agg(
+        F.min("event_ms").alias("start_ms"), F.max("event_ms").alias("end_ms"), F.count("*").alias("readings"),
+        F.max("cars").alias("peak_cars"), F.sum(F.col("cars").cast("bigint")).alias("total_cars"),
+    )
+    return jams.where("readings > 1").drop("run")
+
+
+SIGNAL_TRAFFIC_JAMS_SQL = f"""WITH {READINGS_CTE},
+d AS (SELECT DISTINCT signal_id, cars, event_ms FROM readings),
+r AS (SELECT *, row_number() OVER (PARTITION BY signal_id ORDER BY event_ms, cars)
+              - row_number() OVER (PARTITION BY signal_id, cars > 8 ORDER BY event_ms, cars) AS run FROM d)
+SELECT signal_id, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS readings, max(cars) AS peak_cars,
+       CAST(sum(cars) AS BIGINT) AS total_cars
+FROM r WHERE cars > 8 GROUP BY signal_id, run HAVING count(*) > 1"""
