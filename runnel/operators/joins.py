@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType, StringType
 from runnel.functions.format import NULL_TEXT
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-HINTS = ("auto", "broadcast_left", "broadcast_right", "shuffle_hash_left", "shuffle_hash_right", "merge")
+HINTS = ("auto", "broadcast_if_small", "broadcast_left", "broadcast_right", "shuffle_hash_left", "shuffle_hash_right", "merge")
 
 
 def payload_bytes(df: DataFrame) -> int:
@@ -66,13 +66,16 @@ def hinted_join(
     """Equi-join under a chosen physical strategy.
 
     ``auto`` leaves the choice to the optimizer; ``broadcast_*`` and ``shuffle_hash_*``
-    hint the named side (the side that is broadcast or hashed); ``merge`` asks for a
-    sort-merge join. The rows are the same whichever strategy runs.
+    hint the named side (the side that is broadcast or hashed); ``broadcast_if_small``
+    broadcasts the right side if its measured size allows; ``merge`` asks for a sort-merge
+    join. The rows are the same whichever strategy runs.
     """
     if strategy not in HINTS:
         raise ValueError(f"strategy must be one of {HINTS}")
     if strategy == "auto":
         return left.join(right, on, how)
+    if strategy == "broadcast_if_small":
+        return left.join(checked_broadcast(right), on, how)
     kind, _, side = strategy.rpartition("_")
     if strategy == "merge":
         return left.hint("merge").join(right, on, how)
@@ -119,10 +122,7 @@ def lookup(
 def cross_with_small(big: DataFrame, small: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Every row of ``big`` paired with every row of ``small``.
 
-    The output is ``|big| x |small|`` rows by definition; the small side must fit a
-    broadcast (checked) so the product is formed task-locally without a shuffle of ``big``.
+    The output is ``|big| x |small|`` rows by definition. If the small side's measured size allows
+    a broadcast, the product is formed task-locally; otherwise pairs of partitions are combined.
     """
-    size = payload_bytes(small)
-    if size > max_bytes:
-        raise ValueError(f"cross product side is {size} bytes, above the {max_bytes} byte limit")
-    return big.crossJoin(F.broadcast(small))
+    return big.crossJoin(checked_broadcast(small, max_bytes))

@@ -39,13 +39,12 @@ def rebalanced(df: DataFrame, n: int) -> DataFrame:
 def partition_profile(df: DataFrame, n: int, key: str) -> DataFrame:
     """Rows and distinct keys per partition when ``df`` is hash-partitioned by ``key`` into ``n``.
 
-    Shows the skew a hash layout would give. Each key lies in one partition, so distinct
-    keys are counted within a partition after the shuffle without a second exchange.
+    Shows the skew a hash layout would give, without laying the rows out: they are counted per
+    key, combined before the shuffle, and a key's partition follows from its hash.
     """
-    tagged = df.select(key).repartition(n, key).withColumn("partition_id", F.spark_partition_id())
-    return tagged.groupBy("partition_id").agg(
-        F.count(F.lit(1)).alias("readings"), F.count_distinct(key).alias("signals")
-    )
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    partition = F.pmod(F.hash(key), F.lit(n)).alias("partition_id")
+    return per_key.groupBy(partition).agg(F.sum("rows").alias("readings"), F.count(key).alias("signals"))
 
 
 def partition_sizes(df: DataFrame) -> DataFrame:

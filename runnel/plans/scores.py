@@ -110,7 +110,7 @@ SELECT s.score_id, s.student_id, s.subject_id, j.subject_name, s.score
 FROM exam_scores s JOIN subjects j ON s.subject_id = j.subject_id"""
 
 
-def score_subject_join_hinted(spark: SparkSession, folder: str, strategy: str = "broadcast_right") -> DataFrame:
+def score_subject_join_hinted(spark: SparkSession, folder: str, strategy: str = "broadcast_if_small") -> DataFrame:
     """The score-subject join under a chosen physical strategy (see ``joins.hinted_join``)."""
     scores = _scores(spark, folder)
     subjects = read_table(spark, folder, "subjects").select("subject_id", "subject_name")

@@ -42,16 +42,13 @@ def _codes_without_students(students: DataFrame, cities: DataFrame) -> DataFrame
 def student_city_right_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every code with its matching students (city side first); ``null`` text for codes no student has.
 
-    When the city table's measured size allows a broadcast, matched rows come from a
-    broadcast inner join and unmatched codes from an anti join, so a code shared by a huge
-    share of the students cannot skew a shuffle. Otherwise a plain right outer join runs.
+    Matched rows come from an inner join and unmatched codes from an anti join. When the city
+    table's measured size allows a broadcast, a code shared by a huge share of the students
+    cannot skew a shuffle.
     """
     s = read_table(spark, folder, "students").select("student_id", "name", "city_code")
     c = read_table(spark, folder, "city_codes")
     small = joins.checked_broadcast(c)
-    if small is c:
-        j = joins.outer_join_filled(s, c, "city_code", "code", "right")
-        return j.select("code", "city", "student_id", joins.fill_if_absent(F.col("name"), "__left_hit").alias("name"))
     matched = s.join(small, s["city_code"] == small["code"], "inner").select("code", "city", "student_id", "name")
     unmatched = _codes_without_students(s, c).select(
         "code", "city", F.lit(None).cast("bigint").alias("student_id"), F.lit(NULL_TEXT).alias("name")
@@ -67,21 +64,12 @@ FROM students s RIGHT JOIN city_codes c ON s.city_code = c.code"""
 def student_city_full_join(spark: SparkSession, folder: str) -> DataFrame:
     """Students and codes fully outer-joined; the key comes from whichever side exists.
 
-    Like the right join: a broadcast left join for the students plus an anti join for the
-    codes no student has, when the city table's measured size allows a broadcast.
+    Like the right join: a left join for the students plus an anti join for the codes no
+    student has; the city table is broadcast when its measured size allows.
     """
     s = read_table(spark, folder, "students").select("student_id", "name", "city_code")
     c = read_table(spark, folder, "city_codes")
     small = joins.checked_broadcast(c)
-    if small is c:
-        j = joins.outer_join_filled(s, c, "city_code", "code", "full")
-        code = F.when(F.col("__left_hit").isNotNull(), F.col("city_code")).otherwise(F.col("code"))
-        return j.select(
-            code.alias("code"),
-            "student_id",
-            joins.fill_if_absent(F.col("name"), "__left_hit").alias("name"),
-            joins.fill_if_absent(F.col("city"), "__right_hit").alias("city"),
-        )
     students = joins.outer_join_filled(s, small, "city_code", "code", "left").select(
         F.col("city_code").alias("code"),
         "student_id",

@@ -120,12 +120,11 @@ def test_hinted_join_uses_requested_strategy(spark, strategy, marker):
     assert rows(hinted, "id", "name") == rows(plain, "id", "name")
 
 
-def test_cross_with_small_checks_size(spark):
+def test_cross_with_small_pairs_all_rows_at_any_size(spark):
     s = spark.createDataFrame([(i,) for i in range(4)], "sid int")
     subj = spark.createDataFrame([(1, "Botany"), (2, "Choir"), (3, "陶芸"), (4, "Géologie")], "id int, name string")
     assert joins.cross_with_small(s, subj).count() == 16
-    with pytest.raises(ValueError):
-        joins.cross_with_small(s, subj, max_bytes=10)
+    assert rows(joins.cross_with_small(s, subj, max_bytes=10), "sid", "id") == rows(joins.cross_with_small(s, subj), "sid", "id")
 
 
 def test_home_levels(spark):
@@ -170,6 +169,8 @@ def test_partition_profile_laws(spark):
     assert sum(r.readings for r in prof) == 300
     assert sum(r.signals for r in prof) == df.select("signal").distinct().count()
     assert max(r.readings for r in prof) >= 100
+    laid_out = layout.hash_partitioned(df, 4, "signal").groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("signal"))
+    assert sorted(map(tuple, prof)) == sorted(map(tuple, laid_out.collect()))
 
 
 def test_split_and_select_routes(spark):
