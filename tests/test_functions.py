@@ -5,6 +5,7 @@ from __future__ import annotations
 from runnel.functions.format import record_text, tuple_text
 from runnel.functions.parse import json_object, signal_reading, user_event
 from runnel.functions.text import code_point_length, space_tokens
+from runnel.functions.time import utc_text_seconds
 
 
 def test_space_tokens_edge_cases(spark):
@@ -98,3 +99,15 @@ def test_record_text_formats(spark):
     assert got == ["Student(7,Ana Rosk,19)", "Student(8,null,null)"]
     t = spark.createDataFrame([("hello", 3)], "w string, c long").select(tuple_text("w", "c").alias("v")).first().v
     assert t == "(hello,3)"
+
+
+def test_utc_text_in_any_session_time_zone(spark):
+    texts = ["2026-03-08 02:30:00", "2026-03-08 2:30:00", "2026-02-30 00:00:00", "2026-03-08 02:30:00 ", "", None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):  # where the first time doesn't exist
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found = spark.createDataFrame([(t,) for t in texts], "t string").select(utc_text_seconds("t")).collect()
+            assert [r[0] for r in found] == [1_772_937_000, None, None, None, None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
