@@ -6,48 +6,55 @@ micro-batch, and ends when the table is exhausted.
 
 How it works:
 
-1. ``prepare_replay`` computes, with a distributed prefix count over ``seq``, the ``seq`` of
-   every ``rows_per_batch``-th row. These batch boundaries (one value per micro-batch, a
-   tiny table) are written next to the query's checkpoint.
-2. The ``runnel_replay`` Python streaming source uses batch numbers as offsets. Batch k
-   covers ``seq`` in ``(bound[k-1], bound[k]]``. Spark stores the offsets in the query's
-   checkpoint, so a restarted query resumes after the last committed batch: nothing is
-   lost or repeated.
-3. Each micro-batch reads only the Parquet files whose ``seq`` statistics overlap its
-   range, one task per file, with the range pushed into the Parquet reader.
+1. ``prepare_replay`` counts, for every row, the rows before it in ``seq`` order. The count
+   gives the row's micro-batch, and the rows are written next to the query's checkpoint, one
+   folder per micro-batch. However the table's files are laid out, a row is read twice in all:
+   once here and once by its micro-batch. A small table lists the folders.
+2. The ``runnel_replay`` Python streaming source uses batch numbers as offsets. Spark stores
+   the offsets in the query's checkpoint, so a restarted query resumes after the last committed
+   batch: nothing is lost or repeated.
+3. Each micro-batch reads only the files of its own folder, one task per file, and of these
+   only the columns the job asks for.
+
+Every micro-batch has a fixed cost, so by default their size follows the table: an eighth of it,
+from ``LEAST_ROWS`` to ``MOST_ROWS``, which is what one task can hold if all rows have the same key.
 
 Python streaming sources have no admission control, so the source advances one batch per
 trigger and records the furthest batch it has offered in a cursor file; the cursor is
 written before Spark logs the offset, so after a restart it is never behind the log.
 
-The driver-side reader holds the boundary list (one value per micro-batch), so choose
-``rows_per_batch`` so that the number of batches stays modest (millions of rows per batch
-for very large tables). Files are read with Arrow, so their paths must be reachable from
-the executors (a shared or object-store file system).
+The written files are read with Arrow, so the shared folder must be reachable from the executors
+(a shared or object-store file system); the table itself is read by Spark.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
 
-from runnel.operators.scan import row_number_by
-from runnel.session import ensure_workers_import, local_path, scratch_path
+from runnel.operators.scan import DEFAULT_ROWS_PER_BUCKET, measure_buckets
+from runnel.session import ensure_workers_import, local_path, path_exists, scratch_path
 
 SOURCE_NAME = "runnel_replay"
+#: The largest and smallest default size of a micro-batch.
+MOST_ROWS, LEAST_ROWS = DEFAULT_ROWS_PER_BUCKET, 200_000
+#: Rows that a task reads.
+ROWS_PER_FILE = 250_000
 _registered: set[int] = set()
 
 
 class ReplayPartition(InputPartition):
-    """One Parquet file and the ``seq`` range ``(lo, hi]`` a task reads from it."""
+    """One Parquet file that a task reads."""
 
-    def __init__(self, file: str, lo: int | None, hi: int):
-        super().__init__((file, lo, hi))
-        self.file, self.lo, self.hi = file, lo, hi
+    def __init__(self, file: str):
+        super().__init__(file)
+        self.file = file
 
 
 def _fs_and_path(path: str):
@@ -68,20 +75,18 @@ def _in_microseconds(column):
 
 
 class ReplayStreamReader(DataSourceStreamReader):
-    """Offsets are batch numbers; batch k covers ``seq`` in ``(bound[k-1], bound[k]]``."""
+    """Offsets are batch numbers; batch k is read from the k-th folder in ``seq`` order."""
 
     def __init__(self, options: dict, schema):
+        import pyarrow.parquet as pq
+
         self.options = options
         self.schema = schema
-        self.order = options["order"]
         bounds_fs, bounds_path = _fs_and_path(options["bounds"])
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(bounds_path, filesystem=bounds_fs)
-        self.bounds = sorted(table.column("bound").to_pylist())
+        table = pq.read_table(bounds_path, filesystem=bounds_fs, columns=["bound", "folder"])
+        self.folders = [row["folder"] for row in sorted(table.to_pylist(), key=lambda row: row["bound"])]
         self.cursor_fs, self.cursor_path = _fs_and_path(options["cursor"])
         self.cursor = self._load_cursor()
-        self.files = self._file_stats()
 
     def _load_cursor(self) -> int:
         try:
@@ -94,70 +99,43 @@ class ReplayStreamReader(DataSourceStreamReader):
         with self.cursor_fs.open_output_stream(self.cursor_path) as fh:
             fh.write(json.dumps({"batch": value}).encode())
 
-    def _file_stats(self) -> list[tuple[str, int | None, int | None]]:
-        """(file, min seq, max seq) of every Parquet file, from footers only."""
-        import pyarrow.dataset as ds
-
-        fs, path = _fs_and_path(self.options["path"])
-        out = []
-        for frag in ds.dataset(path, filesystem=fs, format="parquet").get_fragments():
-            lo = hi = None
-            meta = frag.metadata
-            col = meta.schema.names.index(self.order)
-            for rg in range(meta.num_row_groups):
-                st = meta.row_group(rg).column(col).statistics
-                if st is None or not st.has_min_max:
-                    lo, hi = None, None
-                    break
-                lo = st.min if lo is None else min(lo, st.min)
-                hi = st.max if hi is None else max(hi, st.max)
-            out.append((frag.path, lo, hi))
-        return out
-
     def initialOffset(self) -> dict:
         return {"batch": 0}
 
     def latestOffset(self) -> dict:
         self.cursor = max(self.cursor, self._load_cursor())
-        nxt = min(self.cursor + 1, len(self.bounds))
+        nxt = min(self.cursor + 1, len(self.folders))
         if nxt != self.cursor:
             self._save_cursor(nxt)
             self.cursor = nxt
         return {"batch": nxt}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-        s, e = int(start["batch"]), int(end["batch"])
-        if e <= s:
-            return []
-        lo = self.bounds[s - 1] if s > 0 else None
-        hi = self.bounds[e - 1]
+        import pyarrow.fs as pafs
+
         parts = []
-        for path, fmin, fmax in self.files:
-            if fmin is not None and (fmin > hi or (lo is not None and fmax <= lo)):
-                continue
-            parts.append(ReplayPartition(path, lo, hi))
+        for folder in self.folders[int(start["batch"]) : int(end["batch"])]:
+            fs, path = _fs_and_path(folder)
+            files = fs.get_file_info(pafs.FileSelector(path))
+            parts += [ReplayPartition(f.path) for f in files if f.path.endswith(".parquet")]
         return parts
 
     def read(self, partition: ReplayPartition) -> Iterator:
         import pyarrow as pa
-        import pyarrow.dataset as ds
+        import pyarrow.parquet as pq
 
-        fs, _ = _fs_and_path(self.options["path"])
-        cond = ds.field(self.order) <= partition.hi
-        if partition.lo is not None:
-            cond = cond & (ds.field(self.order) > partition.lo)
-        data = ds.dataset(partition.file, filesystem=fs, format="parquet")
+        fs, _ = _fs_and_path(self.options["bounds"])
         names = [f.name for f in self.schema.fields]
-        for batch in data.to_batches(columns=names, filter=cond):
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([_in_microseconds(c) for c in batch.columns], names=names)
+        with fs.open_input_file(partition.file) as file:
+            for batch in pq.ParquetFile(file).iter_batches(columns=names):
+                yield pa.RecordBatch.from_arrays([_in_microseconds(batch[name]) for name in names], names=names)
 
     def commit(self, end: dict) -> None:
         pass
 
 
 class ReplaySource(DataSource):
-    """Streaming source ``runnel_replay``: options ``path``, ``order``, ``bounds``, ``cursor``, ``schema``."""
+    """Streaming source ``runnel_replay``: options ``bounds``, ``cursor``, ``schema``."""
 
     @classmethod
     def name(cls) -> str:
@@ -179,46 +157,61 @@ def register(spark: SparkSession) -> None:
         _registered.add(key)
 
 
+def in_batches(rows: DataFrame, order: str, rows_per_batch: int | None) -> DataFrame:
+    """``rows`` with ``batch``, the micro-batch that each belongs to; rows of equal ``order`` share it.
+
+    Counts the rows before each one within ranges of ``order``, so that no task gets all of them.
+    """
+    buckets = measure_buckets(rows, order, DEFAULT_ROWS_PER_BUCKET, keyed=False)
+    if buckets is None:
+        return rows.where("false").withColumn("batch", F.lit(0).cast("bigint"))
+    placed = rows.where(F.col(order).isNotNull()).withColumn("__range", buckets.of(F.col(order)))
+    total, starts = 0, []
+    for row in sorted(placed.groupBy("__range").count().collect()):  # a few ranges
+        starts.append((row["__range"], total))
+        total += row["count"]
+    size = rows_per_batch or min(max(total // 8, LEAST_ROWS), MOST_ROWS)
+    within = Window.partitionBy("__range").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    start = F.broadcast(rows.sparkSession.createDataFrame(starts, "__range bigint, __start bigint"))
+    earlier = F.col("__start") + F.count(F.lit(1)).over(within)
+    return placed.join(start, "__range").select(*rows.columns, F.floor(earlier / size).alias("batch"))
+
+
 def prepare_replay(
-    spark: SparkSession, table_path: str, order: str = "seq", rows_per_batch: int = 10_000, work_dir: str | None = None
+    spark: SparkSession, table_path: str, order: str = "seq", rows_per_batch: int | None = None, work_dir: str | None = None
 ) -> dict[str, str]:
-    """Compute the batch boundaries of a table and return the source options.
+    """Lay a table out by micro-batch and return the source options.
 
-    ``work_dir`` (default: a new folder under the shared root) keeps the boundaries and the
-    cursor; pass the same folder when restarting a query on the same checkpoint. Rows added to the
-    table since then, after its last ``order`` value, get batches of their own.
+    ``work_dir`` (default: a new folder under the shared root) keeps the rows, the list of
+    batches and the cursor; pass the same folder when restarting a query on the same checkpoint. Rows
+    added to the table since then, after its last ``order`` value, get batches of their own.
     """
     work_dir = work_dir or scratch_path(spark, "replay")
     table = spark.read.parquet(table_path)
     bounds_path = f"{work_dir}/bounds"
-    fs, local = _fs_and_path(bounds_path)
-    try:
-        exists = fs.get_file_info(local).type.name != "NotFound"
-    except OSError:
-        exists = False
-    fresh = table.select(order)
-    if exists and (known := spark.read.parquet(bounds_path).agg(F.max("bound")).first()[0]) is not None:
-        fresh = fresh.where(F.col(order) > known)  # rows added since the last start
-    last = fresh.agg(F.max(order).alias("bound")).where("bound is not null")
-    if not exists or not last.isEmpty():
-        numbered = row_number_by(fresh, [], [order], "__n")
-        bounds = numbered.where(F.col("__n") % rows_per_batch == 0).select(F.col(order).alias("bound"))
-        bounds.unionByName(last).distinct().coalesce(1).write.mode("append").parquet(bounds_path)
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema.fields)
-    return {
-        "path": table_path,
-        "order": order,
-        "bounds": bounds_path,
-        "cursor": f"{work_dir}/cursor.json",
-        "schema": ddl,
-    }
+    listed = path_exists(spark, bounds_path)
+    fresh = table
+    if listed and (known := spark.read.parquet(bounds_path).agg(F.max("bound")).first()[0]) is not None:
+        fresh = table.where(F.col(order) > known)  # rows added since the last start
+    if not listed or not fresh.isEmpty():
+        rows_path = f"{work_dir}/rows-{uuid.uuid4().hex[:12]}"  # a start that fails leaves rows that no list names
+        rows = in_batches(fresh, order, rows_per_batch)
+        rows.write.partitionBy("batch").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(rows_path)
+        written = spark.read.schema(f"{order} bigint, batch bigint").parquet(rows_path)
+        lasts = written.groupBy("batch").agg(F.max(order).alias("bound")).collect()
+        bounds = [(row["bound"], f"{rows_path}/batch={row['batch']}") for row in lasts]
+        spark.createDataFrame(bounds, "bound bigint, folder string").coalesce(1).write.mode("append").parquet(bounds_path)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
+    return {"bounds": bounds_path, "cursor": f"{work_dir}/cursor.json", "schema": ddl}
 
 
 def replay_stream(spark: SparkSession, options: dict[str, str], columns: Sequence[str] | None = None) -> DataFrame:
     """The streaming DataFrame replaying the table described by ``prepare_replay``'s options."""
     register(spark)
+    if columns:
+        fields = StructType.fromDDL(options["schema"])
+        options = options | {"schema": ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in columns)}
     reader = spark.readStream.format(SOURCE_NAME)
     for k, v in options.items():
         reader = reader.option(k, v)
-    df = reader.load()
-    return df.select(*columns) if columns else df
+    return reader.load()

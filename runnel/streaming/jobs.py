@@ -13,18 +13,16 @@ from pyspark.sql import functions as F
 
 from runnel.sources.replay import prepare_replay, replay_stream
 from runnel.session import scratch_path
-from runnel.streaming.runner import run_until_exhausted
+from runnel.streaming.runner import adaptively, run_until_exhausted
 from runnel.tables import table_path
 
-DEFAULT_ROWS_PER_BATCH = 10_000
-
 
 def replay_to_parquet(
     spark: SparkSession,
     source_table: str,
     transform,
     work_dir: str,
-    rows_per_batch: int = DEFAULT_ROWS_PER_BATCH,
+    rows_per_batch: int | None = None,
     stop_after_batches: int | None = None,
 ) -> str:
     """Replay ``source_table``, apply ``transform`` and append to an exactly-once Parquet sink.
@@ -41,7 +39,7 @@ def replay_to_parquet(
 
 
 def stream_replay_bounded(
-    spark: SparkSession, folder: str, rows_per_batch: int = DEFAULT_ROWS_PER_BATCH, work_dir: str | None = None
+    spark: SparkSession, folder: str, rows_per_batch: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """``order_feed`` replayed as a stream in seq order, ``rows_per_batch`` rows a batch, to its end."""
     work_dir = work_dir or scratch_path(spark, "order_replay")
@@ -55,7 +53,7 @@ STREAM_REPLAY_BOUNDED_SQL = "SELECT seq, arrival_ts, order_id, user_id, money, c
 def resumable_offset_source(
     spark: SparkSession,
     folder: str,
-    rows_per_batch: int = DEFAULT_ROWS_PER_BATCH,
+    rows_per_batch: int | None = None,
     work_dir: str | None = None,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
@@ -85,6 +83,7 @@ def batch_seq_ranges(spark: SparkSession, folder: str, table: str, rows_per_batc
     stream = replay_stream(spark, options, ["seq"])
     out = f"{work_dir}/ranges"
 
+    @adaptively
     def record(batch: DataFrame, batch_id: int) -> None:
         summary = batch.agg(F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"), F.count(F.lit(1)).alias("rows"))
         summary.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)

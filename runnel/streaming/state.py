@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from runnel.session import path_exists
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows that several outputs need and read them back.
+
+    A cached frame keeps one partition for each shuffle partition, and each output of it as many
+    tasks and files; stored rows have as few as their size needs.
+    """
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class VersionedTable:
     """A table under ``path`` whose version ``n`` is what micro-batch ``n`` left."""
 

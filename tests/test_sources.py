@@ -54,6 +54,16 @@ def test_replay_reads_spark_files_and_rows_added_later(spark, tmp_path):
         assert sorted(tuple(r) for r in spark.read.parquet(path).selectExpr("seq", "unix_seconds(at)").collect()) == [(k, k) for k in range(first + 50)]
 
 
+def test_replay_of_a_large_table_takes_few_batches_that_read_only_their_rows(spark, tmp_path):
+    from runnel.sources.replay import ReplayStreamReader, prepare_replay
+
+    rows = spark.range(1_700_000).selectExpr("1700000 - id as seq", "id as other")
+    rows.repartition(3).write.parquet(str(tmp_path / "feed"))  # rows of all times in every file
+    reader = ReplayStreamReader(prepare_replay(spark, str(tmp_path / "feed"), work_dir=str(tmp_path / "work")), None)
+    bounds = [spark.read.parquet(folder).selectExpr("min(seq)", "max(seq)", "count(1)").first() for folder in reader.folders]
+    assert [tuple(b) for b in bounds] == [(k * 212_500 + 1, (k + 1) * 212_500, 212_500) for k in range(8)]
+
+
 def test_csv_typed_reads_nulls_and_fails_on_malformed_rows(spark):
     folder = tempfile.mkdtemp(prefix="runnel-csv-")
     with open(os.path.join(folder, "ok.csv"), "w") as fh:
