@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from runnel.functions.time import millis_to_ts, window_start_ms
 from runnel.operators.scan import prefix_aggregate
 from runnel.session import path_exists, scratch_path
-from runnel.sources.replay import prepare_replay, replay_stream
-from runnel.streaming.runner import run_until_exhausted
+from runnel.sources.replay import MOST_ROWS, prepare_replay, replay_stream
+from runnel.streaming.runner import adaptively, run_until_exhausted
+from runnel.streaming.state import stored
 from runnel.tables import table_path
 
 WINDOW_MS = 5_000
 DELAY_MS = 2_000
-DEFAULT_ROWS_PER_BATCH = 50_000
 PARTIAL_SCHEMA = "user_id bigint, window_start_ms bigint, total_count bigint, max_money bigint, min_money bigint"
 
 WINDOW_PARTIALS_QUERY = """
@@ -54,7 +54,7 @@ def _emit(rows: DataFrame) -> DataFrame:
 def order_window_changelog(
     spark: SparkSession,
     folder: str,
-    rows_per_batch: int = DEFAULT_ROWS_PER_BATCH,
+    rows_per_batch: int | None = None,
     work_dir: str | None = None,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
@@ -69,11 +69,13 @@ def order_window_changelog(
             return state, seen
         return spark.createDataFrame([], PARTIAL_SCHEMA), None
 
+    @adaptively
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         state, seen_before = load_state(batch_id - 1)
         scanned = prefix_aggregate(
             batch.select("seq", "user_id", "money", "create_ms"), [], ["seq"],
-            {"__seen": ("max", F.col("create_ms"))}, inclusive=False, bounded_rows=rows_per_batch,
+            {"__seen": ("max", F.col("create_ms"))}, inclusive=False, bounded_rows=rows_per_batch or MOST_ROWS,
         )
         wm = F.greatest(F.col("__seen"), F.lit(seen_before).cast("bigint")) - DELAY_MS
         start = window_start_ms("create_ms", WINDOW_MS)
@@ -84,7 +86,8 @@ def order_window_changelog(
         merged = state.unionByName(partial).groupBy("user_id", "window_start_ms").agg(
             F.sum("total_count").alias("total_count"), F.max("max_money").alias("max_money"),
             F.min("min_money").alias("min_money"),
-        ).persist()
+        )
+        merged = stored(merged, f"{work_dir}/merged/v={batch_id}")
         batch_max = batch.agg(F.max("create_ms")).first()[0]
         known = [v for v in (seen_before, batch_max) if v is not None]
         seen_now = max(known) if known else None
@@ -92,7 +95,7 @@ def order_window_changelog(
         _emit(merged.where(closed)).write.mode("overwrite").parquet(f"{work_dir}/changes/batch={batch_id}")
         merged.where(~closed | F.lit(seen_now).isNull()).write.mode("overwrite").parquet(f"{work_dir}/open/v={batch_id}")
         spark.createDataFrame([(seen_now,)], "seen bigint").write.mode("overwrite").parquet(f"{work_dir}/seen/v={batch_id}")
-        merged.unpersist()
+        batch.unpersist()
 
     options = prepare_replay(spark, table_path(folder, "order_feed"), "seq", rows_per_batch, f"{work_dir}/replay")
     stream = replay_stream(spark, options, ["seq", "user_id", "money", "create_ms"])
