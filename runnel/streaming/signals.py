@@ -32,13 +32,12 @@ from runnel.session import scratch_path
 from runnel.sinks import jdbc
 from runnel.sources.replay import prepare_replay, replay_stream
 from runnel.streaming import stateful
-from runnel.streaming.runner import run_until_exhausted
+from runnel.streaming.runner import adaptively, run_until_exhausted
 from runnel.tables import table_path
 
 RESULTS = "SIGNAL_WINDOW_TOTALS"
 TOO_LATE = "SIGNAL_TOO_LATE"
 QUARANTINE = "SIGNAL_QUARANTINE"
-DEFAULT_ROWS_PER_BATCH = 100_000
 
 
 def _ensure_tables(spark: SparkSession, url: str) -> None:
@@ -83,7 +82,7 @@ def late_window_totals_to_table(
     folder: str,
     work_dir: str | None = None,
     url: str | None = None,
-    rows_per_batch: int = DEFAULT_ROWS_PER_BATCH,
+    rows_per_batch: int | None = None,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
     """Run the stream into the results table and return the table's rows."""
@@ -92,6 +91,7 @@ def late_window_totals_to_table(
     _ensure_tables(spark, url)
     checkpoint = f"{work_dir}/checkpoint"
 
+    @adaptively
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if jdbc.batch_applied(spark, url, checkpoint, batch_id):
             return
@@ -150,7 +150,7 @@ def signal_counts_replay_safe_upsert(spark: SparkSession, folder: str) -> DataFr
 # Per-record keyed state on the replayed feed
 
 
-def readings_stream(spark: SparkSession, folder: str, work_dir: str, rows_per_batch: int) -> DataFrame:
+def readings_stream(spark: SparkSession, folder: str, work_dir: str, rows_per_batch: int | None) -> DataFrame:
     """Parsed readings of ``signal_feed`` as a stream in ``seq`` order (unparseable lines dropped)."""
     options = prepare_replay(spark, table_path(folder, "signal_feed"), "seq", rows_per_batch, f"{work_dir}/replay")
     p = signal_reading("line")
@@ -158,58 +158,52 @@ def readings_stream(spark: SparkSession, folder: str, work_dir: str, rows_per_ba
     return raw.select("seq", "arrival_ts", *[v.alias(k) for k, v in p.items()]).where("parsed").drop("parsed")
 
 
-def _run_to_parquet(spark: SparkSession, stream: DataFrame, work_dir: str, stop_after_batches: int | None) -> DataFrame:
-    out = f"{work_dir}/out"
-    writer = stream.writeStream.format("parquet").option("path", out).outputMode("append")
-    run_until_exhausted(writer, f"{work_dir}/checkpoint", stop_after_batches)
-    return spark.read.parquet(out)
-
-
 def signal_running_totals_stream(
-    spark: SparkSession, folder: str, rows_per_batch: int = DEFAULT_ROWS_PER_BATCH, work_dir: str | None = None,
+    spark: SparkSession, folder: str, rows_per_batch: int | None = None, work_dir: str | None = None,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
     """The running total per signal emitted after every reading, computed by a streaming job."""
     work_dir = work_dir or scratch_path(spark, "signal_running_stream")
     r = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "signal_id", "cars")
-    out = stateful.running_sum_stream(r, "signal_id", "seq", "cars", "running_cars")
-    return _run_to_parquet(spark, out, work_dir, stop_after_batches)
+    return stateful.running_sum_stream(
+        r, "signal_id", "seq", "cars", "running_cars", work_dir, stop_after_batches=stop_after_batches
+    )
 
 
 def signal_running_max_stream(
-    spark: SparkSession, folder: str, rows_per_batch: int = DEFAULT_ROWS_PER_BATCH, work_dir: str | None = None
+    spark: SparkSession, folder: str, rows_per_batch: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """The running maximum per signal (state starting at 0), computed by a streaming job."""
     work_dir = work_dir or scratch_path(spark, "signal_max_stream")
     r = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "signal_id", "cars")
-    return _run_to_parquet(spark, stateful.running_max_stream(r, "signal_id", "seq", "cars"), work_dir, None)
+    return stateful.running_max_stream(r, "signal_id", "seq", "cars", work_dir)
 
 
 def signal_count_windows_stream(
     spark: SparkSession, folder: str, size: int = 5, slide: int | None = None,
-    rows_per_batch: int = DEFAULT_ROWS_PER_BATCH, work_dir: str | None = None,
+    rows_per_batch: int | None = None, work_dir: str | None = None,
 ) -> DataFrame:
     """Count windows per signal (tumbling, or sliding by ``slide``) computed by a streaming job."""
     work_dir = work_dir or scratch_path(spark, "signal_count_stream")
     r = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "signal_id", "cars")
-    return _run_to_parquet(spark, stateful.count_window_stream(r, "signal_id", "seq", "cars", size, slide), work_dir, None)
+    return stateful.count_window_stream(r, "signal_id", "seq", "cars", size, slide, work_dir)
 
 
 def signal_count_window_sums_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Complete groups of five readings per signal, summed by a streaming job with keyed state."""
-    out = signal_count_windows_stream(spark, folder, 5, None, rows_per_batch=100_000)
+    out = signal_count_windows_stream(spark, folder, 5)
     return out.select("signal_id", "window_no", F.col("total").alias("total_cars"), "last_seq")
 
 
 def signal_count_sliding_sums_stream(spark: SparkSession, folder: str) -> DataFrame:
     """On every third reading of a signal, the cars of its last five, by a job with keyed state."""
-    out = signal_count_windows_stream(spark, folder, 5, 3, rows_per_batch=100_000)
+    out = signal_count_windows_stream(spark, folder, 5, 3)
     return out.select("signal_id", "at_seq", F.col("total").alias("total_cars"))
 
 
 def signal_running_totals_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-reading running totals per signal, computed by a streaming job with keyed state."""
-    return signal_running_totals_stream(spark, folder, rows_per_batch=100_000)
+    return signal_running_totals_stream(spark, folder)
 
 
 # ---------------------------------------------------------------------------------------
@@ -219,7 +213,7 @@ def window_counts_to_table(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    rows_per_batch: int = DEFAULT_ROWS_PER_BATCH,
+    rows_per_batch: int | None = None,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
     """Stream readings into per-signal 4 s / 1 s arrival-window counts and return each
@@ -235,6 +229,7 @@ def window_counts_to_table(
     work_dir = work_dir or scratch_path(spark, "signal_window_totals")
     parts = f"{work_dir}/partials"
 
+    @adaptively
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("signal_id", F.window("arrival_ts", "4 seconds", "1 second").alias("w")).agg(
             F.count(F.lit(1)).alias("readings")

@@ -2,112 +2,109 @@
 
 Spark's streaming aggregation emits one row per key and micro-batch. A job that must emit
 after every record (the running total after each reading, a count window firing on every
-fifth reading) keeps the key's state itself: ``applyInPandasWithState`` hands each key's
-rows of the micro-batch to a function together with the key's state, the rows are sorted
-by ``seq``, the running values are computed with vectorised pandas, and one row leaves per
-input row (or per firing). The state is a few numbers per key, saved in the checkpoint with
-every batch, so results do not depend on where the stream is cut into micro-batches.
-
-Rows of one key within a micro-batch go to one task, so the micro-batch size bounds the
-largest group; the replay source's fixed batch size keeps a hot key within memory.
+fifth reading) combines two things: a running aggregate over the rows of the micro-batch, and what
+the rows before it have left for each key. That state is a few numbers per key, kept as a table
+with one version per micro-batch, so results do not depend on where the stream is cut, and a
+replayed batch overwrites what it wrote.
+
+All keys of a micro-batch are worked on together, so a job's time grows with its rows, not with
+the number of keys. Rows of one key within a micro-batch go to one task, so the micro-batch size
+bounds the largest group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from runnel.session import ensure_workers_import
+from runnel.operators.scan import prefix_aggregate, row_number_by
+from runnel.sources.replay import MOST_ROWS
+from runnel.streaming.runner import adaptively, run_until_exhausted
+from runnel.streaming.state import VersionedTable
 
 
 def keyed_fold(
     stream: DataFrame,
-    key: str,
-    seq: str,
-    step: Callable[[pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]],
+    step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
     output_schema: str,
     state_schema: str,
+    work_dir: str,
+    stop_after_batches: int | None = None,
 ) -> DataFrame:
-    """Apply ``step(rows_sorted_by_seq, state) -> (output_rows, new_state)`` per key and batch."""
-    ensure_workers_import(stream.sparkSession)
-
-    def run(key_value, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(seq, kind="stable")
-        current = state.get if state.exists else None
-        out, new_state = step(rows.reset_index(drop=True), current)
-        state.update(new_state)
-        yield out
-
-    return stream.groupBy(key).applyInPandasWithState(
-        run, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    """Apply ``step(rows, state) -> (output, new_state)`` to every micro-batch and return all output.
+
+    Running again with the same ``work_dir`` goes on from the saved position and state.
+    """
+    spark = stream.sparkSession
+    state, out = VersionedTable(spark, f"{work_dir}/state", state_schema), f"{work_dir}/out"
+
+    @adaptively
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        output, new_state = step(batch, state.before(batch_id))
+        output.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        state.save(new_state, batch_id)
+        batch.unpersist()
 
+    run_until_exhausted(stream.writeStream.foreachBatch(per_batch), f"{work_dir}/checkpoint", stop_after_batches)
+    if state.latest().isEmpty():  # no rows yet
+        return spark.createDataFrame([], output_schema)
+    return spark.read.schema(output_schema).parquet(out).drop("batch")
 
-def running_sum_stream(stream: DataFrame, key: str, seq: str, value: str, out: str = "running_sum") -> DataFrame:
+
+def running_sum_stream(stream: DataFrame, key: str, seq: str, value: str, out: str, work_dir: str, **options) -> DataFrame:
     """After each row, the total of ``value`` over the key's rows so far."""
+    amount = F.col(value).cast("bigint")
 
-    def step(rows: pd.DataFrame, state):
-        base = state[0] if state else 0
-        totals = rows[value].astype("int64").cumsum() + base
-        result = pd.DataFrame({seq: rows[seq], key: rows[key], value: rows[value], out: totals})
-        return result, (int(totals.iloc[-1]),)
+    def step(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        met = prefix_aggregate(rows, [key], [seq], {out: ("sum", amount)}, bounded_rows=MOST_ROWS).join(state, key, "left")
+        totals = state.union(rows.select(key, amount)).groupBy(key).agg(F.sum("total").alias("total"))
+        return met.select(seq, key, value, (F.col(out) + F.coalesce("total", F.lit(0))).alias(out)), totals
 
-    return keyed_fold(stream, key, seq, step, f"{seq} long, {key} string, {value} int, {out} long", "total long")
+    return keyed_fold(stream, step, f"{seq} long, {key} string, {value} int, {out} long", f"{key} string, total long", work_dir, **options)
 
 
 def running_max_stream(
-    stream: DataFrame, key: str, seq: str, value: str, out: str = "running_max", initial: int | None = 0
+    stream: DataFrame, key: str, seq: str, value: str, work_dir: str, out: str = "running_max", initial: int | None = 0, **options
 ) -> DataFrame:
     """After each row, the greatest ``value`` of the key so far (state starting at ``initial``)."""
 
-    def step(rows: pd.DataFrame, state):
-        vals = rows[value].astype("int64").to_numpy()
-        start = state[0] if state else initial
-        if start is not None:
-            vals = np.maximum.accumulate(np.concatenate([[start], vals]))[1:]
-        else:
-            vals = np.maximum.accumulate(vals)
-        result = pd.DataFrame({seq: rows[seq], key: rows[key], value: rows[value], out: vals})
-        return result, (int(vals[-1]),)
+    def step(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        met = prefix_aggregate(rows, [key], [seq], {out: ("max", F.col(value))}, bounded_rows=MOST_ROWS).join(state, key, "left")
+        best = state.union(rows.select(key, value)).groupBy(key).agg(F.max("best").alias("best"))
+        return met.select(seq, key, value, F.greatest(out, "best", F.lit(initial).cast("int")).alias(out)), best
 
-    return keyed_fold(stream, key, seq, step, f"{seq} long, {key} string, {value} int, {out} int", "best long")
+    return keyed_fold(stream, step, f"{seq} long, {key} string, {value} int, {out} int", f"{key} string, best int", work_dir, **options)
 
 
-def count_window_stream(stream: DataFrame, key: str, seq: str, value: str, size: int, slide: int | None = None) -> DataFrame:
+def count_window_stream(
+    stream: DataFrame, key: str, seq: str, value: str, size: int, slide: int | None, work_dir: str, **options
+) -> DataFrame:
     """Count windows per key: every ``slide`` rows (``size`` when tumbling) emit the sum of the
     last ``size`` rows or fewer; a tumbling window emits only when complete.
 
-    The state keeps the key's row count and its last ``size - 1`` values.
+    The state keeps the key's last ``size - 1`` values with their positions.
     """
     tumbling = slide is None
     slide = size if tumbling else slide
-
-    def step(rows: pd.DataFrame, state):
-        count = state[0] if state else 0
-        recent = list(state[1]) if state else []
-        vals = recent + rows[value].astype("int64").tolist()
-        seqs = [None] * len(recent) + rows[seq].tolist()
-        positions = np.arange(count - len(recent) + 1, count + len(rows) + 1)
-        out_rows = []
-        for i, n in enumerate(positions):
-            if seqs[i] is None or n % slide != 0:
-                continue
-            lo = max(0, i - size + 1)
-            total = int(sum(vals[lo : i + 1]))
-            if tumbling:
-                out_rows.append((rows[key].iloc[0], int(n // size), total, int(seqs[i])))
-            else:
-                out_rows.append((rows[key].iloc[0], int(seqs[i]), total))
-        keep = vals[-(size - 1):] if size > 1 else []
-        new_state = (int(count + len(rows)), [int(v) for v in keep])
-        cols = [key, "window_no", "total", "last_seq"] if tumbling else [key, "at_seq", "total"]
-        return pd.DataFrame(out_rows, columns=cols), new_state
+    in_order = Window.partitionBy(key).orderBy("n")
+
+    def step(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        counts = state.groupBy(key).agg(F.max("n").alias("earlier"))
+        numbered = row_number_by(rows, [key], [seq], "n", bounded_rows=MOST_ROWS).join(counts, key, "left")
+        fresh = numbered.select(key, F.col(value).cast("bigint"), F.col("n") + F.coalesce("earlier", F.lit(0)), seq)
+        both = state.withColumn(seq, F.lit(None).cast("bigint")).union(fresh)
+        sums = both.withColumn("total", F.sum("value").over(in_order.rowsBetween(1 - size, 0)))
+        fired = sums.where(F.col(seq).isNotNull() & (F.col("n") % slide == 0))
+        last = F.max("n").over(Window.partitionBy(key))
+        kept = both.withColumn("last", last).where(F.col("n") > F.col("last") - max(size - 1, 1)).select(key, "value", "n")
+        if tumbling:
+            return fired.select(key, F.floor(F.col("n") / size).alias("window_no"), "total", F.col(seq).alias("last_seq")), kept
+        return fired.select(key, F.col(seq).alias("at_seq"), "total"), kept
 
     schema = (
         f"{key} string, window_no long, total long, last_seq long" if tumbling else f"{key} string, at_seq long, total long"
     )
-    return keyed_fold(stream, key, seq, step, schema, "n long, recent array<long>")
+    return keyed_fold(stream, step, schema, f"{key} string, value long, n long", work_dir, **options)
