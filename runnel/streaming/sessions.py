@@ -25,9 +25,9 @@ from runnel.functions.time import millis_to_ts
 from runnel.operators.lateness import with_watermark_ms
 from runnel.plans.signals import DELAY_MS, SESSION_GAP_MS
 from runnel.session import ensure_workers_import, scratch_path
-from runnel.streaming.runner import run_until_exhausted
-from runnel.streaming.signals import DEFAULT_ROWS_PER_BATCH, readings_stream
-from runnel.streaming.state import VersionedTable
+from runnel.streaming.runner import adaptively, run_until_exhausted
+from runnel.streaming.signals import readings_stream
+from runnel.streaming.state import VersionedTable, stored
 
 SESSION = "signal_id string, first_ms bigint, last_ms bigint, readings bigint, total_cars bigint"
 
@@ -87,7 +87,7 @@ def merged_sessions(rows: DataFrame, gap: int) -> DataFrame:
 
 
 def signal_sessions(
-    spark: SparkSession, folder: str, rows_per_batch: int = DEFAULT_ROWS_PER_BATCH, work_dir: str | None = None,
+    spark: SparkSession, folder: str, rows_per_batch: int | None = None, work_dir: str | None = None,
     stop_after_batches: int | None = None, gap: int = SESSION_GAP_MS,
 ) -> DataFrame:
     """Run the stream and return every session it has written: ``SESSION`` columns, one row each.
@@ -99,6 +99,7 @@ def signal_sessions(
     still_open = VersionedTable(spark, f"{work_dir}/open", SESSION)
     greatest = VersionedTable(spark, f"{work_dir}/greatest", "event_ms bigint")
 
+    @adaptively
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("seq", "signal_id", "cars", "event_ms").persist()
         earlier = greatest.before(batch_id).first()
@@ -117,11 +118,11 @@ def signal_sessions(
         nothing = F.lit(None).cast("bigint")
         merged = merged_sessions(heard.select("*", nothing.alias("seq"), nothing.alias("watermark_ms")).union(readings), gap)
         ends = F.lit(now).cast("bigint") - DELAY_MS >= F.col("last_ms") + gap - 1
-        sessions = merged.union(silent).withColumn("closed", F.col("closed") | F.coalesce(ends, F.lit(False))).persist()
+        sessions = merged.union(silent).withColumn("closed", F.col("closed") | F.coalesce(ends, F.lit(False)))
+        sessions = stored(sessions, f"{work_dir}/merged/v={batch_id}")
         sessions.where("closed").drop("closed").write.mode("overwrite").parquet(f"{work_dir}/closed/batch={batch_id}")
         still_open.save(sessions.where("not closed").drop("closed"), batch_id)
         greatest.save(spark.createDataFrame([(now,)], "event_ms bigint"), batch_id)
-        sessions.unpersist()
         batch.unpersist()
 
     stream = readings_stream(spark, folder, work_dir, rows_per_batch)
