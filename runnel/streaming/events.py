@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 from runnel.operators.enrich import asof_attributes
 from runnel.plans.events import parse_event_feed
 from runnel.session import path_exists, scratch_path
-from runnel.sources.replay import prepare_replay, replay_stream
-from runnel.streaming.runner import run_until_exhausted
+from runnel.sources.replay import MOST_ROWS, prepare_replay, replay_stream
+from runnel.streaming.runner import adaptively, run_until_exhausted
 from runnel.tables import read_table, table_path
 
-DEFAULT_ROWS_PER_BATCH = 50_000
 USER_COLUMNS = ["user_id", "polled_at", "user_name", "user_age"]
 
 
@@ -36,7 +35,7 @@ def enrich_events_stream(
     spark: SparkSession,
     folder: str,
     keep_unknown: bool = False,
-    rows_per_batch: int = DEFAULT_ROWS_PER_BATCH,
+    rows_per_batch: int | None = None,
     work_dir: str | None = None,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
@@ -44,6 +43,7 @@ def enrich_events_stream(
     work_dir = work_dir or scratch_path(spark, "event_enrich_stream")
     users = read_table(spark, folder, "user_snapshots").select(*USER_COLUMNS)
 
+    @adaptively
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         events, rejected = parse_event_feed(batch)
         rejected.write.mode("overwrite").parquet(f"{work_dir}/rejected/batch={batch_id}")
@@ -66,7 +66,7 @@ def enrich_events_stream(
             dimension = known.unionByName(fresh)
             enriched = asof_attributes(
                 events, dimension, "user_id", "arrival_ts", "polled_at", ["user_name", "user_age"],
-                bounded_rows=rows_per_batch,
+                bounded_rows=rows_per_batch or MOST_ROWS,
             )
             enriched.select(
                 "seq", "user_id", "event_time", "event_type", "product_id",
