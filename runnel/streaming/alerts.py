@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from runnel.operators.scan import prefix_aggregate
 from runnel.session import path_exists, scratch_path
-from runnel.sources.replay import prepare_replay, replay_stream
-from runnel.streaming.runner import run_until_exhausted
+from runnel.sources.replay import MOST_ROWS, prepare_replay, replay_stream
+from runnel.streaming.runner import adaptively, run_until_exhausted
 from runnel.streaming.state import VersionedTable
 from runnel.tables import table_path
 
@@ -34,14 +34,15 @@ def with_earlier_orders(orders: DataFrame, totals: DataFrame, rows_per_batch: in
     amounts = {"n": ("count", F.lit(1)), "sum": ("sum", F.col("money"))}
     met = prefix_aggregate(orders, ["user_id"], ["seq"], amounts, inclusive=False, bounded_rows=rows_per_batch)
     known = totals.select("user_id", F.col("orders").alias("past_orders"), F.col("money").alias("past_money"))
-    return met.join(known, "user_id", "left").select(
+    # Joined by a shuffle: a broadcast would send all users' totals through the driver in every batch.
+    return met.join(known.hint("merge"), "user_id", "left").select(
         *orders.columns, (F.col("n") + F.coalesce("past_orders", F.lit(0))).alias("earlier_orders"),
         (F.coalesce("sum", F.lit(0)) + F.coalesce("past_money", F.lit(0))).alias("earlier_money"),
     )
 
 
 def spike_alerts(
-    spark: SparkSession, folder: str, rows_per_batch: int = 200_000, work_dir: str | None = None, stop_after_batches: int | None = None
+    spark: SparkSession, folder: str, rows_per_batch: int | None = None, work_dir: str | None = None, stop_after_batches: int | None = None
 ) -> DataFrame:
     """Run the stream over ``order_feed`` and return all alerts written so far.
 
@@ -51,6 +52,7 @@ def spike_alerts(
     totals = VersionedTable(spark, f"{work_dir}/totals", "user_id bigint, orders bigint, money bigint")
     position = VersionedTable(spark, f"{work_dir}/position", "seq bigint")
 
+    @adaptively
     def per_batch(touched: DataFrame, batch_id: int) -> None:
         touched = touched.persist()
         before = position.before(batch_id).first()
@@ -58,7 +60,7 @@ def spike_alerts(
         past = totals.before(batch_id)
         wide = "decimal(19, 0)"  # products of two amounts
         spike = F.col("money").cast(wide) * F.col("earlier_orders") > F.col("earlier_money").cast(wide) * TIMES_THE_MEAN
-        alerts = with_earlier_orders(orders, past, rows_per_batch).where((F.col("earlier_orders") >= LEAST_ORDERS) & spike)
+        alerts = with_earlier_orders(orders, past, rows_per_batch or MOST_ROWS).where((F.col("earlier_orders") >= LEAST_ORDERS) & spike)
         alerts.select("seq", "order_id", "user_id", "money", "earlier_orders", "earlier_money").write.mode("overwrite").parquet(f"{work_dir}/alerts/batch={batch_id}")
         added = past.union(orders.select("user_id", F.lit(1).cast("bigint"), "money"))
         totals.save(added.groupBy("user_id").agg(F.sum("orders").alias("orders"), F.sum("money").alias("money")), batch_id)
