@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from runnel.plans.events import EVENTS_CTE, parse_event_feed
 from runnel.session import scratch_path
 from runnel.sources.replay import prepare_replay, replay_stream
-from runnel.streaming.runner import run_until_exhausted
+from runnel.streaming.runner import adaptively, run_until_exhausted
 from runnel.tables import table_path
 
 COUNTERS = {
@@ -42,7 +42,7 @@ def profiles(events: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def profile_changes(
-    spark: SparkSession, folder: str, work_dir: str | None = None, events_per_batch: int = 200_000, polls_per_batch: int = 200_000,
+    spark: SparkSession, folder: str, work_dir: str | None = None, events_per_batch: int | None = None, polls_per_batch: int | None = None,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
     """Run the stream and return every version of every profile, with the ``batch`` that wrote it.
@@ -55,6 +55,7 @@ def profile_changes(
     events, _ = parse_event_feed(replay_stream(spark, feed, ["seq", "arrival_ts", "payload"]))
     polls = replay_stream(spark, users, ["poll_id", "user_id", "user_name", "user_age"])
 
+    @adaptively
     def write(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{work_dir}/changes/batch={batch_id}")
 
