@@ -60,8 +60,13 @@ def mix(
     copies taken and ``positions`` holds the place of each copy in the run. Within a source the
     order is by a hash of the document, so reruns agree; a source's taken words miss its target
     by half a document at most. Documents without words are taken once, at no cost.
+
+    Rows come in the order of the run, by the first place of each document; those that the mix
+    leaves out come last.
     """
     d = placed(sized(docs).checkpoint(), ["place", "doc_id"], weights, share, most)
+    d = d.withColumn("first", F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0)))
+    d = d.repartitionByRange("first", "doc_id").sortWithinPartitions("first", "doc_id")
     return d.select("doc_id", "size", "source", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions")
 
 

@@ -246,6 +246,12 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_comes_in_the_order_of_the_run(spark, docs):
+    places = [r["positions"] for r in mixing.mix(docs).collect()]
+    first = [p[0] if p else 2.0 for p in places]
+    assert first == sorted(first) and len(set(first)) > 2
+
+
 def test_mix_places_each_row_without_an_id(spark):
     rows = [(None, invented(i, 5 + i % 40), "en", "abc"[i % 3], "") for i in range(300)]
     table = spark.createDataFrame(rows, SCHEMA)
