@@ -10,6 +10,7 @@ from runnel.plans import outputs, signals
 from runnel.plans.events import parse_event_feed
 from runnel.session import scratch_path
 from runnel.sinks import jdbc
+from runnel.sinks.keyed import KeyedTable
 from runnel.streaming import events, jobs, words
 from runnel.streaming import signals as stream_signals
 
@@ -42,6 +43,30 @@ def test_word_count_resume_equals_uninterrupted_run(spark, small_dir):
     check(final, small_dir, words.WORD_TOTALS_SQL, "word_count_resume")
 
 
+def _without_database(monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("an embedded database cannot be reached from other processes")
+
+    monkeypatch.setattr(jdbc, "connect", refuse)
+
+
+def test_word_counts_resume_without_a_database(spark, small_dir, monkeypatch):
+    _without_database(monkeypatch)
+    work = scratch_path(spark, "wc_files")
+    partial = words.word_count_resume(spark, small_dir, work, stop_after_batches=1, rows_per_batch=100)
+    assert 0 < partial.agg(F.sum("count")).first()[0]
+    final = words.word_count_resume(spark, small_dir, work, rows_per_batch=100)
+    check(final, small_dir, words.WORD_TOTALS_SQL, "word_count_resume")
+
+
+def test_keyed_table_replaces_rows_and_takes_replays(spark):
+    table = KeyedTable(spark, scratch_path(spark, "keyed"), "word string, count bigint", ["word"])
+    assert table.read().isEmpty()
+    for batch_id, rows in [(0, [("a", 3), ("a ", 1)]), (1, [("a", None)]), (1, [("a", 2)])]:  # batch 1 comes twice
+        table.upsert(spark.createDataFrame(rows, table.schema), batch_id)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("a ", 1)]
+
+
 def test_upsert_replayed_batch_changes_nothing(spark):
     work = scratch_path(spark, "upsert")
     url = jdbc.derby_url(f"{work}/db")
