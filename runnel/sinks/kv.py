@@ -2,15 +2,19 @@
 
 The store is a table ``(hash, field, value)``, keyed by a hash of the first two and reached through JDBC; each micro-batch is
 reduced to its last write per field and merged exactly once (see ``runnel.sinks.jdbc``).
-Values are text, as a key/value store keeps them.
+Values are text, as a key/value store keeps them. ``FileHash`` keeps a hash in a shared folder instead,
+for clusters without a database.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runnel.sinks import jdbc
+from runnel.sinks.keyed import KeyedTable
 
 KV_TABLE = "RUNNEL_KV_HASH"
 
@@ -65,3 +69,19 @@ def read_hash(spark, url: str, hash_name: str, properties=None) -> DataFrame:
     """The fields and values of one hash."""
     t = jdbc.read(spark, url, KV_TABLE, properties)
     return t.where(F.col("hash") == hash_name).select("field", "value")
+
+
+class FileHash:
+    """The hash ``name`` among those under ``path``."""
+
+    def __init__(self, spark, path: str, name: str) -> None:
+        self.fields = KeyedTable(spark, f"{path}/{quote(name, safe='')}", "field string, value string", ["field"])
+
+    def hset_batch(self, batch: DataFrame, batch_id: int, field: str, value: str) -> None:
+        """Write ``field -> value`` pairs, one per field, replacing older values."""
+        text = [F.col(field).cast("string").alias("field"), F.col(value).cast("string").alias("value")]
+        self.fields.upsert(batch.select(*text), batch_id)
+
+    def read(self) -> DataFrame:
+        """The fields and values."""
+        return self.fields.read()

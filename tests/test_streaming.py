@@ -59,6 +59,12 @@ def test_word_counts_resume_without_a_database(spark, small_dir, monkeypatch):
     check(final, small_dir, words.WORD_TOTALS_SQL, "word_count_resume")
 
 
+def test_word_hash_without_a_database(spark, small_dir, monkeypatch):
+    _without_database(monkeypatch)
+    out = words.word_count_kv_hash(spark, small_dir, rows_per_batch=100)
+    check(out, small_dir, words.WORD_COUNT_KV_HASH_SQL, "kv hash")
+
+
 def test_keyed_table_replaces_rows_and_takes_replays(spark):
     table = KeyedTable(spark, scratch_path(spark, "keyed"), "word string, count bigint", ["word"])
     assert table.read().isEmpty()
