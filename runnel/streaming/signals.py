@@ -1,7 +1,8 @@
 """Late-aware signal window totals streamed into a keyed results table, safe to replay.
 
-``signal_feed`` is replayed in ``seq`` order. Every micro-batch, inside one database
-transaction:
+``late_window_totals`` keeps the table in the shared folder, ``late_window_totals_to_table`` in a
+database. ``signal_feed`` is replayed in ``seq`` order. Every micro-batch, inside one transaction if
+there is a database:
 
 * unparseable lines are appended to a quarantine table;
 * each reading is classified against the watermark it met: the greatest ``event_ms`` of all
@@ -13,8 +14,8 @@ transaction:
   totals add up, and ``last_event_ms`` is replaced by the batch's latest accepted reading,
   which corrects a window's row in place when a late reading arrives.
 
-The batch ledger makes a replayed batch a no-op, and the query's checkpoint keeps the read
-position, so after any number of stops and restarts the table equals the batch result of
+The batch ledger makes a replayed batch a no-op (without a database it overwrites its own files), and
+the query's checkpoint keeps the read position, so after any number of stops and restarts the table equals the batch result of
 ``runnel.plans.signals.signal_late_window_counts``.
 """
 
@@ -30,9 +31,11 @@ from runnel.operators.scan import prefix_aggregate
 from runnel.plans.signals import DELAY_MS, LATENESS_MS, WINDOW_MS, parse_signal_feed
 from runnel.session import scratch_path
 from runnel.sinks import jdbc
+from runnel.sinks.keyed import KeyedTable
 from runnel.sources.replay import prepare_replay, replay_stream
 from runnel.streaming import stateful
 from runnel.streaming.runner import adaptively, run_until_exhausted
+from runnel.streaming.state import VersionedTable
 from runnel.tables import table_path
 
 RESULTS = "SIGNAL_WINDOW_TOTALS"
@@ -131,8 +134,11 @@ def late_window_totals_to_table(
     options = prepare_replay(spark, table_path(folder, "signal_feed"), "seq", rows_per_batch, f"{work_dir}/replay")
     stream = replay_stream(spark, options, ["seq", "arrival_ts", "line"])
     run_until_exhausted(stream.writeStream.foreachBatch(per_batch), checkpoint, stop_after_batches)
-    t = jdbc.read(spark, url, RESULTS)
-    return t.select(
+    return _with_bounds(jdbc.read(spark, url, RESULTS))
+
+
+def _with_bounds(totals: DataFrame) -> DataFrame:
+    return totals.select(
         "signal_id",
         millis_to_ts("window_start_ms").alias("window_start"),
         millis_to_ts(F.col("window_start_ms") + WINDOW_MS).alias("window_end"),
@@ -141,9 +147,59 @@ def late_window_totals_to_table(
     )
 
 
+def late_window_totals(
+    spark: SparkSession,
+    folder: str,
+    work_dir: str | None = None,
+    rows_per_batch: int | None = None,
+    stop_after_batches: int | None = None,
+) -> DataFrame:
+    """Run the stream into a results table in the shared folder and return the table's rows.
+
+    A batch replaces the rows of the windows it adds to. It needs the totals so far only of windows
+    that may still take readings, and these are few, however long the feed is. Too-late readings and
+    unparseable lines are written to ``too_late`` and ``rejected`` under ``work_dir``.
+    """
+    work_dir = work_dir or scratch_path(spark, "signal_totals")
+    key = ["signal_id", "window_start_ms"]
+    columns = "signal_id string, window_start_ms bigint, total_cars bigint, last_event_ms bigint, last_seq bigint"
+    totals = KeyedTable(spark, f"{work_dir}/totals", columns, key)
+    unsettled = VersionedTable(spark, f"{work_dir}/unsettled", columns)
+    seen = VersionedTable(spark, f"{work_dir}/seen", "event_ms bigint")
+
+    @adaptively
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        before = seen.before(batch_id)
+        classified = classify_batch(batch, before.agg(F.max("event_ms")).first()[0], rows_per_batch).persist()
+        too_late = F.col("lateness") == lateness.TOO_LATE
+        fresh = classified.where(~too_late).select(*key, F.col("cars").cast("bigint"), "event_ms", "seq")
+        changed = unsettled.before(batch_id).union(fresh).groupBy(*key).agg(
+            F.sum("total_cars").alias("total_cars"),
+            F.max_by("last_event_ms", "last_seq").alias("last_event_ms"),
+            F.max("last_seq").alias("last_seq"),
+        )
+        totals.upsert(changed, batch_id)
+        classified.where(too_late).select("seq", "line", "signal_id", "cars", "event_ms").write.mode("overwrite").parquet(
+            f"{work_dir}/too_late/batch={batch_id}"
+        )
+        parse_signal_feed(batch)[1].write.mode("overwrite").parquet(f"{work_dir}/rejected/batch={batch_id}")
+        seen.save(before.union(classified.select("event_ms")).agg(F.max("event_ms").alias("event_ms")), batch_id)
+        watermark = F.lit(seen.before(batch_id + 1).first()[0]).cast("bigint") - DELAY_MS
+        takes_more = lateness.lateness_class(watermark, F.col("window_start_ms") + WINDOW_MS, LATENESS_MS) != lateness.TOO_LATE
+        unsettled.save(totals.written(batch_id).where(takes_more), batch_id)
+        classified.unpersist()
+        batch.unpersist()
+
+    options = prepare_replay(spark, table_path(folder, "signal_feed"), "seq", rows_per_batch, f"{work_dir}/replay")
+    stream = replay_stream(spark, options, ["seq", "arrival_ts", "line"])
+    run_until_exhausted(stream.writeStream.foreachBatch(per_batch), f"{work_dir}/checkpoint", stop_after_batches)
+    return _with_bounds(totals.read())
+
+
 def signal_counts_replay_safe_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Late-aware window totals kept in a keyed table that stays correct under replays."""
-    return late_window_totals_to_table(spark, folder)
+    return late_window_totals(spark, folder)
 
 
 # ---------------------------------------------------------------------------------------

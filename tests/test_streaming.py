@@ -73,6 +73,17 @@ def test_keyed_table_replaces_rows_and_takes_replays(spark):
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("a ", 1)]
 
 
+def test_late_totals_without_a_database(spark, small_dir, monkeypatch):
+    _without_database(monkeypatch)
+    work = scratch_path(spark, "late_files")
+    stream_signals.late_window_totals(spark, small_dir, work, rows_per_batch=600, stop_after_batches=2)
+    final = stream_signals.late_window_totals(spark, small_dir, work, rows_per_batch=600)
+    check(final, small_dir, signals.SIGNAL_LATE_WINDOW_COUNTS_SQL, "late totals")
+    check(spark.read.parquet(f"{work}/too_late").drop("batch"), small_dir, signals.SIGNAL_TOO_LATE_READINGS_SQL, "too late")
+    lines = signals.parse_signal_feed(spark.read.parquet(f"{small_dir}/signal_feed.parquet"))[1]
+    assert_same_bag(spark.read.parquet(f"{work}/rejected").drop("batch").collect(), lines.collect())
+
+
 def test_upsert_replayed_batch_changes_nothing(spark):
     work = scratch_path(spark, "upsert")
     url = jdbc.derby_url(f"{work}/db")
