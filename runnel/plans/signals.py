@@ -241,11 +241,16 @@ FROM w GROUP BY signal_id, ws"""
 
 
 def signal_sliding_proctime_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Cars per signal over 10-second windows of arrival time starting every 5 seconds."""
+    """Cars per signal over 10-second windows of arrival time starting every 5 seconds.
+
+    A window is two spans of 5 seconds. Readings are added up per span first, so a task that reads
+    them holds one total for each span instead of one for each of its windows.
+    """
     r = readings(spark, folder)
-    out = r.groupBy("signal_id", F.window("arrival_ts", "10 seconds", "5 seconds").alias("w")).agg(
-        F.sum(F.col("cars").cast("bigint")).alias("total_cars")
+    spans = r.groupBy("signal_id", F.window("arrival_ts", "5 seconds")["start"].alias("span")).agg(
+        F.sum(F.col("cars").cast("bigint")).alias("cars")
     )
+    out = spans.groupBy("signal_id", F.window("span", "10 seconds", "5 seconds").alias("w")).agg(F.sum("cars").alias("total_cars"))
     return out.select("signal_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_cars")
 
 

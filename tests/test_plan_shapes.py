@@ -70,3 +70,8 @@ def test_lookup_broadcasts_only_within_measured_limit(spark):
         assert "BroadcastHashJoin" not in large
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sliding_counts_add_up_readings_before_giving_them_to_windows(spark, sf_dir):
+    plan = signals.signal_sliding_proctime_counts(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan[plan.index("Expand"):]
