@@ -18,10 +18,14 @@ from runnel.session import scratch_path
 from runnel.tables import read_table
 
 
-def parse_event_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split messages into (events, rejected): typed events, and non-object payloads with ``seq``."""
+def tag_event_feed(feed: DataFrame) -> DataFrame:
+    """Messages with the typed fields of their event; those that are not JSON objects are not ``parsed``."""
     p = user_event("payload")
-    tagged = feed.select("seq", "arrival_ts", "payload", *[v.alias(k) for k, v in p.items()])
+    return feed.select("seq", "arrival_ts", "payload", *[v.alias(k) for k, v in p.items()])
+
+
+def split_event_feed(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split tagged messages into (events, rejected): typed events, and non-object payloads with ``seq``."""
     events = tagged.where("parsed").select(
         "seq", "arrival_ts", "user_id", "event_time", "event_type", "product_id"
     )
@@ -29,6 +33,11 @@ def parse_event_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, rejected
 
 
+def parse_event_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split messages into (events, rejected)."""
+    return split_event_feed(tag_event_feed(feed))
+
+
 def events(spark: SparkSession, folder: str) -> DataFrame:
     """Typed user events of ``event_feed`` (payloads that are not JSON objects left out)."""
     return parse_event_feed(read_table(spark, folder, "event_feed"))[0]

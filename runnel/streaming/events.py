@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators.enrich import asof_attributes
-from runnel.plans.events import parse_event_feed
+from runnel.plans.events import split_event_feed, tag_event_feed
 from runnel.session import path_exists, scratch_path
 from runnel.sources.replay import MOST_ROWS, prepare_replay, replay_stream
 from runnel.streaming.runner import adaptively, run_until_exhausted
@@ -45,10 +45,10 @@ def enrich_events_stream(
 
     @adaptively
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        events, rejected = parse_event_feed(batch)
-        rejected.write.mode("overwrite").parquet(f"{work_dir}/rejected/batch={batch_id}")
-        events = events.persist()
+        tagged = tag_event_feed(batch).persist()  # parsing takes most of the time, so it is done once
+        events, rejected = split_event_feed(tagged)
         try:
+            rejected.write.mode("overwrite").parquet(f"{work_dir}/rejected/batch={batch_id}")
             cut = events.agg(F.max("arrival_ts")).first()[0]
             previous = f"{work_dir}/known/v={batch_id - 1}"
             if batch_id > 0 and path_exists(spark, previous):
@@ -82,7 +82,7 @@ def enrich_events_stream(
                 f"{work_dir}/known/v={batch_id}"
             )
         finally:
-            events.unpersist()
+            tagged.unpersist()
 
     options = prepare_replay(spark, table_path(folder, "event_feed"), "seq", rows_per_batch, f"{work_dir}/replay")
     stream = replay_stream(spark, options, ["seq", "arrival_ts", "payload"])

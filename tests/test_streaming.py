@@ -13,6 +13,7 @@ from runnel.sinks import jdbc
 from runnel.sinks.keyed import KeyedTable
 from runnel.streaming import events, jobs, words
 from runnel.streaming import signals as stream_signals
+from runnel.streaming.runner import run_until_exhausted
 
 
 def test_replay_batches_are_sized_and_ordered(spark, small_dir):
@@ -195,6 +196,14 @@ def test_broken_payloads_are_set_aside_by_the_stream(spark, odd_dir):
     assert expected.count() > 0
 
 
+def test_enrichment_reads_every_message_once(spark, small_dir, monkeypatch):
+    queries = []
+    monkeypatch.setattr(events, "run_until_exhausted", lambda *args: queries.append(run_until_exhausted(*args)))
+    events.enrich_events_stream(spark, small_dir)
+    read = sum(progress["numInputRows"] for query in queries for progress in query.recentProgress)
+    assert read == spark.read.parquet(f"{small_dir}/event_feed.parquet").count()
+
+
 def test_observed_count_is_stored_beside_the_rows(spark, small_dir):
     path = scratch_path(spark, "observed")
     assert outputs.observed_line_count(spark, small_dir, path).count() == outputs.rows_written(spark, path) > 0
