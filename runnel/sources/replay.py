@@ -160,7 +160,8 @@ def register(spark: SparkSession) -> None:
 def in_batches(rows: DataFrame, order: str, rows_per_batch: int | None) -> DataFrame:
     """``rows`` with ``batch``, the micro-batch that each belongs to; rows of equal ``order`` share it.
 
-    Counts the rows before each one within ranges of ``order``, so that no task gets all of them.
+    Counts the rows before each one within ranges of ``order``, so that no task gets all of them. Only
+    ``order`` is shuffled for that; the rows themselves are matched with the spans that the batches cover.
     """
     buckets = measure_buckets(rows, order, DEFAULT_ROWS_PER_BUCKET, keyed=False)
     if buckets is None:
@@ -174,7 +175,10 @@ def in_batches(rows: DataFrame, order: str, rows_per_batch: int | None) -> DataF
     within = Window.partitionBy("__range").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     start = F.broadcast(rows.sparkSession.createDataFrame(starts, "__range bigint, __start bigint"))
     earlier = F.col("__start") + F.count(F.lit(1)).over(within)
-    return placed.join(start, "__range").select(*rows.columns, F.floor(earlier / size).alias("batch"))
+    counted = placed.select("__range", order).join(start, "__range").withColumn("batch", F.floor(earlier / size))
+    spans = counted.groupBy("__range", "batch").agg(F.min(order).alias("__first"), F.max(order).alias("__last"))
+    matched = placed.join(F.broadcast(spans), "__range").where(F.col(order).between(F.col("__first"), F.col("__last")))
+    return matched.select(*rows.columns, "batch")
 
 
 def prepare_replay(

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runnel.operators.scan import prefix_aggregate, row_number_by
+from runnel.operators.scan import prefix_aggregate
 from runnel.sources.replay import MOST_ROWS
 from runnel.streaming.runner import adaptively, run_until_exhausted
 from runnel.streaming.state import VersionedTable
@@ -85,21 +85,25 @@ def count_window_stream(
     """Count windows per key: every ``slide`` rows (``size`` when tumbling) emit the sum of the
     last ``size`` rows or fewer; a tumbling window emits only when complete.
 
-    The state keeps the key's last ``size - 1`` values with their positions.
+    The state keeps the key's last ``size - 1`` rows with their positions. They come before the rows of
+    the micro-batch, so one sorting by key numbers and sums both.
     """
     tumbling = slide is None
     slide = size if tumbling else slide
-    in_order = Window.partitionBy(key).orderBy("n")
+    of_key = Window.partitionBy(key)
+    in_order = of_key.orderBy(seq, "n")
 
     def step(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        counts = state.groupBy(key).agg(F.max("n").alias("earlier"))
-        numbered = row_number_by(rows, [key], [seq], "n", bounded_rows=MOST_ROWS).join(counts, key, "left")
-        fresh = numbered.select(key, F.col(value).cast("bigint"), F.col("n") + F.coalesce("earlier", F.lit(0)), seq)
-        both = state.withColumn(seq, F.lit(None).cast("bigint")).union(fresh)
-        sums = both.withColumn("total", F.sum("value").over(in_order.rowsBetween(1 - size, 0)))
-        fired = sums.where(F.col(seq).isNotNull() & (F.col("n") % slide == 0))
-        last = F.max("n").over(Window.partitionBy(key))
-        kept = both.withColumn("last", last).where(F.col("n") > F.col("last") - max(size - 1, 1)).select(key, "value", "n")
+        fresh = rows.select(key, F.col(value).cast("bigint"), F.lit(None).cast("bigint").alias("n"), seq)
+        both = state.withColumn("fresh", F.lit(False)).union(fresh.withColumn("fresh", F.lit(True)))
+        earlier = F.coalesce(F.first("n").over(in_order) - 1, F.lit(0))  # rows before the first one kept
+        numbered = both.select(
+            key, "value", (F.row_number().over(in_order) + earlier).alias("n"), seq, "fresh",
+            F.sum("value").over(in_order.rowsBetween(1 - size, 0)).alias("total"),
+        )
+        fired = numbered.where(F.col("fresh") & (F.col("n") % slide == 0))
+        last = F.max("n").over(of_key)
+        kept = numbered.withColumn("last", last).where(F.col("n") > F.col("last") - max(size - 1, 1)).select(key, "value", "n", seq)
         if tumbling:
             return fired.select(key, F.floor(F.col("n") / size).alias("window_no"), "total", F.col(seq).alias("last_seq")), kept
         return fired.select(key, F.col(seq).alias("at_seq"), "total"), kept
@@ -107,4 +111,4 @@ def count_window_stream(
     schema = (
         f"{key} string, window_no long, total long, last_seq long" if tumbling else f"{key} string, at_seq long, total long"
     )
-    return keyed_fold(stream, step, schema, f"{key} string, value long, n long", work_dir, **options)
+    return keyed_fold(stream, step, schema, f"{key} string, value long, n long, {seq} long", work_dir, **options)

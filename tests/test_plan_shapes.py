@@ -3,9 +3,12 @@ funnelled through a single partition."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from runnel.plans import orders, scores, signals, students
+from runnel.sources.replay import in_batches
 
 PYTHON_STAGES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -75,3 +78,9 @@ def test_lookup_broadcasts_only_within_measured_limit(spark):
 def test_sliding_counts_add_up_readings_before_giving_them_to_windows(spark, sf_dir):
     plan = signals.signal_sliding_proctime_counts(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan[plan.index("Expand"):]
+
+
+def test_laying_out_a_replay_shuffles_only_the_order_column(spark, small_dir, capsys):
+    in_batches(spark.read.parquet(f"{small_dir}/signal_feed.parquet"), "seq", 500).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("line#" in columns for columns in shuffled)
