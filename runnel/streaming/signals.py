@@ -35,7 +35,7 @@ from runnel.sinks.keyed import KeyedTable
 from runnel.sources.replay import prepare_replay, replay_stream
 from runnel.streaming import stateful
 from runnel.streaming.runner import adaptively, run_until_exhausted
-from runnel.streaming.state import VersionedTable
+from runnel.streaming.state import VersionedTable, stored
 from runnel.tables import table_path
 
 RESULTS = "SIGNAL_WINDOW_TOTALS"
@@ -278,7 +278,8 @@ def window_counts_to_table(
     Every micro-batch writes its partial window counts to a file set named by its batch
     id: a replayed batch overwrites its own partials, so nothing is counted twice, and the
     files persist across stops and restarts. Reading sums the partials per window (a window
-    spanning two batches is added up) and runs the per-signal total over window ends.
+    spanning two batches is added up) and runs the per-signal total over window ends. The sums are
+    stored first, as the running total reads them several times.
     """
     from runnel.operators.running import running_sum
 
@@ -295,6 +296,7 @@ def window_counts_to_table(
     stream = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "arrival_ts", "signal_id")
     run_until_exhausted(stream.writeStream.foreachBatch(per_batch), f"{work_dir}/checkpoint", stop_after_batches)
     table = spark.read.parquet(parts).groupBy("signal_id", "window_end_us").agg(F.sum("readings").alias("readings"))
+    table = stored(table, scratch_path(spark, "signal_window_counts"))
     totals = running_sum(table, ["signal_id"], "window_end_us", "readings", "total_of_counts")
     return totals.select(
         "signal_id",

@@ -150,6 +150,7 @@ def test_window_running_total_survives_restart(spark, small_dir):
     stream_signals.window_counts_to_table(spark, small_dir, work_dir=work, rows_per_batch=700, stop_after_batches=2)
     final = stream_signals.window_counts_to_table(spark, small_dir, work_dir=work, rows_per_batch=700)
     check(final, small_dir, signals.SIGNAL_WINDOW_RUNNING_TOTAL_SQL, "window running total stream")
+    assert not any("/partials/" in file for file in final.inputFiles())  # they are added up once, not for each pass
 
 
 @pytest.mark.parametrize("rows_per_batch", [3400, 1200, 300], ids=["one-batch", "three-batches", "many-batches"])
