@@ -6,15 +6,14 @@ micro-batch, and ends when the table is exhausted.
 
 How it works:
 
-1. ``prepare_replay`` counts, for every row, the rows before it in ``seq`` order. The count
-   gives the row's micro-batch, and the rows are written next to the query's checkpoint, one
-   folder per micro-batch. However the table's files are laid out, a row is read twice in all:
-   once here and once by its micro-batch. A small table lists the folders.
+1. ``prepare_replay`` finds the ``seq`` values at which every ``rows_per_batch`` rows end, and
+   writes the columns that the job needs next to the query's checkpoint, one folder per
+   micro-batch. However the table's files are laid out, a row is read twice in all, besides its
+   ``seq``: once here and once by its micro-batch. A small table lists the folders.
 2. The ``runnel_replay`` Python streaming source uses batch numbers as offsets. Spark stores
    the offsets in the query's checkpoint, so a restarted query resumes after the last committed
    batch: nothing is lost or repeated.
-3. Each micro-batch reads only the files of its own folder, one task per file, and of these
-   only the columns the job asks for.
+3. Each micro-batch reads only the files of its own folder, one task per file.
 
 Every micro-batch has a fixed cost, so by default their size follows the table: an eighth of it,
 from ``LEAST_ROWS`` to ``MOST_ROWS``, which is what one task can hold if all rows have the same key.
@@ -30,10 +29,11 @@ The written files are read with Arrow, so the shared folder must be reachable fr
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
@@ -160,38 +160,60 @@ def register(spark: SparkSession) -> None:
 def in_batches(rows: DataFrame, order: str, rows_per_batch: int | None) -> DataFrame:
     """``rows`` with ``batch``, the micro-batch that each belongs to; rows of equal ``order`` share it.
 
-    Counts the rows before each one within ranges of ``order``, so that no task gets all of them. Only
-    ``order`` is shuffled for that; the rows themselves are matched with the spans that the batches cover.
+    Counts the rows in ranges of ``order`` first. Only in ranges where a batch ends are rows sorted, to find the
+    place, and only ``order`` is shuffled for that; the rows themselves are matched with the spans that the batches cover.
     """
-    buckets = measure_buckets(rows, order, DEFAULT_ROWS_PER_BUCKET, keyed=False)
+    buckets = measure_buckets(rows, order, ROWS_PER_FILE, keyed=False)
     if buckets is None:
         return rows.where("false").withColumn("batch", F.lit(0).cast("bigint"))
     placed = rows.where(F.col(order).isNotNull()).withColumn("__range", buckets.of(F.col(order)))
-    total, starts = 0, []
-    for row in sorted(placed.groupBy("__range").count().collect()):  # a few ranges
-        starts.append((row["__range"], total))
-        total += row["count"]
+    extent = [F.min(order).alias("__first"), F.max(order).alias("__last")]
+    ranges = sorted(placed.groupBy("__range").agg(F.count(F.lit(1)).alias("rows"), *extent).collect())  # one row each
+    total = sum(row["rows"] for row in ranges)
     size = rows_per_batch or min(max(total // 8, LEAST_ROWS), MOST_ROWS)
+    start, whole, cut = 0, [], []
+    for row in ranges:
+        if start // size == (start + row["rows"] - 1) // size:
+            whole.append((start // size, row["__first"], row["__last"]))
+        else:
+            cut.append((row["__range"], start))
+        start += row["rows"]
+    spark = rows.sparkSession
     within = Window.partitionBy("__range").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    start = F.broadcast(rows.sparkSession.createDataFrame(starts, "__range bigint, __start bigint"))
     earlier = F.col("__start") + F.count(F.lit(1)).over(within)
-    counted = placed.select("__range", order).join(start, "__range").withColumn("batch", F.floor(earlier / size))
-    spans = counted.groupBy("__range", "batch").agg(F.min(order).alias("__first"), F.max(order).alias("__last"))
-    matched = placed.join(F.broadcast(spans), "__range").where(F.col(order).between(F.col("__first"), F.col("__last")))
-    return matched.select(*rows.columns, "batch")
+    starts = F.broadcast(spark.createDataFrame(cut, "__range bigint, __start bigint"))
+    counted = placed.select("__range", order).join(starts, "__range").withColumn("batch", F.floor(earlier / size))
+    spans = spark.createDataFrame(whole, "batch bigint, __first bigint, __last bigint").union(
+        counted.groupBy("batch").agg(*extent)
+    ).groupBy("batch").agg(F.min("__first").alias("__first"), F.max("__last").alias("__last"))
+
+    # A row is compared with the few batches that reach into its slot, one of many parts of equal width.
+    low, high = ranges[0]["__first"], ranges[-1]["__last"]
+    width = (high - low) // (4 * math.ceil(total / size)) + 1
+
+    def slot(value: Column) -> Column:
+        return F.floor((value - low) / width)
+
+    slots = spans.withColumn("__slot", F.explode(F.sequence(slot(F.col("__first")), slot(F.col("__last")))))
+    matched = rows.withColumn("__slot", slot(F.col(order))).join(F.broadcast(slots), "__slot")
+    return matched.where(F.col(order).between(F.col("__first"), F.col("__last"))).select(*rows.columns, "batch")
 
 
 def prepare_replay(
-    spark: SparkSession, table_path: str, order: str = "seq", rows_per_batch: int | None = None, work_dir: str | None = None
+    spark: SparkSession, table_path: str, order: str = "seq", rows_per_batch: int | None = None, work_dir: str | None = None,
+    columns: Sequence[str] | None = None,
 ) -> dict[str, str]:
     """Lay a table out by micro-batch and return the source options.
 
     ``work_dir`` (default: a new folder under the shared root) keeps the rows, the list of
     batches and the cursor; pass the same folder when restarting a query on the same checkpoint. Rows
-    added to the table since then, after its last ``order`` value, get batches of their own.
+    added to the table since then, after its last ``order`` value, get batches of their own. ``columns``
+    (default: all) are those that the job needs, ``order`` among them; no others are written.
     """
     work_dir = work_dir or scratch_path(spark, "replay")
     table = spark.read.parquet(table_path)
+    if columns:
+        table = table.select(*columns)
     bounds_path = f"{work_dir}/bounds"
     listed = path_exists(spark, bounds_path)
     fresh = table

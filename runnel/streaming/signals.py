@@ -21,10 +21,12 @@ the query's checkpoint keeps the read position, so after any number of stops and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.functions.parse import signal_reading
+from runnel.functions.parse import signal_reading, signal_readings
 from runnel.functions.time import millis_to_ts
 from runnel.operators import lateness
 from runnel.operators.scan import prefix_aggregate
@@ -206,12 +208,14 @@ def signal_counts_replay_safe_upsert(spark: SparkSession, folder: str) -> DataFr
 # Per-record keyed state on the replayed feed
 
 
-def readings_stream(spark: SparkSession, folder: str, work_dir: str, rows_per_batch: int | None) -> DataFrame:
+def readings_stream(
+    spark: SparkSession, folder: str, work_dir: str, rows_per_batch: int | None,
+    columns: Sequence[str] = ("seq", "arrival_ts", "signal_id", "cars", "event_ms"),
+) -> DataFrame:
     """Parsed readings of ``signal_feed`` as a stream in ``seq`` order (unparseable lines dropped)."""
-    options = prepare_replay(spark, table_path(folder, "signal_feed"), "seq", rows_per_batch, f"{work_dir}/replay")
-    p = signal_reading("line")
-    raw = replay_stream(spark, options, ["seq", "arrival_ts", "line"])
-    return raw.select("seq", "arrival_ts", *[v.alias(k) for k, v in p.items()]).where("parsed").drop("parsed")
+    needed = ["seq", "arrival_ts", "line"] if "arrival_ts" in columns else ["seq", "line"]
+    options = prepare_replay(spark, table_path(folder, "signal_feed"), "seq", rows_per_batch, f"{work_dir}/replay", needed)
+    return signal_readings(replay_stream(spark, options, needed)).select(*columns)
 
 
 def signal_running_totals_stream(
@@ -220,7 +224,7 @@ def signal_running_totals_stream(
 ) -> DataFrame:
     """The running total per signal emitted after every reading, computed by a streaming job."""
     work_dir = work_dir or scratch_path(spark, "signal_running_stream")
-    r = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "signal_id", "cars")
+    r = readings_stream(spark, folder, work_dir, rows_per_batch, ["seq", "signal_id", "cars"])
     return stateful.running_sum_stream(
         r, "signal_id", "seq", "cars", "running_cars", work_dir, stop_after_batches=stop_after_batches
     )
@@ -231,7 +235,7 @@ def signal_running_max_stream(
 ) -> DataFrame:
     """The running maximum per signal (state starting at 0), computed by a streaming job."""
     work_dir = work_dir or scratch_path(spark, "signal_max_stream")
-    r = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "signal_id", "cars")
+    r = readings_stream(spark, folder, work_dir, rows_per_batch, ["seq", "signal_id", "cars"])
     return stateful.running_max_stream(r, "signal_id", "seq", "cars", work_dir)
 
 
@@ -241,7 +245,7 @@ def signal_count_windows_stream(
 ) -> DataFrame:
     """Count windows per signal (tumbling, or sliding by ``slide``) computed by a streaming job."""
     work_dir = work_dir or scratch_path(spark, "signal_count_stream")
-    r = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "signal_id", "cars")
+    r = readings_stream(spark, folder, work_dir, rows_per_batch, ["seq", "signal_id", "cars"])
     return stateful.count_window_stream(r, "signal_id", "seq", "cars", size, slide, work_dir)
 
 
@@ -293,7 +297,7 @@ def window_counts_to_table(
         ).select("signal_id", F.unix_micros(F.col("w.end")).alias("window_end_us"), "readings")
         counts.write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
 
-    stream = readings_stream(spark, folder, work_dir, rows_per_batch).select("seq", "arrival_ts", "signal_id")
+    stream = readings_stream(spark, folder, work_dir, rows_per_batch, ["seq", "arrival_ts", "signal_id"])
     run_until_exhausted(stream.writeStream.foreachBatch(per_batch), f"{work_dir}/checkpoint", stop_after_batches)
     table = spark.read.parquet(parts).groupBy("signal_id", "window_end_us").agg(F.sum("readings").alias("readings"))
     table = stored(table, scratch_path(spark, "signal_window_counts"))

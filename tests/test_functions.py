@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from runnel.functions.format import record_text, tuple_text
-from runnel.functions.parse import json_object, signal_reading, user_event
+from runnel.functions.parse import json_object, signal_reading, signal_readings, user_event
 from runnel.functions.text import code_point_length, space_tokens
 from runnel.functions.time import utc_text_seconds
 
@@ -50,6 +50,10 @@ def test_signal_reading_accepts_and_rejects(spark):
         "SIG1,-4,1000": ("SIG1", -4, 1000),
         "SIG1,3,1000,extra": ("SIG1", 3, 1000),
     }
+    readings = signal_readings(spark.createDataFrame(rows, "line string"))
+    assert {r.line: (r.signal_id, r.cars, r.event_ms) for r in readings.collect()} == parsed
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1  # each line is split once
 
 
 def test_json_object_validity(spark):

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from runnel.sources import collection, files
 from runnel.sources import log as log_source
@@ -64,6 +65,23 @@ def test_replay_of_a_large_table_takes_few_batches_that_read_only_their_rows(spa
     assert [tuple(b) for b in bounds] == [(k * 212_500 + 1, (k + 1) * 212_500, 212_500) for k in range(8)]
 
 
+def test_replay_writes_only_the_columns_that_a_job_needs(spark, tmp_path):
+    from runnel.sources.replay import ReplayStreamReader, prepare_replay
+
+    spark.range(30).selectExpr("id as seq", "id as other", "id as needed").write.parquet(str(tmp_path / "feed"))
+    options = prepare_replay(spark, str(tmp_path / "feed"), "seq", 10, str(tmp_path / "work"), ["seq", "needed"])
+    folders = ReplayStreamReader(options, None).folders
+    assert [spark.read.parquet(folder).columns for folder in folders] == [["seq", "needed"]] * 3
+
+
+def test_replay_batches_keep_their_size_beside_far_off_and_repeated_positions(spark):
+    from runnel.sources.replay import in_batches
+
+    rows = spark.range(1_000).selectExpr("if(id = 999, 1000000000000000, id div 4) as seq")
+    got = in_batches(rows, "seq", 100).groupBy("batch").agg(F.min("seq"), F.count("seq")).sort("batch").collect()
+    assert [tuple(r) for r in got] == [(k, k * 25, 100) for k in range(10)]
+
+
 def test_csv_typed_reads_nulls_and_fails_on_malformed_rows(spark):
     folder = tempfile.mkdtemp(prefix="runnel-csv-")
     with open(os.path.join(folder, "ok.csv"), "w") as fh:
