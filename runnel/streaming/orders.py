@@ -97,8 +97,9 @@ def order_window_changelog(
         spark.createDataFrame([(seen_now,)], "seen bigint").write.mode("overwrite").parquet(f"{work_dir}/seen/v={batch_id}")
         batch.unpersist()
 
-    options = prepare_replay(spark, table_path(folder, "order_feed"), "seq", rows_per_batch, f"{work_dir}/replay")
-    stream = replay_stream(spark, options, ["seq", "user_id", "money", "create_ms"])
+    columns = ["seq", "user_id", "money", "create_ms"]
+    options = prepare_replay(spark, table_path(folder, "order_feed"), "seq", rows_per_batch, f"{work_dir}/replay", columns)
+    stream = replay_stream(spark, options, columns)
     query = run_until_exhausted(stream.writeStream.foreachBatch(per_batch), f"{work_dir}/checkpoint", stop_after_batches)
     if stop_after_batches is None:
         last = query.lastProgress["batchId"] if query.lastProgress else -1
