@@ -8,6 +8,8 @@ job restarted on the same ``work_dir`` resumes from its saved position and state
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,15 @@ def replay_to_parquet(
     work_dir: str,
     rows_per_batch: int | None = None,
     stop_after_batches: int | None = None,
+    columns: Sequence[str] | None = None,
 ) -> str:
-    """Replay ``source_table``, apply ``transform`` and append to an exactly-once Parquet sink.
+    """Replay ``columns`` (default: all) of ``source_table``, apply ``transform`` and append to an exactly-once Parquet sink.
 
     Returns the sink folder. The file sink records committed batches in its metadata log,
     so a replayed batch is never visible twice to readers of the folder.
     """
-    options = prepare_replay(spark, source_table, "seq", rows_per_batch, f"{work_dir}/replay")
-    stream = transform(replay_stream(spark, options))
+    options = prepare_replay(spark, source_table, "seq", rows_per_batch, f"{work_dir}/replay", columns)
+    stream = transform(replay_stream(spark, options, columns))
     out = f"{work_dir}/out"
     writer = stream.writeStream.format("parquet").option("path", out).outputMode("append")
     run_until_exhausted(writer, f"{work_dir}/checkpoint", stop_after_batches)
@@ -66,10 +69,11 @@ def resumable_offset_source(
     out = replay_to_parquet(
         spark,
         table_path(folder, "order_feed"),
-        lambda s: s.select("seq", "order_id", "user_id", "money"),
+        lambda s: s,
         work_dir,
         rows_per_batch,
         stop_after_batches,
+        ["seq", "order_id", "user_id", "money"],
     )
     return spark.read.parquet(out).select("seq", "order_id", "user_id", "money")
 
